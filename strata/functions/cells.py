@@ -72,5 +72,5 @@ def parse_iso_date(c: Column | str) -> Column:
     part and impossible days such as 2023-02-30 all give NULL.
     """
     trimmed = strip_space(c)
-    parsed = F.try_to_date(trimmed, F.lit("yyyy-MM-dd"))
+    parsed = F.try_to_date(trimmed, "yyyy-MM-dd")
     return F.when(trimmed.rlike(ISO_DATE_PATTERN) & (F.substring(trimmed, 1, 4) != "0000"), parsed)

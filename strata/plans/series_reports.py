@@ -470,3 +470,128 @@ SELECT country_region, rank::INTEGER AS rank, province_state, cumulative, last_d
   FROM snapshot
 ) WHERE rank <= 5
 """
+
+LONGEST_GROWTH_STREAK_SQL = SERIES_CTE_SQL + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY country_region, province_state ORDER BY report_date) AS rn,
+         row_number() OVER (PARTITION BY country_region, province_state, increment > 0 ORDER BY report_date) AS rp
+  FROM inc
+),
+runs AS (
+  SELECT country_region, province_state, rn - rp AS island, min(report_date) AS streak_start,
+         max(report_date) AS streak_end, count(*)::INTEGER AS n_observations, sum(increment)::BIGINT AS added
+  FROM numbered WHERE increment > 0 GROUP BY ALL
+)
+SELECT country_region, province_state, streak_start, streak_end, n_observations, added FROM (
+  SELECT *, row_number() OVER (PARTITION BY country_region, province_state
+                               ORDER BY n_observations DESC, streak_start) AS pick
+  FROM runs
+) WHERE pick = 1
+"""
+
+INTERPOLATE_MISSING_DAYS_SQL = SERIES_CTE_SQL + """,
+spans AS (
+  SELECT country_region, province_state, min(report_date) AS lo, max(report_date) AS hi FROM inc GROUP BY ALL
+),
+grid AS (
+  SELECT s.country_region, s.province_state, d.report_date
+  FROM spans s JOIN days d ON d.report_date BETWEEN s.lo AND s.hi
+),
+before AS (
+  SELECT g.*, o.report_date AS d0, o.cumulative AS v0
+  FROM grid g ASOF JOIN inc o
+    ON o.country_region = g.country_region AND o.province_state IS NOT DISTINCT FROM g.province_state
+   AND o.report_date <= g.report_date
+),
+around AS (
+  SELECT b.*, o.report_date AS d1, o.cumulative AS v1
+  FROM before b ASOF JOIN inc o
+    ON o.country_region = b.country_region AND o.province_state IS NOT DISTINCT FROM b.province_state
+   AND o.report_date >= b.report_date
+)
+SELECT country_region, province_state, report_date,
+       CASE WHEN d0 = report_date THEN v0::DOUBLE
+            ELSE v0 + (v1 - v0) * (report_date - d0) / (d1 - d0) END::DOUBLE AS value,
+       d0 = report_date AS observed
+FROM around
+"""
+
+# Data-quality reports, table by table: every landed row, junk included.
+
+_LANDED_SQL = " UNION ALL ".join(
+    f"""SELECT 'raw_{y}' AS source_table, {y} AS year, country_region AS raw_country, province_state AS raw_province,
+       NULLIF(trim(country_region), '') AS country_region, NULLIF(trim(province_state), '') AS province_state
+FROM raw_{y}"""
+    for y in (2020, 2021, 2022, 2023)
+)
+
+_CELLS_SQL = " UNION ALL ".join(
+    rf"""SELECT 'raw_{y}' AS source_table, NULLIF(trim(country_region), '') AS country_region,
+       NULLIF(trim(province_state), '') AS province_state,
+       try_strptime(substr(hdr, 3), '%Y_%m_%d')::DATE AS report_date, cell
+FROM raw_{y} UNPIVOT INCLUDE NULLS (cell FOR hdr IN (COLUMNS('^d_[0-9]{{4}}_[0-9]{{2}}_[0-9]{{2}}$')))
+WHERE NULLIF(trim(country_region), '') IS NOT NULL"""
+    for y in (2020, 2021, 2022, 2023)
+)
+
+JUNK_ROWS_SQL = f"""
+SELECT source_table, count(*)::BIGINT AS n_rows FROM ({_LANDED_SQL})
+WHERE country_region IS NULL GROUP BY ALL
+"""
+
+BAD_CELL_REPORT_SQL = rf"""
+SELECT source_table, count(*)::BIGINT AS n_cells,
+       count(*) FILTER (WHERE cell IS NULL OR trim(cell) = '')::BIGINT AS n_blank,
+       count(*) FILTER (WHERE regexp_full_match(cell, '\s*-?[0-9]+\s*') AND trim(cell) <> cell)::BIGINT AS n_padded,
+       count(*) FILTER (WHERE trim(cell) <> '' AND NOT regexp_full_match(cell, '\s*-?[0-9]+\s*'))::BIGINT
+         AS n_unparseable
+FROM ({_CELLS_SQL}) GROUP BY ALL
+"""
+
+UNPARSEABLE_CELLS_SQL = rf"""
+SELECT DISTINCT source_table, country_region, province_state, report_date, cell AS raw_text
+FROM ({_CELLS_SQL})
+WHERE trim(cell) <> '' AND NOT regexp_full_match(cell, '\s*-?[0-9]+\s*')
+"""
+
+BLANK_DAY_COLUMNS_SQL = rf"""
+SELECT source_table, report_date FROM ({_CELLS_SQL}) GROUP BY ALL
+HAVING count(*) FILTER (WHERE regexp_full_match(cell, '\s*-?[0-9]+\s*')) = 0
+"""
+
+KEY_WHITESPACE_VARIANTS_SQL = f"""
+SELECT DISTINCT source_table, raw_country, raw_province, country_region, province_state
+FROM ({_LANDED_SQL})
+WHERE country_region IS NOT NULL
+  AND (raw_country <> country_region OR raw_province IS DISTINCT FROM province_state)
+"""
+
+CONFLICTING_SERIES_ROWS_SQL = (
+    "WITH "
+    + ",".join(_YEAR_CTE.replace("{y}", str(y)).split(",\nok")[0] for y in (2020, 2021, 2022, 2023))
+    + f""",
+landed AS ({_LANDED_SQL}),
+distinct_rows AS (
+  SELECT 'raw_2020' AS source_table, country_region, province_state FROM k2020 UNION ALL
+  SELECT 'raw_2021', country_region, province_state FROM k2021 UNION ALL
+  SELECT 'raw_2022', country_region, province_state FROM k2022 UNION ALL
+  SELECT 'raw_2023', country_region, province_state FROM k2023
+),
+d AS (
+  SELECT source_table, country_region, province_state, count(*)::BIGINT AS n_distinct
+  FROM distinct_rows WHERE country_region IS NOT NULL GROUP BY ALL HAVING count(*) >= 2
+)
+SELECT d.source_table, d.country_region, d.province_state,
+       (SELECT count(*) FROM landed l WHERE l.source_table = d.source_table AND l.country_region = d.country_region
+          AND l.province_state IS NOT DISTINCT FROM d.province_state)::BIGINT AS n_rows,
+       d.n_distinct
+FROM d
+"""
+)
+
+SERIES_PRESENCE_BY_YEAR_SQL = f"""
+SELECT country_region, province_state, min(year)::INTEGER AS first_year, max(year)::INTEGER AS last_year,
+       count(DISTINCT year)::INTEGER AS n_years,
+       count(DISTINCT year) < max(year) - min(year) + 1 AS skipped
+FROM ({_LANDED_SQL}) WHERE country_region IS NOT NULL GROUP BY ALL
+"""
