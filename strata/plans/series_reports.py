@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strata.operators import marts, quality, series, stage
+from strata.operators import approx, marts, models, quality, series, stage
 from strata.operators.stage import SERIES_KEYS
 from strata.plans.landing import Landing
+from strata.sources import delimited
 
 
 def stage_long_table(spark: SparkSession, folder: str) -> DataFrame:
@@ -163,9 +164,62 @@ def series_presence_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def top_provinces_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """The five series with the largest latest total in each country."""
-    from strata.operators.approx import top_series_by_country
+    return approx.top_series_by_country(Landing(spark, folder).snapshot, 5)
 
-    return top_series_by_country(Landing(spark, folder).snapshot, 5)
+
+
+# ---------------------------------------------------------------- estimates and models
+
+
+def approx_series_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct series per country."""
+    return approx.approx_series_by_country(Landing(spark, folder).stage)
+
+
+def approx_daily_count_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated median and 90th percentile of each country's daily counts."""
+    return approx.approx_daily_count_quantiles(Landing(spark, folder).daily_by_country)
+
+
+def heavy_hitter_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Series holding at least a thousandth of all cases."""
+    return approx.heavy_hitter_series(Landing(spark, folder).snapshot)
+
+
+def sample_series_per_country(spark: SparkSession, folder: str) -> DataFrame:
+    """A random sample of up to five series per country."""
+    return approx.sample_series_per_country(Landing(spark, folder).snapshot, 5)
+
+
+def monotone_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Running totals repaired into never-decreasing sequences."""
+    return models.monotone_repair(Landing(spark, folder).stage)
+
+
+def growth_rate_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Exponential growth rate per country and month."""
+    return models.growth_rate_fit(Landing(spark, folder).country_days)
+
+
+def forecast_country_new_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-week forecast of each country's daily new counts."""
+    return models.forecast_country_new_counts(Landing(spark, folder).country_days)
+
+
+def cluster_series_trajectories(spark: SparkSession, folder: str) -> DataFrame:
+    """Series grouped by the shape of their curves."""
+    land = Landing(spark, folder)
+    return models.cluster_series_trajectories(land.stage, list(land.span.months))
+
+
+def anomalous_reports(spark: SparkSession, folder: str) -> DataFrame:
+    """Reported values that look like data errors."""
+    return models.anomalous_reports(Landing(spark, folder).increments)
+
+
+def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:
+    """Time-varying reproduction number per country."""
+    return models.reproduction_number(Landing(spark, folder).country_days)
 
 
 # ---------------------------------------------------------------- data quality
@@ -218,6 +272,11 @@ def series_count_by_country_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
+def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The landed yearly files of the folder with size and modification time."""
+    return delimited.file_manifest(spark, folder, "raw_*")
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # Independent statements of the reports above in DuckDB SQL, over the yearly
