@@ -55,8 +55,10 @@ def parse_count(c: Column | str) -> Column:
     trimming) gives NULL: blanks, ``n/a``, thousands separators, decimals.
     Values beyond the bigint range also give NULL rather than an error.
     """
-    digits = F.regexp_extract(_col(c), COUNT_PATTERN, 1)
-    return F.when(digits != "", digits.try_cast("bigint"))
+    # A strict cast trims surrounding white space and rejects decimals,
+    # separators and text; only its acceptance of a leading '+' is too lenient.
+    c = _col(c)
+    return F.when(~c.contains("+"), c.try_cast("bigint"))
 
 
 def is_padded_count(c: Column | str) -> Column:
