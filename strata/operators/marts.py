@@ -86,6 +86,11 @@ def period_totals(monthly: DataFrame) -> DataFrame:
     )
 
 
+def yearly_new_counts(monthly: DataFrame) -> DataFrame:
+    """Total new count per year, from the monthly mart (one row per month, so tiny)."""
+    return monthly.groupBy("year").agg(F.sum("new_count").cast("bigint").alias("new_count"))
+
+
 def yearly_new_by_country(changes: DataFrame, span: Span) -> DataFrame:
     """New count per country and year of the span, 0 where nothing falls in the year."""
     sums = changes.groupBy(COUNTRY, "year").agg(F.sum("new_count").alias("new_count"))

@@ -56,7 +56,7 @@ def publish_marts(spark: SparkSession, wh: Warehouse, span) -> DataFrame:
     monthly = marts.monthly_new_counts(changes, span)
     wh.publish(monthly.coalesce(1), "mart", MONTHLY_TABLE)
     published = wh.read(spark, "mart", MONTHLY_TABLE)
-    yearly = published.groupBy("year").agg(F.sum("new_count").cast("bigint").alias("new_count"))
+    yearly = marts.yearly_new_counts(published)
     wh.publish(yearly.coalesce(1), "mart", YEARLY_TABLE)
     return published.select("year", "month", "new_count")
 

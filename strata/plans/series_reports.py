@@ -34,6 +34,12 @@ def monthly_new_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return Landing(spark, folder).monthly_by_country
 
 
+def yearly_new_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Total new count per calendar year of the span (the yearly mart)."""
+    land = Landing(spark, folder)
+    return marts.yearly_new_counts(land.monthly)
+
+
 def period_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly new counts with yearly subtotal rows."""
     return marts.period_totals(Landing(spark, folder).monthly)
@@ -379,6 +385,12 @@ UNION ALL
 SELECT year, NULL::INTEGER, true, sum(new_count)::BIGINT FROM mo GROUP BY year
 """
 
+YEARLY_NEW_COUNTS_SQL = SERIES_CTE_SQL + """
+SELECT y.year, coalesce(sum(i.increment), 0)::BIGINT AS new_count
+FROM (SELECT DISTINCT year FROM months) y LEFT JOIN inc i ON year(i.report_date) = y.year
+GROUP BY y.year
+"""
+
 YEARLY_NEW_BY_COUNTRY_SQL = SERIES_CTE_SQL + """
 SELECT country_region, year, sum(new_count)::BIGINT AS new_count FROM by_country GROUP BY ALL
 """
