@@ -34,7 +34,8 @@ def month_end_changes(stage: DataFrame) -> DataFrame:
     only then differenced, so the window sorts about one row per series and
     month instead of one per day. Summed over a month, these changes equal the
     sum of that month's daily increments.
-    Columns: keys, year, month, level (month-end value), new_count.
+    Columns: keys, year, month, level (month-end value), new_count, is_first
+    (the series' first month with an observation).
     """
     last = F.max_by("cumulative", "report_date")
     month_end = (
@@ -45,7 +46,12 @@ def month_end_changes(stage: DataFrame) -> DataFrame:
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year", "month")
     prev = F.lag("level").over(w)
     return month_end.select(
-        *SERIES_KEYS, "year", "month", "level", (F.col("level") - F.coalesce(prev, F.lit(0))).alias("new_count")
+        *SERIES_KEYS,
+        "year",
+        "month",
+        "level",
+        (F.col("level") - F.coalesce(prev, F.lit(0))).alias("new_count"),
+        F.row_number().over(w).__eq__(1).alias("is_first"),
     )
 
 
@@ -57,21 +63,38 @@ def monthly_new_counts(changes: DataFrame, span: Span) -> DataFrame:
     return months.join(sums, ["year", "month"], "left").select("year", "month", _zero("new_count"))
 
 
-def country_month_grid(changes: DataFrame, span: Span) -> DataFrame:
-    """Every (country with an observation, month of the span) pair.
+def _country_months(changes: DataFrame, span: Span) -> DataFrame:
+    """Every month of the span for every country with an observation, with its sums.
 
-    Built by exploding the literal month list next to each distinct country,
-    a generator rather than a join.
+    The country's per-month sums are gathered into one map per country (at
+    most one entry per month of the span, so bounded by the calendar), and
+    the literal month list is exploded next to it: every country gets every
+    month without a join and without reading its input twice.
+    Columns: country, year, month, new_count, n_new_series (0 where absent),
+    first_idx (the country's first month as year * 12 + month - 1).
     """
-    countries = changes.select(COUNTRY).distinct()
-    return countries.select(COUNTRY, F.inline(month_array(span)))
+    sums = changes.groupBy(COUNTRY, _month_index().alias("idx")).agg(
+        F.sum("new_count").alias("n"), F.count_if("is_first").alias("f")
+    )
+    per_country = sums.groupBy(COUNTRY).agg(
+        F.map_from_entries(F.collect_list(F.struct("idx", F.struct("n", "f")))).alias("by_month"),
+        F.min("idx").alias("first_idx"),
+    )
+    grid = per_country.select(COUNTRY, "by_month", "first_idx", F.inline(month_array(span)))
+    cell = F.try_element_at(F.col("by_month"), _month_index())
+    return grid.select(
+        COUNTRY,
+        "year",
+        "month",
+        F.coalesce(cell["n"], F.lit(0)).cast("bigint").alias("new_count"),
+        F.coalesce(cell["f"], F.lit(0)).cast("bigint").alias("n_new_series"),
+        "first_idx",
+    )
 
 
 def monthly_new_by_country(changes: DataFrame, span: Span) -> DataFrame:
     """New count per country and month of the span, 0 where the country has no change."""
-    sums = changes.groupBy(COUNTRY, "year", "month").agg(F.sum("new_count").alias("new_count"))
-    grid = country_month_grid(changes, span)
-    return grid.join(sums, [COUNTRY, "year", "month"], "left").select(COUNTRY, "year", "month", _zero("new_count"))
+    return _country_months(changes, span).select(COUNTRY, "year", "month", "new_count")
 
 
 def period_totals(monthly: DataFrame) -> DataFrame:
@@ -93,21 +116,24 @@ def yearly_new_counts(monthly: DataFrame) -> DataFrame:
 
 def yearly_new_by_country(changes: DataFrame, span: Span) -> DataFrame:
     """New count per country and year of the span, 0 where nothing falls in the year."""
-    sums = changes.groupBy(COUNTRY, "year").agg(F.sum("new_count").alias("new_count"))
-    grid = changes.select(COUNTRY).distinct().select(COUNTRY, F.explode(year_array(span)).alias("year"))
-    return grid.join(sums, [COUNTRY, "year"], "left").select(COUNTRY, "year", _zero("new_count"))
+    sums = changes.groupBy(COUNTRY, "year").agg(F.sum("new_count").alias("n"))
+    per_country = sums.groupBy(COUNTRY).agg(F.map_from_entries(F.collect_list(F.struct("year", "n"))).alias("by_year"))
+    grid = per_country.select(COUNTRY, "by_year", F.explode(year_array(span)).alias("year"))
+    return grid.select(
+        COUNTRY, "year", F.coalesce(F.try_element_at("by_year", F.col("year")), F.lit(0)).cast("bigint").alias("new_count")
+    )
 
 
-def country_share_by_month(by_country: DataFrame, monthly: DataFrame) -> DataFrame:
+def country_share_by_month(by_country: DataFrame) -> DataFrame:
     """Each country's share of the month's total new count (NULL when the total is 0).
 
-    ``monthly`` has one row per month of the span, so broadcasting it is
-    bounded by the calendar.
+    The month's total is a window sum over the month's country rows (one row
+    per country), so the per-country input is read once.
     """
-    glob = F.broadcast(monthly.select("year", "month", F.col("new_count").alias("global_count")))
-    joined = by_country.join(glob, ["year", "month"], "left")
+    total = F.sum("new_count").over(Window.partitionBy("year", "month")).cast("bigint")
+    framed = by_country.select(COUNTRY, "year", "month", "new_count", total.alias("global_count"))
     share = F.when(F.col("global_count") != 0, F.col("new_count") / F.col("global_count"))
-    return joined.select(COUNTRY, "year", "month", "new_count", "global_count", share.cast("double").alias("share"))
+    return framed.select("*", share.cast("double").alias("share"))
 
 
 def _month_index(year="year", month="month"):
@@ -157,29 +183,16 @@ def month_end_levels(changes: DataFrame, span: Span) -> DataFrame:
     A series' month-end level is the sum of its changes so far, so a
     country's level is the running sum of its monthly new counts, and its
     series count is the running count of series by first month. Both run on
-    per-country monthly rows, never on per-series rows.
+    per-country monthly rows (bounded by the calendar), never on per-series rows.
     """
-    firsts = changes.groupBy(*SERIES_KEYS).agg(F.min(_month_index()).alias("first_idx"))
-    starts = firsts.groupBy(COUNTRY, "first_idx").agg(F.count(F.lit(1)).alias("n_new_series"))
-    sums = changes.groupBy(COUNTRY, "year", "month").agg(F.sum("new_count").alias("new_count"))
-    first_by_country = starts.groupBy(COUNTRY).agg(F.min("first_idx").alias("country_first"))
-    grid = first_by_country.select(COUNTRY, "country_first", F.inline(month_array(span))).where(
-        _month_index() >= F.col("country_first")
-    )
-    starts_m = starts.select(
-        COUNTRY,
-        (F.col("first_idx") / 12).cast("int").alias("year"),
-        (F.col("first_idx") % 12 + 1).cast("int").alias("month"),
-        "n_new_series",
-    )
-    filled = grid.join(sums, [COUNTRY, "year", "month"], "left").join(starts_m, [COUNTRY, "year", "month"], "left")
+    months = _country_months(changes, span).where(_month_index() >= F.col("first_idx"))
     w = Window.partitionBy(COUNTRY).orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    return months.select(
         COUNTRY,
         "year",
         "month",
-        F.sum(F.coalesce("new_count", F.lit(0))).over(w).cast("bigint").alias("level"),
-        F.sum(F.coalesce("n_new_series", F.lit(0))).over(w).cast("bigint").alias("n_series"),
+        F.sum("new_count").over(w).cast("bigint").alias("level"),
+        F.sum("n_new_series").over(w).cast("bigint").alias("n_series"),
     )
 
 
@@ -195,9 +208,15 @@ def daily_new_counts(increments: DataFrame, span: Span) -> DataFrame:
 
 
 def daily_new_by_country(increments: DataFrame) -> DataFrame:
-    """New count and observed series per country and day with an observation."""
+    """New count and observed series per country and day with an observation.
+
+    Also n_new_series: how many of the country's series were observed for the
+    first time that day (their previous value is absent).
+    """
     return increments.groupBy(COUNTRY, "report_date").agg(
-        F.sum("increment").alias("new_count"), F.count(F.lit(1)).alias("n_series")
+        F.sum("increment").alias("new_count"),
+        F.count(F.lit(1)).alias("n_series"),
+        F.count_if(F.col("previous_cumulative").isNull()).alias("n_new_series"),
     )
 
 
@@ -211,15 +230,29 @@ def weekly_new_counts(increments: DataFrame, span: Span) -> DataFrame:
 
 
 def country_daily_grid(daily_by_country: DataFrame, span: Span) -> DataFrame:
-    """Every day from each country's first observation to the span's last day, with its count.
+    """Every day from each country's first observation to the span's last day, with its counts.
 
-    Days are generated per country with ``sequence`` (bounded by the span),
-    then the country's daily counts are joined on; missing days count 0.
+    The country's daily rows are gathered into one map per country (at most
+    one entry per day of the span), and its days are generated with
+    ``sequence``: missing days count 0, with no join and one read of the input.
+    Columns: country, report_date, new_count, n_series, n_new_series.
     """
-    firsts = daily_by_country.groupBy(COUNTRY).agg(F.min("report_date").alias("first_day"))
-    grid = firsts.select(COUNTRY, F.explode(F.sequence("first_day", F.lit(span.last_day))).alias("report_date"))
-    return grid.join(daily_by_country, [COUNTRY, "report_date"], "left").select(
-        COUNTRY, "report_date", _zero("new_count"), F.coalesce("n_series", F.lit(0)).alias("n_series")
+    per_country = daily_by_country.groupBy(COUNTRY).agg(
+        F.map_from_entries(
+            F.collect_list(F.struct("report_date", F.struct("new_count", "n_series", "n_new_series")))
+        ).alias("by_day"),
+        F.min("report_date").alias("first_day"),
+    )
+    grid = per_country.select(
+        COUNTRY, "by_day", F.explode(F.sequence("first_day", F.lit(span.last_day))).alias("report_date")
+    )
+    cell = F.try_element_at(F.col("by_day"), F.col("report_date"))
+    return grid.select(
+        COUNTRY,
+        "report_date",
+        F.coalesce(cell["new_count"], F.lit(0)).cast("bigint").alias("new_count"),
+        F.coalesce(cell["n_series"], F.lit(0)).cast("bigint").alias("n_series"),
+        F.coalesce(cell["n_new_series"], F.lit(0)).cast("bigint").alias("n_new_series"),
     )
 
 
@@ -240,33 +273,32 @@ def peak_day_by_country(daily_by_country: DataFrame) -> DataFrame:
     )
 
 
-def country_daily_levels(increments: DataFrame, daily_grid: DataFrame) -> DataFrame:
+def country_daily_levels(daily_grid: DataFrame) -> DataFrame:
     """Daily running total per country: the sum of each series' last known value.
 
     Computed as the running sum of the country's daily counts and the running
     count of series by first observation day, on per-country daily rows.
     """
-    firsts = increments.groupBy(*SERIES_KEYS).agg(F.min("report_date").alias("report_date"))
-    starts = firsts.groupBy(COUNTRY, "report_date").agg(F.count(F.lit(1)).alias("n_new_series"))
-    filled = daily_grid.join(starts, [COUNTRY, "report_date"], "left")
     w = Window.partitionBy(COUNTRY).orderBy("report_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return filled.select(
+    return daily_grid.select(
         COUNTRY,
         "report_date",
         F.sum("new_count").over(w).cast("bigint").alias("level"),
-        F.sum(F.coalesce("n_new_series", F.lit(0))).over(w).cast("bigint").alias("n_series"),
+        F.sum("n_new_series").over(w).cast("bigint").alias("n_series"),
     )
 
 
 def weekday_profile(increments: DataFrame) -> DataFrame:
     """How each country's new counts spread over ISO weekdays 1 (Monday) to 7 (Sunday)."""
     iso_day = (F.weekday("report_date") + 1).cast("int")
-    sums = increments.groupBy(COUNTRY, iso_day.alias("weekday")).agg(F.sum("increment").alias("new_count"))
-    countries = increments.groupBy(COUNTRY).agg(F.sum("increment").alias("total"))
-    grid = countries.select(COUNTRY, "total", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
-    joined = grid.join(sums, [COUNTRY, "weekday"], "left")
-    share = F.when(F.col("total") != 0, F.coalesce("new_count", F.lit(0)) / F.col("total"))
-    return joined.select(COUNTRY, "weekday", _zero("new_count"), share.cast("double").alias("share"))
+    sums = increments.groupBy(COUNTRY, iso_day.alias("weekday")).agg(F.sum("increment").alias("n"))
+    per_country = sums.groupBy(COUNTRY).agg(
+        F.map_from_entries(F.collect_list(F.struct("weekday", "n"))).alias("by_day"), F.sum("n").alias("total")
+    )
+    grid = per_country.select(COUNTRY, "by_day", "total", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday"))
+    n = F.coalesce(F.try_element_at(F.col("by_day"), F.col("weekday")), F.lit(0)).cast("bigint")
+    share = F.when(F.col("total") != 0, n / F.col("total"))
+    return grid.select(COUNTRY, "weekday", n.alias("new_count"), share.cast("double").alias("share"))
 
 
 def series_statistics(increments: DataFrame) -> DataFrame:

@@ -53,8 +53,7 @@ def yearly_new_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Each country's share of each month's total new count."""
-    land = Landing(spark, folder)
-    return marts.country_share_by_month(land.monthly_by_country, land.monthly)
+    return marts.country_share_by_month(Landing(spark, folder).monthly_by_country)
 
 
 def month_over_month_change(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +86,7 @@ def daily_new_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_new_by_country(spark: SparkSession, folder: str) -> DataFrame:
     """New count per country and observed day."""
-    return Landing(spark, folder).daily_by_country
+    return Landing(spark, folder).daily_by_country.select("country_region", "report_date", "new_count", "n_series")
 
 
 def weekly_new_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,8 +107,7 @@ def peak_day_by_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def country_daily_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Daily running total per country."""
-    land = Landing(spark, folder)
-    return marts.country_daily_levels(land.increments, land.country_days)
+    return marts.country_daily_levels(Landing(spark, folder).country_days)
 
 
 def weekday_profile(spark: SparkSession, folder: str) -> DataFrame:
