@@ -6,10 +6,11 @@ Plan shape, chosen for very large inputs:
    trimmed keys, the year, the other non-day cells and an array of the day
    cells as stored text. The compact row is smaller than the long rows it
    becomes, since long rows repeat the keys once per day.
-2. The compact rows of all years are hash-partitioned once by series key
-   (country, province). Duplicate removal, the per-table conflict check, the
-   reshape to long rows and the increments window (``series.py``) all keep
-   that partitioning, so the pipeline shuffles the data only once.
+2. The compact rows of all years are aggregated once by series key
+   (country, province) into the set of each series' distinct rows, merged
+   map-side so copies never cross the network. The per-table conflict check,
+   the reshape to long rows and the increments window (``series.py``) all
+   keep that hash partitioning, so the pipeline shuffles the data only once.
 3. Day cells become rows through ``posexplode`` of the cell array; the day's
    date is looked up in a literal array of that table's header dates. One
    generator replaces one projection per day column.
@@ -19,7 +20,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cells import clean_key, parse_count
@@ -66,19 +67,33 @@ def junk_filter() -> Column:
 def series_variants(tables: list[YearTable]) -> DataFrame:
     """The distinct rows of every series in every table, with conflict counts.
 
-    One row per (series, table, distinct row after key trimming): copies is how
-    often it occurs, n_distinct how many different rows the series has in that
-    table, n_rows how many rows it has there. Output is hash-partitioned by the
-    series keys, which later steps reuse.
+    One row per (series, table, distinct row after key trimming): n_distinct
+    is how many different rows the series has in that table, n_rows how many
+    rows it has there. Output is hash-partitioned by the series keys, which
+    later steps reuse.
+
+    The only shuffle is an aggregation keyed by series whose buffer is the
+    set of the series' distinct rows. Sets are merged map-side first, so
+    copies of a row (even a row repeated across a third of the data) are
+    collapsed inside each task before anything crosses the network, and a
+    series' set is bounded by its number of different rows, not its copies.
     """
     compact = landed_rows(tables).where(~junk_filter()).drop("raw_country", "raw_province")
-    by_series = compact.repartition(*SERIES_KEYS)
-    distinct = by_series.groupBy(*SERIES_KEYS, "year", "source_table", "attrs", "cells").agg(
-        F.count(F.lit(1)).alias("copies")
+    years = sorted({t.year for t in tables})
+    per_series = compact.groupBy(*SERIES_KEYS).agg(
+        F.collect_set(F.struct("year", "source_table", "attrs", "cells")).alias("variants"),
+        *[F.count_if(F.col("year") == y).alias(f"n_{y}") for y in years],
     )
-    w = Window.partitionBy(*SERIES_KEYS, "year")
-    return distinct.withColumn("n_distinct", F.count(F.lit(1)).over(w)).withColumn(
-        "n_rows", F.sum("copies").over(w)
+    rows_in_year = F.expr("CASE v.year " + " ".join(f"WHEN {y} THEN n_{y}" for y in years) + " END")
+    exploded = per_series.select(*SERIES_KEYS, "variants", *[f"n_{y}" for y in years], F.explode("variants").alias("v"))
+    return exploded.select(
+        *SERIES_KEYS,
+        "v.year",
+        "v.source_table",
+        "v.attrs",
+        "v.cells",
+        F.size(F.filter("variants", lambda x: x["year"] == F.col("v.year"))).alias("n_distinct"),
+        rows_in_year.cast("bigint").alias("n_rows"),
     )
 
 
@@ -108,7 +123,11 @@ def stage_long_table(tables: list[YearTable]) -> DataFrame:
     gets no rows for that year. ``cumulative`` is NULL where the cell is not an
     integer; those rows are kept.
     """
-    variants = series_variants(tables)
+    return stage_from_variants(series_variants(tables), tables)
+
+
+def stage_from_variants(variants: DataFrame, tables: list[YearTable]) -> DataFrame:
+    """STAGE rows from already computed series variants (see ``series_variants``)."""
     return explode_days(variants.where(F.col("n_distinct") == 1), tables)
 
 

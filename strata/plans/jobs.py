@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,12 +41,12 @@ def land_raw(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> lis
     return landed
 
 
-def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> None:
+def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse, variants: DataFrame | None = None) -> None:
     """Write junk rows (unchanged) and conflicting series rows, each with their table."""
     for source, junk in quality.junk_rows_as_landed(tables):
         wh.publish(junk, "quarantine", f"junk_rows/{source}")
-    conflicts = stage.conflicting_rows(tables)
-    wh.publish(conflicts, "quarantine", "conflicting_rows")
+    variants = stage.series_variants(tables) if variants is None else variants
+    wh.publish(variants.where(F.col("n_distinct") > 1), "quarantine", "conflicting_rows")
     wh.publish(quality.validate_day_headers(spark, tables), "quarantine", "header_issues")
 
 
@@ -81,8 +82,15 @@ def build_marts(
     wh = Warehouse(warehouse)
     tables = read_year_tables(spark, landing, years, fmt, sep)
     raw = land_raw(spark, tables, wh)
-    quarantine(spark, raw, wh)
-    wh.publish(stage.stage_long_table(raw), "stage", STAGE_TABLE, partition_by=("year",))
+    # The series variants feed both the conflict quarantine and STAGE; keep
+    # them for the two writes instead of shuffling RAW twice. A lost block is
+    # recomputed from the RAW layer just written.
+    variants = stage.series_variants(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        quarantine(spark, raw, wh, variants)
+        wh.publish(stage.stage_from_variants(variants, raw), "stage", STAGE_TABLE, partition_by=("year",))
+    finally:
+        variants.unpersist()
     return publish_marts(spark, wh, landed_span(raw))
 
 

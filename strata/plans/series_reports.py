@@ -664,3 +664,30 @@ SELECT country_region, province_state, min(year)::INTEGER AS first_year, max(yea
        count(DISTINCT year) < max(year) - min(year) + 1 AS skipped
 FROM ({_LANDED_SQL}) WHERE country_region IS NOT NULL GROUP BY ALL
 """
+
+SERIES_COUNT_BY_COUNTRY_YEAR_SQL = (
+    "WITH "
+    + ",".join(_YEAR_CTE.replace("{y}", str(y)).split(",\nok")[0] for y in (2020, 2021, 2022, 2023))
+    + f""",
+landed AS ({_LANDED_SQL}),
+distinct_rows AS (
+  SELECT 2020 AS year, country_region, province_state FROM k2020 UNION ALL
+  SELECT 2021, country_region, province_state FROM k2021 UNION ALL
+  SELECT 2022, country_region, province_state FROM k2022 UNION ALL
+  SELECT 2023, country_region, province_state FROM k2023
+),
+per_series AS (
+  SELECT year, country_region, province_state, count(*) AS n_distinct
+  FROM distinct_rows WHERE country_region IS NOT NULL GROUP BY ALL
+),
+rows_per_country AS (
+  SELECT year, country_region, count(*) AS n_rows FROM landed WHERE country_region IS NOT NULL GROUP BY ALL
+)
+SELECT r.country_region, r.year::INTEGER AS year, r.n_rows::BIGINT AS n_rows,
+       (SELECT count(*) FROM per_series p WHERE p.year = r.year AND p.country_region = r.country_region)::BIGINT
+         AS n_series,
+       (SELECT count(*) FROM per_series p WHERE p.year = r.year AND p.country_region = r.country_region
+          AND p.n_distinct = 1)::BIGINT AS n_kept
+FROM rows_per_country r
+"""
+)
