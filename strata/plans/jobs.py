@@ -7,6 +7,7 @@ it and cuts the lineage, so a lost executor only recomputes the current step.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -30,21 +31,30 @@ def raw_table_name(year: int) -> str:
     return f"raw_{year}"
 
 
+def _in_parallel(fn, items) -> list:
+    """Run independent Spark writes as concurrent jobs (one per item; items are years, a handful)."""
+    with ThreadPoolExecutor(max_workers=max(1, len(items))) as pool:
+        return list(pool.map(fn, items))
+
+
 def land_raw(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> list[YearTable]:
-    """Write each yearly table unchanged into RAW, tagged with source_file, and read it back."""
-    landed = []
-    for t in tables:
-        tagged = t.frame.withColumn("source_file", F.lit(t.source))
-        wh.publish(tagged, "raw", t.source)
-        back = wh.read(spark, "raw", t.source).drop("source_file")
-        landed.append(year_table(t.source, back))
-    return landed
+    """Write each yearly table unchanged into RAW, tagged with source_file, and read it back.
+
+    The years are independent, so their writes run as concurrent Spark jobs.
+    """
+
+    def land(t: YearTable) -> YearTable:
+        wh.publish(t.frame.withColumn("source_file", F.lit(t.source)), "raw", t.source)
+        return year_table(t.source, wh.read(spark, "raw", t.source).drop("source_file"))
+
+    return _in_parallel(land, tables)
 
 
 def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse, variants: DataFrame | None = None) -> None:
     """Write junk rows (unchanged) and conflicting series rows, each with their table."""
-    for source, junk in quality.junk_rows_as_landed(tables):
-        wh.publish(junk, "quarantine", f"junk_rows/{source}")
+    _in_parallel(
+        lambda item: wh.publish(item[1], "quarantine", f"junk_rows/{item[0]}"), quality.junk_rows_as_landed(tables)
+    )
     variants = stage.series_variants(tables) if variants is None else variants
     wh.publish(variants.where(F.col("n_distinct") > 1), "quarantine", "conflicting_rows")
     wh.publish(quality.validate_day_headers(spark, tables), "quarantine", "header_issues")

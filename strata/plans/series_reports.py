@@ -691,3 +691,22 @@ SELECT r.country_region, r.year::INTEGER AS year, r.n_rows::BIGINT AS n_rows,
 FROM rows_per_country r
 """
 )
+
+RAW_FILE_MANIFEST_SQL = r"""
+WITH cols AS (
+  SELECT table_name AS source_table, column_name,
+         CASE WHEN regexp_full_match(column_name, 'd_[0-9]{4}_[0-9]{2}_[0-9]{2}')
+              THEN try_strptime(substr(column_name, 3), '%Y_%m_%d')::DATE END AS day
+  FROM duckdb_columns() WHERE table_name IN ('raw_2020', 'raw_2021', 'raw_2022', 'raw_2023')
+),
+counts AS (
+  SELECT 'raw_2020' AS source_table, count(*) AS n FROM raw_2020 UNION ALL
+  SELECT 'raw_2021', count(*) FROM raw_2021 UNION ALL
+  SELECT 'raw_2022', count(*) FROM raw_2022 UNION ALL
+  SELECT 'raw_2023', count(*) FROM raw_2023
+)
+SELECT c.source_table, n.n::BIGINT AS n_rows, count(*)::INTEGER AS n_columns, count(day)::INTEGER AS n_day_columns,
+       min(day) AS first_day, max(day) AS last_day
+FROM cols c JOIN counts n USING (source_table)
+GROUP BY c.source_table, n.n
+"""

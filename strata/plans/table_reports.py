@@ -85,3 +85,11 @@ TABLE_SHAPE_SQL = " UNION ALL ".join(
     f"(SELECT count(*) FROM (DESCRIBE {n}))::INTEGER AS n_columns FROM {n}"
     for n in INPUT_TABLES
 )
+
+DESCRIBE_SCHEMA_SQL = """
+SELECT table_name, column_index::INTEGER AS position, column_name,
+       CASE data_type WHEN 'VARCHAR' THEN 'string' WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int'
+                      WHEN 'BOOLEAN' THEN 'boolean' WHEN 'DOUBLE' THEN 'double' ELSE lower(data_type) END AS data_type,
+       true AS nullable
+FROM duckdb_columns()
+WHERE table_name IN (""" + ", ".join(f"'{n}'" for n in INPUT_TABLES) + ")"
