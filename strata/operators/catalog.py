@@ -9,9 +9,11 @@ one round trip per schema.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strata.operators.tables import position_within
+
 # Schemas the server itself owns, left out of schema listings.
 SYSTEM_SCHEMAS = ("pg_catalog", "information_schema")
 
@@ -25,9 +27,8 @@ def list_databases(databases: DataFrame) -> DataFrame:
 
 def list_schemas(schemata: DataFrame) -> DataFrame:
     """Schema names of each database without the two system schemas, numbered in sorted order."""
-    kept = schemata.where(~F.col("schema_name").isin(*SYSTEM_SCHEMAS))
-    w = Window.partitionBy("catalog_name").orderBy("schema_name")
-    return kept.select("catalog_name", "schema_name", F.row_number().over(w).cast("int").alias("position"))
+    kept = schemata.where(~F.col("schema_name").isin(*SYSTEM_SCHEMAS)).select("catalog_name", "schema_name")
+    return position_within(kept, ["catalog_name"], "schema_name")
 
 
 def list_tables(schemata: DataFrame, tables: DataFrame) -> DataFrame:
@@ -35,9 +36,8 @@ def list_tables(schemata: DataFrame, tables: DataFrame) -> DataFrame:
     listed = list_schemas(schemata).select(
         F.col("catalog_name").alias("table_catalog"), F.col("schema_name").alias("table_schema")
     )
-    kept = tables.join(listed, ["table_catalog", "table_schema"], "left_semi")
-    w = Window.partitionBy("table_catalog", "table_schema").orderBy("table_name")
-    return kept.select(*TABLE_KEY, "table_type", F.row_number().over(w).cast("int").alias("position"))
+    kept = tables.join(listed, ["table_catalog", "table_schema"], "left_semi").select(*TABLE_KEY, "table_type")
+    return position_within(kept, ["table_catalog", "table_schema"], "table_name")
 
 
 def list_columns(columns: DataFrame) -> DataFrame:

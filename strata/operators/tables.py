@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.headers import quote
@@ -57,3 +57,30 @@ def describe_schema(spark: SparkSession, df: DataFrame, table_name: str | None =
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean"
     )
+
+
+def position_within(df: DataFrame, group_cols: list[str], order_col: str, name: str = "position") -> DataFrame:
+    """Number rows 1, 2, ... within each group in ascending ``order_col`` order (values unique per group).
+
+    A plain window would put a whole group in one task, and one group may
+    hold a large share of all rows. Instead the rows are range-partitioned on
+    (group, order) so a large group spreads over several tasks; rows are
+    numbered within each (task, group) slice, and each slice is shifted by
+    the sizes of the same group's slices in earlier tasks. The offsets come
+    from one count per (task, group), whose number is bounded by tasks times
+    groups, not by rows. The sliced rows are checkpointed (to the shared
+    checkpoint folder) so that both uses see the same slice boundaries: range
+    boundaries come from a sample and must not be drawn twice.
+    """
+    keys = [*group_cols, order_col]
+    ranged = df.repartitionByRange(*keys).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    local_w = Window.partitionBy("_slice", *group_cols).orderBy(order_col)
+    local = ranged.withColumn("_local", F.row_number().over(local_w))
+    sizes = ranged.groupBy("_slice", *group_cols).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", *group_cols, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    cond = [local["_slice"] == offsets["_slice"]] + [local[c].eqNullSafe(offsets[c]) for c in group_cols]
+    joined = local.join(offsets, cond)
+    return joined.select(
+        *[local[c] for c in df.columns], (offsets["_offset"] + local["_local"]).cast("int").alias(name)
+    )
