@@ -11,6 +11,8 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,49 +83,67 @@ def growth_rate_fit(country_days: DataFrame) -> DataFrame:
     )
 
 
-def forecast_country_new_counts(country_days: DataFrame, horizon: int = 14, history: int = 28) -> DataFrame:
+def forecast_country_new_counts(
+    country_days: DataFrame, horizon: int = 14, history: int = 28, season: int = 56
+) -> DataFrame:
     """Daily new counts for the next ``horizon`` days per country.
 
     Model: a log-linear trend fitted by least squares over the last
     ``history`` days, times a weekday factor (the weekday's mean over the
-    trailing eight weeks against the overall mean), so weekend reporting
-    gaps carry into the forecast. Predictions are never negative.
+    last ``season`` days against the overall mean there), so weekend
+    reporting gaps carry into the forecast. Predictions are never negative.
+
+    One pass: each country's last ``season`` days (a bounded list) are
+    gathered into one row, the fit and the factors are computed on that list
+    with array functions, and the future days are generated next to it.
     """
-    last = country_days.groupBy(COUNTRY).agg(F.max("report_date").alias("last_day"))
-    days = country_days.join(last, COUNTRY)
-    age = F.datediff("last_day", "report_date")
-    recent = days.where(age < history).select(
-        COUNTRY,
-        (-age).cast("double").alias("x"),
-        F.log1p(F.greatest(F.col("new_count"), F.lit(0)).cast("double")).alias("y"),
-    )
-    trend = recent.groupBy(COUNTRY).agg(
-        F.regr_slope("y", "x").alias("slope"),
-        F.regr_intercept("y", "x").alias("intercept"),
-        F.avg("y").alias("mean_y"),
+    last_day = F.max("report_date").over(Window.partitionBy(COUNTRY))
+    recent_days = country_days.select(
+        COUNTRY, "report_date", F.greatest("new_count", F.lit(0)).alias("n"), last_day.alias("last_day")
+    ).where(F.datediff("last_day", "report_date") < season)
+    per_country = recent_days.groupBy(COUNTRY).agg(
+        F.max("last_day").alias("last_day"),
+        F.collect_list(F.struct(F.datediff("last_day", "report_date").alias("age"), "report_date", "n")).alias("days"),
     )
-    season_days = days.where(age < 56).select(
-        COUNTRY, F.weekday("report_date").alias("wd"), F.greatest(F.col("new_count"), F.lit(0)).alias("n")
-    )
-    overall = season_days.groupBy(COUNTRY).agg(F.avg("n").alias("overall"))
-    by_wd = season_days.groupBy(COUNTRY, "wd").agg(F.avg("n").alias("wd_mean"))
-    factors = by_wd.join(overall, COUNTRY).select(
+    fit_days = F.filter("days", lambda d: d["age"] < history)
+    zero = F.struct(*[F.lit(0.0).alias(k) for k in ("k", "sx", "sy", "sxx", "sxy")])
+
+    def add(acc, d):
+        x = -d["age"].cast("double")
+        y = F.log1p(d["n"].cast("double"))
+        return F.struct(
+            (acc["k"] + 1).alias("k"),
+            (acc["sx"] + x).alias("sx"),
+            (acc["sy"] + y).alias("sy"),
+            (acc["sxx"] + x * x).alias("sxx"),
+            (acc["sxy"] + x * y).alias("sxy"),
+        )
+
+    sums = F.aggregate(fit_days, zero, add)
+    overall = F.aggregate("days", F.lit(0.0), lambda acc, d: acc + d["n"]) / F.greatest(F.size("days"), F.lit(1))
+    fitted = per_country.select(COUNTRY, "last_day", "days", sums.alias("s"), overall.alias("overall"))
+    k, sx, sy, sxx, sxy = (F.col(f"s.{c}") for c in ("k", "sx", "sy", "sxx", "sxy"))
+    denom = k * sxx - sx * sx
+    slope = F.when((k >= 2) & (denom != 0), (k * sxy - sx * sy) / denom)
+    intercept = (sy - F.coalesce(slope, F.lit(0.0)) * sx) / F.greatest(k, F.lit(1.0))
+    steps = fitted.select(
         COUNTRY,
-        "wd",
-        F.when(F.col("overall") > 0, F.col("wd_mean") / F.col("overall")).otherwise(F.lit(1.0)).alias("factor"),
-    )
-    future = last.select(COUNTRY, "last_day", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"))
-    future = future.withColumn("report_date", F.date_add("last_day", F.col("step"))).withColumn(
-        "wd", F.weekday("report_date")
-    )
-    joined = future.join(trend, COUNTRY, "left").join(factors, [COUNTRY, "wd"], "left")
-    level = F.coalesce(F.col("intercept") + F.col("slope") * F.col("step"), F.col("mean_y"), F.lit(0.0))
-    forecast = F.greatest(F.expm1(level) * F.coalesce(F.col("factor"), F.lit(1.0)), F.lit(0.0))
-    return joined.select(
+        "last_day",
+        "days",
+        "overall",
+        slope.alias("slope"),
+        intercept.alias("intercept"),
+        F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
+    ).withColumn("report_date", F.date_add("last_day", F.col("step")))
+    same_weekday = F.filter("days", lambda d: F.weekday(d["report_date"]) == F.weekday(F.col("report_date")))
+    wd_mean = F.aggregate(same_weekday, F.lit(0.0), lambda acc, d: acc + d["n"]) / F.size(same_weekday)
+    factor = F.when((F.col("overall") > 0) & (F.size(same_weekday) > 0), wd_mean / F.col("overall")).otherwise(1.0)
+    level = F.col("intercept") + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("step")
+    return steps.select(
         COUNTRY,
         "report_date",
         F.col("step").cast("int").alias("days_ahead"),
-        forecast.cast("double").alias("forecast"),
+        F.greatest(F.expm1(level) * factor, F.lit(0.0)).cast("double").alias("forecast"),
         F.coalesce(F.col("slope"), F.lit(0.0)).cast("double").alias("daily_growth_log"),
     )
 
@@ -197,8 +217,6 @@ def trajectory_features(stage: DataFrame, months: list[tuple[int, int]]) -> Data
     One vector per series over the months of the span (0 before the first
     observation), so curves of very different sizes compare by shape.
     """
-    from pyspark.ml.functions import array_to_vector
-
     obs = observations(stage)
     month_idx = F.year("report_date") * 12 + F.month("report_date") - 1
     month_end = obs.groupBy(*SERIES_KEYS, month_idx.alias("m")).agg(F.max_by("cumulative", "report_date").alias("level"))
@@ -233,14 +251,10 @@ def cluster_series_trajectories(stage: DataFrame, months: list[tuple[int, int]],
     Distributed k-means (``pyspark.ml``) over one feature row per series;
     returns each series' cluster and its distance to the cluster centre.
     """
-    from pyspark.ml.clustering import KMeans
-
     feats = trajectory_features(stage, months)
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = model.clusterCenters()
     assigned = model.transform(feats)
-    from pyspark.ml.functions import vector_to_array
-
     centre_arr = F.array(*[F.array(*[F.lit(float(x)) for x in c]) for c in centres])
     vec = vector_to_array("features")
     dist = F.sqrt(

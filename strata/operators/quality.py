@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.functions.cells import is_blank, is_count, is_padded_count, parse_count
+from strata.functions.cells import clean_key, is_blank, is_count, is_padded_count, parse_count
 from strata.functions.headers import KEY_COLUMNS, date_array
 from strata.operators.stage import SERIES_KEYS, junk_filter, landed_rows, series_rows, series_variants
 from strata.sources.raw import YearTable
@@ -117,9 +117,9 @@ def bad_cell_report(tables: list[YearTable]) -> DataFrame:
         F.count_if(is_padded_count(c)).alias("n_padded"),
         F.count_if(~is_blank(c) & ~is_count(c)).alias("n_unparseable"),
     )
-    # A table without non-junk rows still gets its row of zeros.
-    names = landed_rows(tables).select("source_table").distinct()
-    return names.join(counts, "source_table", "left").select(
+    # A table without non-junk rows still gets its row of zeros; the names come from the table list.
+    names = counts.sparkSession.createDataFrame([(t.source,) for t in tables], "source_table string")
+    return F.broadcast(names).join(counts, "source_table", "left").select(
         "source_table", *[F.coalesce(x, F.lit(0)).cast("bigint").alias(x) for x in ("n_cells", "n_blank", "n_padded", "n_unparseable")]
     )
 
@@ -153,8 +153,6 @@ def junk_row_counts(tables: list[YearTable]) -> DataFrame:
 
 def junk_rows_as_landed(tables: list[YearTable]) -> list[tuple[str, DataFrame]]:
     """Each table's junk rows, unchanged and tagged with source_table, for quarantine."""
-    from strata.functions.cells import clean_key
-
     out = []
     for t in tables:
         df = t.frame

@@ -145,8 +145,9 @@ def longest_growth_streak(increments: DataFrame) -> DataFrame:
 def interpolate_missing_days(stage: DataFrame) -> DataFrame:
     """A gap-free daily value per series between its first and last observation.
 
-    Each observation is paired with the next one (a window lead, not a join);
-    the days between them are generated from that pair and filled linearly.
+    Each observation is paired with the next one (a window lead, not a join)
+    and generates itself plus the missing days up to that next observation,
+    filled linearly; one generator, one read of STAGE.
     """
     nxt = Window.partitionBy(*SERIES_KEYS).orderBy("report_date")
     obs = observations(stage).select(
@@ -156,27 +157,22 @@ def interpolate_missing_days(stage: DataFrame) -> DataFrame:
         F.lead("report_date").over(nxt).alias("next_date"),
         F.lead("cumulative").over(nxt).alias("next_cumulative"),
     )
-    observed = obs.select(
-        *SERIES_KEYS, "report_date", F.col("cumulative").cast("double").alias("value"), F.lit(True).alias("observed")
-    )
-    span = F.datediff("next_date", "report_date")
-    between = obs.where(span > 1).select(
+    span = F.coalesce(F.datediff("next_date", "report_date"), F.lit(1))
+    steps = obs.select(
         *SERIES_KEYS,
         "report_date",
         "cumulative",
         "next_cumulative",
         span.alias("span"),
-        F.explode(F.sequence(F.lit(1), span - 1)).alias("k"),
+        F.explode(F.sequence(F.lit(0), span - 1)).alias("k"),
     )
-    filled = between.select(
+    filled = F.col("cumulative") + (F.col("next_cumulative") - F.col("cumulative")) * F.col("k") / F.col("span")
+    return steps.select(
         *SERIES_KEYS,
         F.date_add("report_date", F.col("k")).alias("report_date"),
-        (
-            F.col("cumulative") + (F.col("next_cumulative") - F.col("cumulative")) * F.col("k") / F.col("span")
-        ).alias("value"),
-        F.lit(False).alias("observed"),
+        F.when(F.col("k") == 0, F.col("cumulative").cast("double")).otherwise(filled).alias("value"),
+        (F.col("k") == 0).alias("observed"),
     )
-    return observed.unionByName(filled)
 
 
 def series_presence_by_year(series_rows: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from strata.functions.cells import parse_count
@@ -57,8 +57,6 @@ def raw_preview_top20(spark: SparkSession, folder: str, sort_day: str = "d_2020_
     sort_value = parse_count(F.col(quote(sort_day))).alias("sort_value")
     order = [F.col("sort_value").asc_nulls_first()] + [F.col(quote(c)).asc_nulls_first() for c in shown]
     top = tables.top_rows(df.select(sort_value, *[F.col(quote(c)) for c in shown]), order, 20)
-    from pyspark.sql import Window
-
     w = Window.orderBy(*order)
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sort_value", *[F.col(quote(c)) for c in shown])
 

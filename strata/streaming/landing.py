@@ -13,11 +13,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import marts, quality, stage
+from strata.operators.series import series_increments
 from strata.operators.calendar import Span
 from strata.plans.jobs import STAGE_TABLE, publish_marts
 from strata.sources.layers import Warehouse
@@ -57,10 +58,6 @@ def load_landed_file(spark: SparkSession, path: str, wh: Warehouse, fmt: str = "
 
 def daily_alerts(staged: DataFrame, span, min_count: int = 100, factor: float = 2.0) -> DataFrame:
     """Country days whose count is at least ``min_count`` and over ``factor`` times the prior week's mean."""
-    from pyspark.sql import Window
-
-    from strata.operators.series import series_increments
-
     daily = marts.daily_new_by_country(series_increments(staged))
     grid = marts.country_daily_grid(daily, span)
     w = Window.partitionBy("country_region").orderBy("report_date").rowsBetween(-7, -1)
