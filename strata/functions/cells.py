@@ -7,7 +7,7 @@ executors next to the scan.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A count cell: optional surrounding white space, an optional minus sign and ASCII digits.
@@ -76,3 +76,9 @@ def parse_iso_date(c: Column | str) -> Column:
     trimmed = strip_space(c)
     parsed = F.try_to_date(trimmed, "yyyy-MM-dd")
     return F.when(trimmed.rlike(ISO_DATE_PATTERN) & (F.substring(trimmed, 1, 4) != "0000"), parsed)
+
+
+def with_period(df: DataFrame, date_col: str = "report_date") -> DataFrame:
+    """Add the ``year`` and ``month`` grouping columns of a date column."""
+    c = F.col(date_col)
+    return df.withColumn("year", F.year(c).cast("int")).withColumn("month", F.month(c).cast("int"))
