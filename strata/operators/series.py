@@ -101,6 +101,29 @@ def downward_revisions(increments: DataFrame) -> DataFrame:
     )
 
 
+def revision_summary_by_country(increments: DataFrame) -> DataFrame:
+    """How much each country's totals were revised downward.
+
+    Per country: n_observations, n_revisions (observations whose running
+    total went down), n_series_revised, amount_revised (the sum of those
+    drops, as a positive number) and revised_share (n_revisions per
+    observation). Aggregated per series first, then per country.
+    """
+    down = F.col("increment") < 0
+    per_series = increments.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(down).alias("r"),
+        F.sum(F.when(down, -F.col("increment")).otherwise(F.lit(0))).alias("a"),
+    )
+    per_country = per_series.groupBy("country_region").agg(
+        F.sum("n").cast("bigint").alias("n_observations"),
+        F.sum("r").cast("bigint").alias("n_revisions"),
+        F.count_if(F.col("r") > 0).alias("n_series_revised"),
+        F.sum("a").cast("bigint").alias("amount_revised"),
+    )
+    return per_country.withColumn("revised_share", (F.col("n_revisions") / F.col("n_observations")).cast("double"))
+
+
 def reporting_gaps(stage: DataFrame) -> DataFrame:
     """Runs of calendar days without an observation strictly inside a series' span."""
     prev = F.lag("report_date").over(_by_date())

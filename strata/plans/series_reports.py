@@ -146,6 +146,11 @@ def downward_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return series.downward_revisions(Landing(spark, folder).increments)
 
 
+def revision_summary_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and by how much each country's totals were revised downward."""
+    return series.revision_summary_by_country(Landing(spark, folder).increments)
+
+
 def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Runs of days without a value inside each series' reporting period."""
     return series.reporting_gaps(Landing(spark, folder).stage)
@@ -524,6 +529,15 @@ SELECT country_region, province_state, report_date, previous_cumulative, cumulat
 FROM inc WHERE increment < 0
 """
 
+REVISION_SUMMARY_BY_COUNTRY_SQL = SERIES_CTE_SQL + """
+SELECT country_region, count(*)::BIGINT AS n_observations,
+       count(*) FILTER (WHERE increment < 0)::BIGINT AS n_revisions,
+       count(DISTINCT coalesce(province_state, chr(0)) || '') FILTER (WHERE increment < 0)::BIGINT AS n_series_revised,
+       coalesce(sum(-increment) FILTER (WHERE increment < 0), 0)::BIGINT AS amount_revised,
+       (count(*) FILTER (WHERE increment < 0) / count(*))::DOUBLE AS revised_share
+FROM inc GROUP BY ALL
+"""
+
 REPORTING_GAPS_SQL = SERIES_CTE_SQL + """
 SELECT country_region, province_state, prev + 1 AS gap_start, report_date - 1 AS gap_end,
        (report_date - prev - 1)::INTEGER AS n_days
