@@ -106,7 +106,7 @@ def orphan_catalog_rows(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 #
 # The same reports in DuckDB SQL over the catalog tables registered as views.
 

@@ -286,7 +286,7 @@ def file_manifest(spark: SparkSession, folder: str) -> DataFrame:
     return delimited.file_manifest(spark, folder, "raw_*")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 #
 # Independent statements of the reports above in DuckDB SQL, over the yearly
 # tables registered as views raw_2020 ... raw_2023. They reshape each table

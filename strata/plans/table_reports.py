@@ -61,7 +61,7 @@ def raw_preview_top20(spark: SparkSession, folder: str, sort_day: str = "d_2020_
     return top.select(F.row_number().over(w).cast("int").alias("rank"), "sort_value", *[F.col(quote(c)) for c in shown])
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 
 RAW_PREVIEW_TOP20_SQL = r"""
 SELECT * FROM (

@@ -62,7 +62,7 @@ def preview_rows(spark: SparkSession, folder: str) -> DataFrame:
     return tables.preview(read_users(spark, folder), 10)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- expected results in SQL
 #
 # The same reports in DuckDB SQL over user_records registered as a view.
 

@@ -1,4 +1,4 @@
-"""Typed tables from literal rows, as small reference inputs are declared."""
+"""Typed tables from literal rows, as small fixed inputs are declared."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Every report with reference SQL matches DuckDB on the same tables.
+"""Every report stated in SQL matches that statement run by DuckDB on the same tables.
 
 The SQL reshapes the yearly tables with UNPIVOT and differences per day with
 window functions, a different route from the Spark plans under test.
