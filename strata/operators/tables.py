@@ -84,3 +84,25 @@ def position_within(df: DataFrame, group_cols: list[str], order_col: str, name:
     return joined.select(
         *[local[c] for c in df.columns], (offsets["_offset"] + local["_local"]).cast("int").alias(name)
     )
+
+
+def running_sum_before(df: DataFrame, order_col: str, value_col: str, name: str = "sum_before") -> DataFrame:
+    """For each row, the sum of ``value_col`` over the rows with a smaller ``order_col`` (values unique).
+
+    Like ``position_within`` but over the whole table: rows are
+    range-partitioned on ``order_col`` (NULL first), summed within each task
+    slice, and shifted by the totals of the earlier slices. Those totals are
+    one row per slice, so broadcasting them is bounded by the task count.
+    """
+    ranged = df.repartitionByRange(F.col(order_col).asc_nulls_first()).withColumn(
+        "_slice", F.spark_partition_id()
+    ).checkpoint(eager=True)
+    local_w = Window.partitionBy("_slice").orderBy(F.col(order_col).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    local = ranged.withColumn("_local", F.coalesce(F.sum(value_col).over(local_w), F.lit(0)))
+    totals = ranged.groupBy("_slice").agg(F.sum(value_col).alias("_n"))
+    earlier = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("_slice", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    joined = local.join(F.broadcast(offsets), "_slice")
+    return joined.select(*df.columns, (F.col("_offset") + F.col("_local")).alias(name))

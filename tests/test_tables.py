@@ -29,3 +29,12 @@ def test_projection_filters_sorts_and_shape(spark):
     assert [r.n for r in tables.top_rows(df, [F.col("n").desc_nulls_last()], 2).collect()] == [3, 2]
     assert tables.table_shape(df).first().asDict() == {"n_rows": 4, "n_columns": 3}
     assert tables.preview(df, 2).count() == 2
+
+
+def test_running_sum_before_across_slices(spark):
+    df = spark.range(5000).select((F.col("id") * 3).alias("k"), (F.col("id") % 7).alias("w"))
+    df = df.unionByName(spark.createDataFrame([(None, 5)], "k bigint, w bigint")).repartition(6)
+    out = tables.running_sum_before(df, "k", "w", "before").toPandas()
+    out = out.sort_values("k", na_position="first")
+    expected = out["w"].cumsum() - out["w"]
+    assert out["before"].tolist() == expected.tolist()
