@@ -15,7 +15,7 @@ CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 def build_session(app_name: str = "strata", master: str | None = None, **conf) -> SparkSession:
-    """A session with settings suited to these jobs (AQE on, UTC, Arrow transfers).
+    """A session with settings suited to these jobs (AQE on, UTC, Arrow transfers, no web UI).
 
     Further settings pass through ``conf``. The cluster's own settings, such
     as the checkpoint folder, are left as the cluster configures them.
@@ -24,6 +24,7 @@ def build_session(app_name: str = "strata", master: str | None = None, **conf) -
     if master:
         builder = builder.master(master)
     defaults = {
+        "spark.ui.enabled": "false",
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -79,3 +79,18 @@ def test_file_manifest_lists_landed_files(spark, data_dir):
     files = file_manifest(spark, f"{data_dir}/sf0.001", "raw_*").collect()
     assert sorted(f.file_name for f in files) == [f"raw_{y}.parquet" for y in (2020, 2021, 2022, 2023)]
     assert all(f.size_bytes > 0 for f in files)
+
+
+def test_inspect_command_line_exit_codes(spark, data_dir, scratch):
+    import subprocess
+    import sys
+
+    src = spark.read.parquet(f"{data_dir}/sf0.001/raw_2020.parquet")
+    write_delimited(src.coalesce(1), f"{scratch}/raw_2020.csv", sep=";")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    cmd = [sys.executable, "-m", "strata.plans.inspect", "csv", "--sep", ";", "--path"]
+    ok = subprocess.run([*cmd, f"{scratch}/raw_2020.csv"], cwd=repo, capture_output=True, text=True, timeout=600)
+    assert ok.returncode == 0, ok.stderr[-2000:]
+    assert "d_2020_01_22" in ok.stdout
+    bad = subprocess.run([*cmd, f"{scratch}/missing.csv"], cwd=repo, capture_output=True, text=True, timeout=600)
+    assert bad.returncode == 1
