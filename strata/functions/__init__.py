@@ -1,0 +1 @@
+"""Column expressions and header parsing used across the operators."""

@@ -1,0 +1 @@
+"""Sources and sinks: yearly tables, delimited files, JDBC, layer storage and literal rows."""
