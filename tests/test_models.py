@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from strata.operators import models
 from strata.plans import series_reports as r
+from strata.plans.landing import Landing
 
 
 def _brute_isotonic(v):
@@ -127,3 +128,41 @@ def test_reproduction_number_is_ratio_of_weekly_sums(spark, data_dir):
     assert out
     for row in out:
         assert abs(row.r_estimate - row.sum_7d / row.sum_7d_prev) < 1e-12
+
+
+def test_anomalies_match_brute_force(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    inc = r.series_increments(spark, folder).toPandas()
+    want = set()
+    for _, g in inc.groupby(["country_region", "province_state"], dropna=False):
+        g = g.sort_values("report_date")
+        vals = g["increment"].to_numpy()
+        for i, row in enumerate(g.itertuples(index=False)):
+            prev = vals[max(0, i - 14) : i]
+            reason = None
+            if row.increment < 0:
+                reason = "revision"
+            elif row.increment >= 100 and len(prev) >= 7:
+                if row.increment > prev.mean() + 6.0 * max(prev.std(), 1.0):
+                    reason = "spike"
+            if reason:
+                want.add((row.country_region, row.province_state if isinstance(row.province_state, str) else None, row.report_date, reason))
+    got = {
+        (x.country_region, x.province_state, x.report_date, x.reason) for x in r.anomalous_reports(spark, folder).collect()
+    }
+    assert got == want
+
+
+def test_clusters_assign_points_to_nearest_centre(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    land = Landing(spark, folder)
+    feats = models.trajectory_features(land.stage, list(land.span.months)).toPandas()
+    out = r.cluster_series_trajectories(spark, folder).toPandas()
+    key = ["country_region", "province_state"]
+    merged = feats.merge(out, on=key, how="inner")
+    assert len(merged) == len(out) == len(feats)
+    x = np.stack(merged["features"].map(lambda v: v.toArray()).to_numpy())
+    labels = merged["cluster"].to_numpy()
+    centres = {c: x[labels == c].mean(axis=0) for c in set(labels)}
+    nearest = np.array([min(centres, key=lambda c: np.sum((p - centres[c]) ** 2)) for p in x])
+    assert (nearest == labels).mean() >= 0.95
