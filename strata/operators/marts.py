@@ -51,7 +51,7 @@ def month_end_changes(stage: DataFrame) -> DataFrame:
         "month",
         "level",
         (F.col("level") - F.coalesce(prev, F.lit(0))).alias("new_count"),
-        F.row_number().over(w).__eq__(1).alias("is_first"),
+        (F.row_number().over(w) == 1).alias("is_first"),
     )
 
 
