@@ -111,11 +111,19 @@ def bad_cell_report(tables: list[YearTable]) -> DataFrame:
     """Blank, padded and unparseable day cells per table, over non-junk rows as stored."""
     cells = _cells_with_dates(tables)
     c = F.col("cell")
-    counts = cells.groupBy("source_table").agg(
+    # One class per cell; the common case (a count) is tested first, so most
+    # cells need one pattern match and padded counts a second.
+    kind = (
+        F.when(is_count(c), F.when(is_padded_count(c), F.lit("padded")).otherwise(F.lit("count")))
+        .when(is_blank(c), F.lit("blank"))
+        .otherwise(F.lit("unparseable"))
+    )
+    classed = cells.select("source_table", kind.alias("kind"))
+    counts = classed.groupBy("source_table").agg(
         F.count(F.lit(1)).alias("n_cells"),
-        F.count_if(is_blank(c)).alias("n_blank"),
-        F.count_if(is_padded_count(c)).alias("n_padded"),
-        F.count_if(~is_blank(c) & ~is_count(c)).alias("n_unparseable"),
+        F.count_if(F.col("kind") == "blank").alias("n_blank"),
+        F.count_if(F.col("kind") == "padded").alias("n_padded"),
+        F.count_if(F.col("kind") == "unparseable").alias("n_unparseable"),
     )
     # A table without non-junk rows still gets its row of zeros; the names come from the table list.
     names = counts.sparkSession.createDataFrame([(t.source,) for t in tables], "source_table string")
