@@ -94,3 +94,27 @@ def test_inspect_command_line_exit_codes(spark, data_dir, scratch):
     assert "d_2020_01_22" in ok.stdout
     bad = subprocess.run([*cmd, f"{scratch}/missing.csv"], cwd=repo, capture_output=True, text=True, timeout=600)
     assert bad.returncode == 1
+
+
+def test_build_from_delimited_landing(spark, scratch):
+    from tests.golden import golden_tables
+
+    landing = f"{scratch}/landing"
+    for t in golden_tables(spark):
+        write_delimited(t.frame.coalesce(1), f"{landing}/{t.source}.csv", sep=";")
+    mart = jobs.build_marts(spark, landing, f"{scratch}/wh", years=(2020, 2021), fmt="csv", sep=";")
+    assert _monthly(mart) == EXPECTED_MONTHLY
+
+
+def test_repeated_day_header_fails(spark, scratch):
+    folder = f"{scratch}/landing/raw_2020.csv"
+    os.makedirs(folder)
+    # A made-up file whose header repeats one day.
+    with open(f"{folder}/part-0.csv", "w", encoding="utf-8") as fh:
+        fh.write("province_state;country_region;lat;lon;d_2020_01_22;d_2020_01_22\n;Aland;;;1;2\n")
+    try:
+        jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", years=(2020,), fmt="csv", sep=";")
+    except ValueError as err:
+        assert "d_2020_01_22" in str(err)
+    else:
+        raise AssertionError("a repeated header must fail the read")
