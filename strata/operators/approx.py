@@ -47,11 +47,14 @@ def heavy_hitter_series(snapshot: DataFrame, min_share: float = 0.001) -> DataFr
     """Series whose latest total is at least ``min_share`` of the sum over all series.
 
     The share is computed exactly: the grand total is a scalar subquery (one
-    value), so the result carries no estimation error at all.
+    value), so the result carries no estimation error at all. The weights
+    (one row per series) are checkpointed first, so the total and the
+    shares read them instead of rebuilding STAGE twice.
     """
-    total = snapshot.agg(F.sum("cumulative")).scalar()
+    weights = snapshot.select(*SERIES_KEYS, "cumulative").checkpoint(eager=True)
+    total = weights.agg(F.sum("cumulative")).scalar()
     share = F.col("cumulative") / total
-    return snapshot.select(*SERIES_KEYS, share.cast("double").alias("share_estimate")).where(
+    return weights.select(*SERIES_KEYS, share.cast("double").alias("share_estimate")).where(
         F.col("share_estimate") >= min_share
     )
 
