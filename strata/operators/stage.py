@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strata.functions.cells import clean_key, parse_count
-from strata.functions.headers import KEY_COLUMNS, date_array_sql, text_array_sql
+from strata.functions.headers import KEY_COLUMNS, date_array_sql, day_layout, quote, text_array_sql
 from strata.sources.raw import YearTable
 
 SERIES_KEYS = ("country_region", "province_state")
@@ -54,9 +54,29 @@ def series_rows(table: YearTable) -> DataFrame:
     )
 
 
+def unpivot_dates(df: DataFrame, keys: list[str], value_name: str = "cell") -> DataFrame:
+    """Move the ``d_yyyy_MM_dd`` day columns of one wide table into rows.
+
+    One row per input row and day column: the key columns, ``report_date``
+    and the cell text. A single generator over an array of the cells and a
+    literal array of the header dates replaces one projection per column.
+    """
+    layout = day_layout(df.columns)
+    pairs = F.arrays_zip(
+        F.expr(date_array_sql(layout.dates)).alias("report_date"),
+        F.expr(text_array_sql(layout.columns)).alias(value_name),
+    )
+    return df.select(*[F.col(quote(k)) for k in keys], F.inline(pairs))
+
+
+def combine_years(frames: list[DataFrame]) -> DataFrame:
+    """Stack already reshaped years into one table, keeping every row (by column name)."""
+    return reduce(DataFrame.unionByName, frames)
+
+
 def landed_rows(tables: list[YearTable]) -> DataFrame:
     """Compact rows of all tables, junk included, unioned without a shuffle."""
-    return reduce(DataFrame.unionByName, [series_rows(t) for t in tables])
+    return combine_years([series_rows(t) for t in tables])
 
 
 def junk_filter() -> Column:

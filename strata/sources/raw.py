@@ -85,3 +85,8 @@ def read_year_tables(
     ext = "parquet" if fmt == "parquet" else "csv"
     folder = folder.rstrip("/")
     return [read_year_table(spark, f"{folder}/raw_{y}.{ext}", f"raw_{y}", fmt, sep) for y in years]
+
+
+def load_raw(spark: SparkSession, folder: str, years=DEFAULT_YEARS, fmt: str = "parquet", sep: str = ";") -> dict[int, DataFrame]:
+    """The landed yearly tables, still wide, keyed by year (each read with its own header)."""
+    return {t.year: t.frame for t in read_year_tables(spark, folder, years, fmt, sep)}

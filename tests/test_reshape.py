@@ -46,3 +46,16 @@ def test_with_period(spark):
     df = spark.createDataFrame([("2021-02-03",)], "d string").select(F.to_date("d").alias("report_date"))
     row = with_period(df).first()
     assert (row.year, row.month) == (2021, 2)
+
+
+def test_unpivot_dates_and_load_raw(spark, data_dir):
+    from strata.sources.raw import load_raw
+
+    wide = load_raw(spark, f"{data_dir}/sf0.001")
+    assert sorted(wide) == [2020, 2021, 2022, 2023]
+    long = stage.combine_years(
+        [stage.unpivot_dates(df, ["province_state", "country_region"]).withColumn("year", F.lit(y)) for y, df in wide.items()]
+    )
+    n_days = sum(len([c for c in df.columns if c.startswith("d_")]) * df.count() for df in wide.values())
+    assert long.count() == n_days
+    assert long.where(F.year("report_date") != F.col("year")).count() == 0
