@@ -17,27 +17,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import byte_list, chunks
-from strata.llm.spans import RangeHasher, equal_groups, mix, runs, same_bytes, sliding_minimum
+from strata.llm.spans import equal_groups, mix, runs, same_bytes, sliding_minimum
+from strata.llm.words import WordLines
 
 GRAM = 3  # words of a minimiser
 CHUNK_BYTES = 3_000_000  # text handled at once; bounds a task's memory
 BUCKETS_PER_PARTITION = 16
 
 
-class _Windows:
-    """The word windows of newline-separated lines, each word separated by one space."""
+class _Windows(WordLines):
+    """The windows of `window` words inside each line."""
 
     def __init__(self, lines: list[bytes], window: int):
-        self.raw = b"\n".join(lines) + b"\n" + bytes(7)
-        buffer = np.frombuffer(self.raw, np.uint8)[:-7]
-        self.ends = np.flatnonzero((buffer == 32) | (buffer == 10))
-        self.starts = np.concatenate(([0], self.ends[:-1] + 1))
-        last = buffer[self.ends] == 10
-        self.line = np.cumsum(last) - last
-        self.line_start = np.concatenate(([0], np.flatnonzero(last)[:-1] + 1))
+        super().__init__(lines)
         self.window = window
-        self.first = np.flatnonzero(self.line[: 1 - window or None] == self.line[window - 1 :])
-        self.hasher = RangeHasher(buffer)
+        self.first = self.windows(window)
 
     def repeated(self, owners: np.ndarray) -> np.ndarray:
         """For each window, whether a line of a smaller owner has the same words."""
