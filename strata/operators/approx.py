@@ -53,7 +53,7 @@ def heavy_hitter_series(snapshot: DataFrame, min_share: float = 0.001) -> DataFr
     """
     weights = snapshot.select(*SERIES_KEYS, "cumulative").checkpoint(eager=True)
     total = weights.agg(F.sum("cumulative")).scalar()
-    share = F.col("cumulative") / total
+    share = F.try_divide("cumulative", total)
     return weights.select(*SERIES_KEYS, share.cast("double").alias("share_estimate")).where(
         F.col("share_estimate") >= min_share
     )

@@ -84,48 +84,55 @@ def growth_rate_fit(country_days: DataFrame) -> DataFrame:
 
 
 def forecast_country_new_counts(
-    country_days: DataFrame, horizon: int = 14, history: int = 28, season: int = 56
+    country_days: DataFrame, horizon: int = 14, history: int = 14, season: int = 28
 ) -> DataFrame:
     """Daily new counts for the next ``horizon`` days per country.
 
-    Model: a log-linear trend fitted by least squares over the last
-    ``history`` days, times a weekday factor (the weekday's mean over the
-    last ``season`` days against the overall mean there), so weekend
-    reporting gaps carry into the forecast. Predictions are never negative.
+    Model: a log-linear trend fitted by weighted least squares to all days,
+    times a weekday factor (the weekday's weighted mean against the overall
+    one), so weekend reporting gaps carry into the forecast. A day's weight
+    falls by a factor e with every ``history`` days of age in the trend, and
+    with every ``season`` days in the factor. Predictions are never negative.
 
-    One pass: each country's last ``season`` days (a bounded list) are
-    gathered into one row, the fit and the factors are computed on that list
+    One pass: each country's days (bounded by the calendar) are gathered into one row, the fit and the factors are computed on that list
     with array functions, and the future days are generated next to it.
     """
     last_day = F.max("report_date").over(Window.partitionBy(COUNTRY))
-    recent_days = country_days.select(
+    all_days = country_days.select(
         COUNTRY, "report_date", F.greatest("new_count", F.lit(0)).alias("n"), last_day.alias("last_day")
-    ).where(F.datediff("last_day", "report_date") < season)
-    per_country = recent_days.groupBy(COUNTRY).agg(
+    )
+    per_country = all_days.groupBy(COUNTRY).agg(
         F.max("last_day").alias("last_day"),
         F.collect_list(F.struct(F.datediff("last_day", "report_date").alias("age"), "report_date", "n")).alias("days"),
     )
-    fit_days = F.filter("days", lambda d: d["age"] < history)
+
+    def mean(days):
+        """The mean count of some days, the latest weighing most."""
+        weight = lambda d: F.exp(-d["age"] / season)
+        total = F.aggregate(days, F.lit(0.0), lambda acc, d: acc + d["n"] * weight(d))
+        return total / F.aggregate(days, F.lit(0.0), lambda acc, d: acc + weight(d))
+
     zero = F.struct(*[F.lit(0.0).alias(k) for k in ("k", "sx", "sy", "sxx", "sxy")])
 
     def add(acc, d):
         x = -d["age"].cast("double")
         y = F.log1p(d["n"].cast("double"))
+        w = F.exp(x / history)
         return F.struct(
-            (acc["k"] + 1).alias("k"),
-            (acc["sx"] + x).alias("sx"),
-            (acc["sy"] + y).alias("sy"),
-            (acc["sxx"] + x * x).alias("sxx"),
-            (acc["sxy"] + x * y).alias("sxy"),
+            (acc["k"] + w).alias("k"),
+            (acc["sx"] + w * x).alias("sx"),
+            (acc["sy"] + w * y).alias("sy"),
+            (acc["sxx"] + w * x * x).alias("sxx"),
+            (acc["sxy"] + w * x * y).alias("sxy"),
         )
 
-    sums = F.aggregate(fit_days, zero, add)
-    overall = F.aggregate("days", F.lit(0.0), lambda acc, d: acc + d["n"]) / F.greatest(F.size("days"), F.lit(1))
+    sums = F.aggregate("days", zero, add)
+    overall = mean(F.col("days"))
     fitted = per_country.select(COUNTRY, "last_day", "days", sums.alias("s"), overall.alias("overall"))
     k, sx, sy, sxx, sxy = (F.col(f"s.{c}") for c in ("k", "sx", "sy", "sxx", "sxy"))
     denom = k * sxx - sx * sx
-    slope = F.when((k >= 2) & (denom != 0), (k * sxy - sx * sy) / denom)
-    intercept = (sy - F.coalesce(slope, F.lit(0.0)) * sx) / F.greatest(k, F.lit(1.0))
+    slope = F.when((F.size("days") >= 2) & (denom > 0), (k * sxy - sx * sy) / denom)
+    intercept = (sy - F.coalesce(slope, F.lit(0.0)) * sx) / k
     steps = fitted.select(
         COUNTRY,
         "last_day",
@@ -136,8 +143,7 @@ def forecast_country_new_counts(
         F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("step"),
     ).withColumn("report_date", F.date_add("last_day", F.col("step")))
     same_weekday = F.filter("days", lambda d: F.weekday(d["report_date"]) == F.weekday(F.col("report_date")))
-    wd_mean = F.aggregate(same_weekday, F.lit(0.0), lambda acc, d: acc + d["n"]) / F.size(same_weekday)
-    factor = F.when((F.col("overall") > 0) & (F.size(same_weekday) > 0), wd_mean / F.col("overall")).otherwise(1.0)
+    factor = F.when((F.col("overall") > 0) & (F.size(same_weekday) > 0), mean(same_weekday) / F.col("overall")).otherwise(1.0)
     level = F.col("intercept") + F.coalesce(F.col("slope"), F.lit(0.0)) * F.col("step")
     return steps.select(
         COUNTRY,
@@ -171,12 +177,13 @@ def reproduction_number(country_days: DataFrame, generation_days: int = 5) -> Da
 # ---------------------------------------------------------------- anomalies
 
 
-def anomalous_reports(increments: DataFrame, window: int = 14, min_jump: int = 100, z: float = 6.0) -> DataFrame:
+def anomalous_reports(increments: DataFrame, window: int = 14, z: float = 6.0) -> DataFrame:
     """Reported values that look like data errors rather than real changes.
 
-    ``revision``: the running total went down. ``spike``: the increment is at
-    least ``min_jump`` and more than ``z`` standard deviations above the mean
-    of the series' previous ``window`` increments (a backlog dump or a typo).
+    ``revision``: the running total went down. ``spike``: the increment is more
+    than ``z`` standard deviations (taken as 1 at least) above the mean of the
+    series' previous ``window`` increments (a backlog dump or a typo), in small
+    series as in large ones.
     Windows run per series, over at most ``window`` earlier rows.
     """
     w = Window.partitionBy(*SERIES_KEYS).orderBy("report_date").rowsBetween(-window, -1)
@@ -191,8 +198,7 @@ def anomalous_reports(increments: DataFrame, window: int = 14, min_jump: int = 1
         F.count(F.lit(1)).over(w).alias("n_prev"),
     )
     spike = (
-        (F.col("increment") >= min_jump)
-        & (F.col("n_prev") >= 7)
+        (F.col("n_prev") >= 7)
         & (F.col("increment") > F.col("mean_prev") + z * F.greatest(F.col("sd_prev"), F.lit(1.0)))
     )
     reason = F.when(F.col("increment") < 0, F.lit("revision")).when(spike, F.lit("spike"))

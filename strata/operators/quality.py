@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from strata.functions.cells import clean_key, is_blank, is_count, is_padded_count, parse_count
 from strata.functions.headers import KEY_COLUMNS, date_array
-from strata.operators.stage import SERIES_KEYS, junk_filter, landed_rows, series_rows, series_variants
+from strata.operators.stage import SERIES_KEYS, conflicting_series, junk_filter, landed_rows, series_by_table, series_rows
 from strata.sources.raw import YearTable
 
 _MANIFEST_SCHEMA = T.StructType(
@@ -142,11 +142,10 @@ def unparseable_cells(tables: list[YearTable]) -> DataFrame:
 
 def blank_day_columns(tables: list[YearTable]) -> DataFrame:
     """Day columns in which no non-junk row has a cell that parses as a count."""
-    cells = _cells_with_dates(tables)
-    per_col = cells.groupBy("source_table", "report_date").agg(
-        F.count_if(parse_count("cell").isNotNull()).alias("n_values")
-    )
-    return per_col.where(F.col("n_values") == 0).select("source_table", "report_date")
+    days = [(t.source, day) for t in tables for day in t.layout.dates]
+    headers = tables[0].frame.sparkSession.createDataFrame(days, "source_table string, report_date date")
+    valued = _cells_with_dates(tables).where(parse_count("cell").isNotNull()).select("source_table", "report_date").distinct()
+    return headers.join(valued, ["source_table", "report_date"], "left_anti")
 
 
 def junk_row_counts(tables: list[YearTable]) -> DataFrame:
@@ -170,10 +169,17 @@ def junk_rows_as_landed(tables: list[YearTable]) -> list[tuple[str, DataFrame]]:
 
 def conflicting_series_rows(tables: list[YearTable]) -> DataFrame:
     """Series with at least two different rows in one table (which STAGE leaves out)."""
-    variants = series_variants(tables).where(F.col("n_distinct") > 1)
-    return variants.groupBy("source_table", *SERIES_KEYS).agg(
-        F.first("n_rows").cast("bigint").alias("n_rows"), F.first("n_distinct").cast("bigint").alias("n_distinct")
-    )
+    return conflicting_series(tables).select("source_table", *SERIES_KEYS, "n_rows", "n_distinct")
+
+
+def conflicting_rows_as_landed(tables: list[YearTable]) -> list[tuple[str, DataFrame]]:
+    """Each table's rows of conflicting series, unchanged, copies included, and tagged with source_table."""
+    out = []
+    for t in tables:
+        bad = conflicting_series([t]).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+        same = [clean_key(t.frame[k]).eqNullSafe(bad[f"_{k}"]) for k in SERIES_KEYS]
+        out.append((t.source, t.frame.join(bad, same[0] & same[1], "left_semi").withColumn("source_table", F.lit(t.source))))
+    return out
 
 
 def key_whitespace_variants(tables: list[YearTable]) -> DataFrame:
@@ -193,12 +199,8 @@ def key_whitespace_variants(tables: list[YearTable]) -> DataFrame:
 
 def series_count_by_country_year(tables: list[YearTable]) -> DataFrame:
     """Rows, distinct series and kept series per country in each yearly table."""
-    variants = series_variants(tables)
-    per_series = variants.groupBy("source_table", "year", *SERIES_KEYS).agg(
-        F.first("n_rows").alias("n_rows"), F.first("n_distinct").alias("n_distinct")
-    )
-    return per_series.groupBy("country_region", "year").agg(
+    return series_by_table(tables).groupBy("country_region", "year").agg(
         F.sum("n_rows").cast("bigint").alias("n_rows"),
         F.count(F.lit(1)).alias("n_series"),
-        F.count_if(F.col("n_distinct") == 1).alias("n_kept"),
+        F.count_if(~F.col("conflicting")).alias("n_kept"),
     )

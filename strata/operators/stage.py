@@ -7,10 +7,10 @@ Plan shape, chosen for very large inputs:
    cells as stored text. The compact row is smaller than the long rows it
    becomes, since long rows repeat the keys once per day.
 2. The compact rows of all years are aggregated once by series key
-   (country, province) into the set of each series' distinct rows, merged
-   map-side so copies never cross the network. The per-table conflict check,
-   the reshape to long rows and the increments window (``series.py``) all
-   keep that hash partitioning, so the pipeline shuffles the data only once.
+   (country, province) into a state of fixed size for each table, merged
+   map-side so copies never cross the network. The conflict check, the
+   reshape to long rows and the increments window (``series.py``) all keep
+   that hash partitioning, so the pipeline shuffles the data only once.
 3. Day cells become rows through ``posexplode`` of the cell array; the day's
    date is looked up in a literal array of that table's header dates. One
    generator replaces one projection per day column.
@@ -84,37 +84,50 @@ def junk_filter() -> Column:
     return F.col("country_region").isNull()
 
 
-def series_variants(tables: list[YearTable]) -> DataFrame:
-    """The distinct rows of every series in every table, with conflict counts.
+def check_days(tables: list[YearTable]) -> None:
+    """Fail when two tables hold the same day: their totals for it could not both be kept."""
+    seen: dict = {}
+    for table in tables:
+        for day in table.layout.dates:
+            if seen.setdefault(day, table.source) != table.source:
+                raise ValueError(f"{day} is a day of both {seen[day]} and {table.source}")
 
-    One row per (series, table, distinct row after key trimming): n_distinct
-    is how many different rows the series has in that table, n_rows how many
-    rows it has there. Output is hash-partitioned by the series keys, which
-    later steps reuse.
 
-    The only shuffle is an aggregation keyed by series whose buffer is the
-    set of the series' distinct rows. Sets are merged map-side first, so
-    copies of a row (even a row repeated across a third of the data) are
-    collapsed inside each task before anything crosses the network, and a
-    series' set is bounded by its number of different rows, not its copies.
+def row_fingerprint() -> Column:
+    """Equal for rows of a series that agree in every cell."""
+    return F.xxhash64("attrs", "cells")
+
+
+def series_by_table(tables: list[YearTable]) -> DataFrame:
+    """One row per series and table: its cells, how many rows it has there, and whether they disagree.
+
+    The only shuffle is an aggregation keyed by series, whose output partitioning later steps reuse. Its state
+    has a fixed size however many rows a series has: for each table the smallest and largest row fingerprint (they
+    differ if any rows do), one row's cells and a count.
     """
-    compact = landed_rows(tables).where(~junk_filter()).drop("raw_country", "raw_province")
-    years = sorted({t.year for t in tables})
-    per_series = compact.groupBy(*SERIES_KEYS).agg(
-        F.collect_set(F.struct("year", "source_table", "attrs", "cells")).alias("variants"),
-        *[F.count_if(F.col("year") == y).alias(f"n_{y}") for y in years],
-    )
-    rows_in_year = F.expr("CASE v.year " + " ".join(f"WHEN {y} THEN n_{y}" for y in years) + " END")
-    exploded = per_series.select(*SERIES_KEYS, "variants", *[f"n_{y}" for y in years], F.explode("variants").alias("v"))
-    return exploded.select(
-        *SERIES_KEYS,
-        "v.year",
-        "v.source_table",
-        "v.attrs",
-        "v.cells",
-        F.size(F.filter("variants", lambda x: x["year"] == F.col("v.year"))).alias("n_distinct"),
-        rows_in_year.cast("bigint").alias("n_rows"),
-    )
+    check_days(tables)
+    compact = landed_rows(tables).where(~junk_filter()).withColumn("fingerprint", row_fingerprint())
+    state, found = [], []
+    for number, table in enumerate(tables):
+        own = F.col("source_table") == table.source
+        low, high, cells, rows = (f"{name}_{number}" for name in ("low", "high", "cells", "rows"))
+        state += [
+            F.min(F.when(own, F.col("fingerprint"))).alias(low),
+            F.max(F.when(own, F.col("fingerprint"))).alias(high),
+            F.first(F.when(own, F.col("cells")), ignorenulls=True).alias(cells),
+            F.count_if(own).alias(rows),
+        ]
+        found.append(
+            F.struct(
+                F.lit(table.year).alias("year"),
+                F.lit(table.source).alias("source_table"),
+                F.col(cells).alias("cells"),
+                (F.col(low) != F.col(high)).alias("conflicting"),
+                F.col(rows).alias("n_rows"),
+            )
+        )
+    per_series = compact.groupBy(*SERIES_KEYS).agg(*state)
+    return per_series.select(*SERIES_KEYS, F.inline(F.filter(F.array(*found), lambda x: x["n_rows"] > 0)))
 
 
 def _dates_by_year(tables: list[YearTable]) -> Column:
@@ -126,13 +139,8 @@ def _dates_by_year(tables: list[YearTable]) -> Column:
 def explode_days(kept: DataFrame, tables: list[YearTable]) -> DataFrame:
     """Turn compact series rows into long STAGE rows: one per row and day column."""
     cells = kept.select(*SERIES_KEYS, "year", F.posexplode("cells").alias("pos", "cell"))
-    return cells.select(
-        "country_region",
-        "province_state",
-        F.element_at(_dates_by_year(tables), F.col("pos") + 1).alias("report_date"),
-        parse_count("cell").alias("cumulative"),
-        "year",
-    )
+    dated = cells.withColumn("report_date", F.element_at(_dates_by_year(tables), F.col("pos") + 1))
+    return dated.select(*SERIES_KEYS, "report_date", parse_count("cell").alias("cumulative"), F.year("report_date").alias("year"))
 
 
 def stage_long_table(tables: list[YearTable]) -> DataFrame:
@@ -143,17 +151,20 @@ def stage_long_table(tables: list[YearTable]) -> DataFrame:
     gets no rows for that year. ``cumulative`` is NULL where the cell is not an
     integer; those rows are kept.
     """
-    return stage_from_variants(series_variants(tables), tables)
-
+    return explode_days(series_by_table(tables).where(~F.col("conflicting")), tables)
 
-def stage_from_variants(variants: DataFrame, tables: list[YearTable]) -> DataFrame:
-    """STAGE rows from already computed series variants (see ``series_variants``)."""
-    return explode_days(variants.where(F.col("n_distinct") == 1), tables)
 
+def conflicting_series(tables: list[YearTable]) -> DataFrame:
+    """Series with different rows in one table: how many rows, and how many different ones.
 
-def conflicting_rows(tables: list[YearTable]) -> DataFrame:
-    """The distinct disagreeing rows of every conflicting series, with their table."""
-    return series_variants(tables).where(F.col("n_distinct") > 1)
+    Rows are counted by fingerprint first, so no group holds the rows themselves.
+    """
+    rows = landed_rows(tables).where(~junk_filter()).withColumn("fingerprint", row_fingerprint())
+    different = rows.groupBy("source_table", *SERIES_KEYS, "fingerprint").agg(F.count(F.lit(1)).alias("n"))
+    counts = different.groupBy("source_table", *SERIES_KEYS).agg(
+        F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")
+    )
+    return counts.where(F.col("n_distinct") > 1)
 
 
 def junk_rows(tables: list[YearTable]) -> DataFrame:

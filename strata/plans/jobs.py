@@ -10,7 +10,6 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,8 @@ from strata.sources.raw import DEFAULT_YEARS, YearTable, read_year_table, read_y
 STAGE_TABLE = "daily_totals"
 MONTHLY_TABLE = "monthly_new"
 YEARLY_TABLE = "yearly_new"
+STAGE_SCHEMA = "country_region string, province_state string, report_date date, cumulative bigint, year int"
+WHOLE_TABLE = "whole table"  # the delivery that a conflict was found in, when it wasn't one of single days
 
 
 def raw_table_name(year: int) -> str:
@@ -51,14 +52,30 @@ def land_raw(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> lis
     return _in_parallel(land, tables)
 
 
-def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse, variants: DataFrame | None = None) -> None:
-    """Write junk rows (unchanged) and conflicting series rows, each with their table."""
-    _in_parallel(
-        lambda item: wh.publish(item[1], "quarantine", f"junk_rows/{item[0]}"), quality.junk_rows_as_landed(tables)
-    )
-    variants = stage.series_variants(tables) if variants is None else variants
-    wh.publish(variants.where(F.col("n_distinct") > 1), "quarantine", "conflicting_rows")
-    wh.publish(quality.validate_day_headers(spark, tables), "quarantine", "header_issues")
+def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> None:
+    """Write each table's junk rows and rows of conflicting series, unchanged, and which series those are.
+
+    The list of conflicting series is what later deliveries of single days are merged by; rows that earlier
+    deliveries held back are replaced with none.
+    """
+    names = stage.conflicting_series(tables).select("source_table", F.lit(WHOLE_TABLE).alias("delivery"), *stage.SERIES_KEYS)
+    held = spark.createDataFrame([], STAGE_SCHEMA)
+    writes = [(f"junk_rows/{source}", rows) for source, rows in quality.junk_rows_as_landed(tables)]
+    writes += [(f"conflicting_rows/{source}", rows) for source, rows in quality.conflicting_rows_as_landed(tables)]
+    writes += [(f"conflicting_series/{t.source}", names.where(F.col("source_table") == t.source).drop("source_table")) for t in tables]
+    writes += [(f"held_days/{t.source}", held) for t in tables]
+    _in_parallel(lambda item: wh.publish(item[1], "quarantine", item[0]), writes)
+
+
+def load_year(spark: SparkSession, table: YearTable, wh: Warehouse) -> YearTable:
+    """Replace one year in RAW, in the quarantine and in STAGE, whatever it held before."""
+    other = sorted({day.year for day in table.layout.dates} - {table.year})
+    if other:
+        raise ValueError(f"{table.source} has days of {other}: build all years together")
+    (raw,) = land_raw(spark, [table], wh)
+    quarantine(spark, [raw], wh)
+    wh.publish_partition(stage.stage_long_table([raw]), "stage", STAGE_TABLE, "year", raw.year)
+    return raw
 
 
 def publish_marts(spark: SparkSession, wh: Warehouse, span) -> DataFrame:
@@ -80,6 +97,7 @@ def build_marts(
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
     sep: str = ";",
+    **headers,
 ) -> DataFrame:
     """The whole layered job; returns the published monthly mart.
 
@@ -88,20 +106,16 @@ def build_marts(
     3. Quarantine junk rows, conflicting series rows and header issues.
     4. STAGE: one long table partitioned by year.
     5. MART: monthly and yearly new counts from all of STAGE.
-    Every write replaces its table, so a rerun gives the same layers.
+    Every write replaces its table, so a rerun gives the same layers. Other header styles
+    are read with the header options of ``read_year_table``.
     """
     wh = Warehouse(warehouse)
-    tables = read_year_tables(spark, landing, years, fmt, sep)
+    tables = read_year_tables(spark, landing, years, fmt, sep, **headers)
     raw = land_raw(spark, tables, wh)
-    # The series variants feed both the conflict quarantine and STAGE; keep
-    # them for the two writes instead of shuffling RAW twice. A lost block is
-    # recomputed from the RAW layer just written.
-    variants = stage.series_variants(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        quarantine(spark, raw, wh, variants)
-        wh.publish(stage.stage_from_variants(variants, raw), "stage", STAGE_TABLE, partition_by=("year",))
-    finally:
-        variants.unpersist()
+    stage.check_days(raw)
+    quarantine(spark, raw, wh)
+    wh.publish(quality.validate_day_headers(spark, raw), "quarantine", "header_issues")
+    wh.publish(stage.stage_long_table(raw), "stage", STAGE_TABLE, partition_by=("year",))
     return publish_marts(spark, wh, landed_span(raw))
 
 
@@ -113,35 +127,44 @@ def reload_year(
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
     sep: str = ";",
+    **headers,
 ) -> DataFrame:
     """Reload one year into RAW and STAGE and bring the marts up to date.
 
-    Only that year's RAW table and STAGE partition are replaced (STAGE for a
-    year depends on that year's table alone); the marts are recomputed from
+    Only that year's RAW table, quarantine and STAGE partition are replaced, the
+    partition also when no row is left; the header issues and the marts are recomputed from
     all of STAGE, since a reload can change the next year's first changes.
     Running it again, or after a failed run, gives the same layers.
     """
     wh = Warehouse(warehouse)
     ext = "parquet" if fmt == "parquet" else "csv"
-    fresh = read_year_table(spark, f"{landing.rstrip('/')}/raw_{year}.{ext}", raw_table_name(year), fmt, sep)
-    (raw,) = land_raw(spark, [fresh], wh)
-    wh.publish(stage.stage_long_table([raw]), "stage", STAGE_TABLE, partition_by=("year",), only_partitions=True)
+    fresh = read_year_table(spark, f"{landing.rstrip('/')}/raw_{year}.{ext}", raw_table_name(year), fmt, sep, **headers)
+    raw = load_year(spark, fresh, wh)
     layouts = [raw] + [
         year_table(raw_table_name(y), wh.read(spark, "raw", raw_table_name(y)).drop("source_file"))
         for y in years
         if y != year
     ]
+    wh.publish(quality.validate_day_headers(spark, layouts), "quarantine", "header_issues")
     return publish_marts(spark, wh, landed_span(layouts))
 
 
-def load_raw_layer(spark: SparkSession, landing: str, warehouse: str, years=DEFAULT_YEARS) -> DataFrame:
+def load_raw_layer(
+    spark: SparkSession,
+    landing: str,
+    warehouse: str,
+    years=DEFAULT_YEARS,
+    fmt: str = "parquet",
+    sep: str = ";",
+    **headers,
+) -> DataFrame:
     """Land every yearly table in RAW and return all RAW rows read back.
 
     The fixed columns and source_file come first; each year's own day
     columns follow, NULL on the rows of other years.
     """
     wh = Warehouse(warehouse)
-    tables = read_year_tables(spark, landing, years)
+    tables = read_year_tables(spark, landing, years, fmt, sep, **headers)
     land_raw(spark, tables, wh)
     back = [wh.read(spark, "raw", t.source) for t in tables]
     fixed = list(KEY_COLUMNS) + ["source_file"]

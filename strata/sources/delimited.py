@@ -7,6 +7,7 @@ yearly tables). Blank fields read as NULL.
 from __future__ import annotations
 
 import csv
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,8 +28,12 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema=None)
 
 
 def read_text_table(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a headed delimited file with every column as text (no inference pass)."""
-    return spark.read.option("header", True).option("sep", sep).option("inferSchema", False).csv(path)
+    """Read a headed delimited file, or folder of files, with every column as text (no inference pass).
+
+    Reading fails if one file's header has other names, or another order, than the first one's.
+    """
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
+    return reader.option("enforceSchema", False).csv(path)
 
 
 def read_header(spark: SparkSession, path: str, sep: str = ";") -> list[str]:
@@ -55,6 +60,8 @@ def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overw
         .option("sep", sep)
         .option("nullValue", "")
         .option("emptyValue", '""')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
 
@@ -63,7 +70,8 @@ def file_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
     """List the files under ``root`` matching ``glob`` with size and modification time.
 
     Only file metadata is read: the content column of the binary file source
-    is pruned, so listing large files costs no data transfer.
+    is pruned, so listing large files costs no data transfer. Empty files, which
+    Spark's scan leaves out, are added from its file list, without a time.
     """
     files = (
         spark.read.format("binaryFile")
@@ -71,6 +79,11 @@ def file_manifest(spark: SparkSession, root: str, glob: str = "*") -> DataFrame:
         .option("recursiveFileLookup", True)
         .load(root)
     )
+    names = [unquote(path) for path in files.inputFiles()]
+    names = [path.replace(":///", ":/", 1) for path in names]  # as the path column has local files
+    listed = spark.createDataFrame([(path,) for path in names], "path string")
+    files = files.select("path", "length", "modificationTime")
+    files = files.join(listed, "path", "full").withColumn("length", F.coalesce("length", F.lit(0)))
     return files.select(
         F.col("path"),
         F.element_at(F.split(F.col("path"), "/"), -1).alias("file_name"),

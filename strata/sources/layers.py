@@ -1,15 +1,16 @@
 """Layer storage: RAW, STAGE and MART tables as Parquet folders under a warehouse root.
 
 A table lives at ``<root>/<layer>/<name>``. Publishing replaces the table,
-so rerunning a job never doubles rows. Partitioned tables can instead
-replace only the partitions present in the written rows, which is how a
-single year is reloaded without touching the others.
+so rerunning a job never doubles rows. Of a partitioned table a single named
+partition can be replaced instead, which is how a year is reloaded without
+touching the others.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 LAYERS = ("raw", "stage", "mart", "quarantine")
@@ -32,22 +33,30 @@ class Warehouse:
         layer: str,
         name: str,
         partition_by: tuple[str, ...] = (),
-        only_partitions: bool = False,
     ) -> str:
-        """Write ``df`` as the table ``layer.name``, replacing it.
-
-        With ``only_partitions`` the write replaces just the partitions that
-        ``df`` contains (dynamic partition overwrite) and keeps the rest.
-        """
+        """Write ``df`` as the table ``layer.name``, replacing it."""
         path = self.path(layer, name)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        if only_partitions:
-            writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(path)
         return path
 
+    def publish_partition(self, df: DataFrame, layer: str, name: str, column: str, value: int) -> str:
+        """Replace the partition ``column=value`` of a table by ``df``, also when ``df`` has no rows."""
+        path = f"{self.path(layer, name)}/{column}={value}"
+        df.where(df[column] == value).drop(column).write.mode("overwrite").parquet(path)
+        return path
+
+    def find(self, spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+        """The table ``layer.name``, or None if there is none; any other error is raised."""
+        try:
+            return self.read(spark, layer, name)
+        except AnalysisException as err:
+            if err.getCondition() == "PATH_NOT_FOUND":
+                return None
+            raise
+
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Read the table ``layer.name`` back."""
         return spark.read.parquet(self.path(layer, name))

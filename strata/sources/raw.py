@@ -8,6 +8,7 @@ read over all files would apply one file's header to all of them.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 from dataclasses import dataclass
 
@@ -44,9 +45,29 @@ def year_table(source: str, frame: DataFrame) -> YearTable:
     return YearTable(source, year_of(source), frame, day_layout(frame.columns))
 
 
-def read_year_table(spark: SparkSession, path: str, source: str, fmt: str = "parquet", sep: str = ";") -> YearTable:
+def day_header(name: str, day_format: str) -> str:
+    """``d_yyyy_MM_dd`` for a header that is a date in ``day_format`` (as for strptime); else the header itself."""
+    try:
+        return f"d_{dt.datetime.strptime(name.strip(), day_format):%Y_%m_%d}"
+    except ValueError:
+        return name
+
+
+def read_year_table(
+    spark: SparkSession,
+    path: str,
+    source: str,
+    fmt: str = "parquet",
+    sep: str = ";",
+    day_format: str | None = None,
+    columns: dict[str, str] | None = None,
+) -> YearTable:
     """Read one yearly table as landed, every column as text.
 
+    Headers of another style are renamed: ``day_format`` tells how its day headers are written, such as
+    ``%m/%d/%y`` for ``1/29/20``, and ``columns`` maps its other headers to ``country_region``,
+    ``province_state``, ``lat`` and ``lon``.
+
     ``fmt`` is ``parquet`` or ``csv``. A delimited file is read without type
     inference and its header line is checked for repeated names, which Spark
     would otherwise silently rename.
@@ -67,6 +88,9 @@ def read_year_table(spark: SparkSession, path: str, source: str, fmt: str = "par
             raise ValueError(f"unknown landing format {fmt!r}")
     except AnalysisException as err:
         raise FileNotFoundError(f"yearly table {source} is missing at {path}") from err
+    if day_format or columns:
+        named = [(columns or {}).get(c, c) for c in frame.columns]
+        frame = frame.toDF(*[day_header(c, day_format) if day_format else c for c in named])
     return year_table(source, frame)
 
 
@@ -76,15 +100,17 @@ def read_year_tables(
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
     sep: str = ";",
+    **headers,
 ) -> list[YearTable]:
     """Read ``raw_<year>`` for every expected year from a landing folder.
 
     Fails when an expected year is absent, so a partial landing never
-    publishes a mart with a silently missing year.
+    publishes a mart with a silently missing year. ``headers`` are the header
+    options of ``read_year_table``.
     """
     ext = "parquet" if fmt == "parquet" else "csv"
     folder = folder.rstrip("/")
-    return [read_year_table(spark, f"{folder}/raw_{y}.{ext}", f"raw_{y}", fmt, sep) for y in years]
+    return [read_year_table(spark, f"{folder}/raw_{y}.{ext}", f"raw_{y}", fmt, sep, **headers) for y in years]
 
 
 def load_raw(spark: SparkSession, folder: str, years=DEFAULT_YEARS, fmt: str = "parquet", sep: str = ";") -> dict[int, DataFrame]:

@@ -17,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators import marts, quality, stage
+from strata.operators import marts, stage
 from strata.operators.series import series_increments
 from strata.operators.calendar import Span
-from strata.plans.jobs import STAGE_TABLE, publish_marts
+from strata.plans.jobs import STAGE_SCHEMA, STAGE_TABLE, WHOLE_TABLE, load_year, publish_marts
 from strata.sources.layers import Warehouse
 from strata.sources.raw import read_year_table, year_table
 
@@ -47,13 +47,7 @@ def _source_name(path: str) -> str:
 def load_landed_file(spark: SparkSession, path: str, wh: Warehouse, fmt: str = "parquet") -> int:
     """Load one landed yearly file into RAW, its STAGE partition and the quarantine; return its year."""
     table = read_year_table(spark, path, _source_name(path), fmt)
-    wh.publish(table.frame.withColumn("source_file", F.lit(table.source)), "raw", table.source)
-    raw = year_table(table.source, wh.read(spark, "raw", table.source).drop("source_file"))
-    ((_, junk),) = quality.junk_rows_as_landed([raw])
-    wh.publish(junk, "quarantine", f"junk_rows/{raw.source}")
-    wh.publish(stage.conflicting_rows([raw]), "quarantine", f"conflicting_rows/{raw.source}")
-    wh.publish(stage.stage_long_table([raw]), "stage", STAGE_TABLE, partition_by=("year",), only_partitions=True)
-    return raw.year
+    return load_year(spark, table, wh).year
 
 
 def daily_alerts(staged: DataFrame, span, min_count: int = 100, factor: float = 2.0) -> DataFrame:
@@ -102,8 +96,10 @@ def start_landing_stream(
             publish_marts(spark, wh, span)
         if publish_alerts:
             staged = wh.read(spark, "stage", STAGE_TABLE)
-            alerts = daily_alerts(staged, span).where(F.col("year") >= min(landed_years))
-            wh.publish(alerts, "mart", ALERTS_TABLE, partition_by=("year",), only_partitions=True)
+            alerts = daily_alerts(staged, span).where(F.col("year") >= min(landed_years)).checkpoint()
+            for year in span.years:
+                if year >= min(landed_years):
+                    wh.publish_partition(alerts, "mart", ALERTS_TABLE, "year", year)
 
     writer = (
         _landed_files(spark, landing, glob, fmt)
@@ -144,55 +140,59 @@ def start_user_append_stream(
     return writer.start()
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, source: str, warehouse: str) -> None:
+def merge_delivery(spark: SparkSession, delivery: DataFrame, source: str, warehouse: str, publish: bool = True) -> None:
     """Merge one delivery of day columns of a yearly table into STAGE, keyed by series and day.
 
     A delivery holds the key, lat and lon columns and a run of day columns.
-    Its (series, day) rows replace stored ones and new ones are added. A
-    series whose rows disagree in any delivery of the year is conflicting
-    for that year: the flag is kept in ``stage.conflict_flags`` and all its
-    rows for the year are removed, as a whole-table load would. Delivering
-    the same slice again changes nothing. The marts are then recomputed.
+    Its (series, day) rows replace stored ones and new ones are added; all
+    other days stay. A series whose rows disagree in a delivery is conflicting
+    for the year: its days are held back in the quarantine until the same days
+    are delivered again without a conflict. A conflict in a whole table lasts
+    until that table is loaded again. Delivering the same days again changes
+    nothing. The marts are then recomputed, unless ``publish`` is off because
+    more deliveries follow.
     """
     wh = Warehouse(warehouse)
     table = year_table(source, delivery)
-    variants = stage.series_variants([table])
-    flags_now = variants.groupBy(*stage.SERIES_KEYS, "year").agg(
-        F.max(F.col("n_distinct") > 1).alias("conflicting")
-    )
-    rows = stage.explode_days(variants.where(F.col("n_distinct") == 1), [table])
-    try:
-        old_flags = wh.read(spark, "stage", "conflict_flags")
-        old_rows = wh.read(spark, "stage", STAGE_TABLE).where(F.col("year") == table.year)
-    except Exception:
-        old_flags, old_rows = None, None
-    flags = flags_now
-    if old_flags is not None:
-        flags = old_flags.unionByName(flags_now).groupBy(*stage.SERIES_KEYS, "year").agg(
-            F.max("conflicting").alias("conflicting")
-        )
-    flags = flags.checkpoint(eager=True)
-    keys = [*stage.SERIES_KEYS, "report_date"]
-    merged = rows
-    if old_rows is not None:
-        merged = _anti_join(old_rows.select(*stage.STAGE_COLUMNS), rows.select(*keys), keys).unionByName(rows)
-    bad = flags.where(F.col("conflicting") & (F.col("year") == table.year)).select(*stage.SERIES_KEYS)
-    merged = _anti_join(merged, bad, list(stage.SERIES_KEYS)).select(*stage.STAGE_COLUMNS)
-    merged = merged.checkpoint(eager=True)
-    wh.publish(merged, "stage", STAGE_TABLE, partition_by=("year",), only_partitions=True)
-    wh.publish(flags, "stage", "conflict_flags")
-    staged = wh.read(spark, "stage", STAGE_TABLE)
-    publish_marts(spark, wh, span_of_stage(staged))
-
-
-def _anti_join(left: DataFrame, right: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``left`` without a match in ``right`` on ``keys``, NULL matching NULL."""
+    name = str(table.layout.first_day)
+    keys = list(stage.SERIES_KEYS)
+    by_series = stage.series_by_table([table]).checkpoint()
+    rows = stage.explode_days(by_series.where(~F.col("conflicting")), [table])
+
+    conflicts = wh.find(spark, "quarantine", f"conflicting_series/{source}")
+    if conflicts is None:
+        conflicts = spark.createDataFrame([], "delivery string, country_region string, province_state string")
+        landed = wh.find(spark, "raw", source)
+        if landed is not None:
+            whole = stage.conflicting_series([year_table(source, landed.drop("source_file"))])
+            conflicts = whole.select(F.lit(WHOLE_TABLE).alias("delivery"), *keys)
+    now = by_series.where("conflicting").select(F.lit(name).alias("delivery"), *keys)
+    conflicts = conflicts.where(F.col("delivery") != name).unionByName(now).checkpoint()
+
+    empty = spark.createDataFrame([], STAGE_SCHEMA)
+    staged = wh.find(spark, "stage", STAGE_TABLE)
+    staged = empty if staged is None else staged.where(F.col("year") == table.year).select(*stage.STAGE_COLUMNS)
+    held = wh.find(spark, "quarantine", f"held_days/{source}")
+    days = [*keys, "report_date"]
+    stored = staged if held is None else staged.unionByName(_anti_join(held, staged, days))
+    merged = _anti_join(stored, rows, days).unionByName(rows).checkpoint()
+
+    bad = conflicts.select(*keys).distinct()
+    wh.publish(conflicts, "quarantine", f"conflicting_series/{source}")
+    wh.publish(_anti_join(merged, bad, keys, "left_semi"), "quarantine", f"held_days/{source}")
+    wh.publish_partition(_anti_join(merged, bad, keys), "stage", STAGE_TABLE, "year", table.year)
+    if publish:
+        publish_marts(spark, wh, span_of_stage(wh.read(spark, "stage", STAGE_TABLE)))
+
+
+def _anti_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left_anti") -> DataFrame:
+    """Rows of ``left`` without (or, for ``left_semi``, with) a match in ``right`` on ``keys``, NULL matching NULL."""
     r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
     cond = None
     for k in keys:
         c = left[k].eqNullSafe(r[f"_r_{k}"])
         cond = c if cond is None else cond & c
-    return left.join(r, cond, "left_anti")
+    return left.join(r, cond, how)
 
 
 def span_of_stage(staged: DataFrame) -> Span:

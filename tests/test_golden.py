@@ -54,7 +54,7 @@ def test_junk_repeats_and_conflicts(spark):
     # The exact copy (after trimming) counts once; North disagrees with itself in 2020 and is dropped.
     kept_2020 = {(r.country_region, r.province_state) for r in st.where("year = 2020").select(*stage.SERIES_KEYS).distinct().collect()}
     assert kept_2020 == {("Aland", None), ("Bland", "South")}
-    conflicts = stage.conflicting_rows(tables).select("province_state", "n_rows", "n_distinct").distinct().collect()
+    conflicts = stage.conflicting_series(tables).select("province_state", "n_rows", "n_distinct").distinct().collect()
     assert [(r.province_state, r.n_rows, r.n_distinct) for r in conflicts] == [("North", 2, 2)]
     assert stage.junk_rows(tables).count() == 1
 

@@ -4,13 +4,16 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.operators import approx, quality, stage
 from strata.plans import inspect, jobs
 from strata.plans import series_reports as r
 from strata.sources.delimited import file_manifest, write_delimited
 from strata.sources.layers import Warehouse
-from tests.golden import EXPECTED_MONTHLY, write_golden_landing
+from strata.sources.raw import read_year_table, year_table
+from tests.golden import EXPECTED_MONTHLY, HEAD_2020, HEAD_2021, ROWS_2020, ROWS_2021, golden_tables, write_golden_landing
 
 
 def _monthly(df):
@@ -118,3 +121,71 @@ def test_repeated_day_header_fails(spark, scratch):
         assert "d_2020_01_22" in str(err)
     else:
         raise AssertionError("a repeated header must fail the read")
+
+
+def test_reload_with_only_junk_rows_empties_the_year(spark, scratch):
+    landing, warehouse = f"{scratch}/landing", f"{scratch}/warehouse"
+    write_golden_landing(spark, landing)
+    jobs.build_marts(spark, landing, warehouse, years=(2020, 2021))
+    junk = spark.createDataFrame([(None, " ", None, None, "0", None, None)], ", ".join(f"{c} string" for c in HEAD_2021))
+    junk.write.mode("overwrite").parquet(f"{landing}/raw_2021.parquet")
+    monthly = _monthly(jobs.reload_year(spark, landing, warehouse, 2021, years=(2020, 2021)))
+    wh = Warehouse(warehouse)
+    assert {r.year for r in wh.read(spark, "stage", "daily_totals").select("year").distinct().collect()} == {2020}
+    assert wh.read(spark, "quarantine", "junk_rows/raw_2021").count() == 1
+    assert monthly == {(2020, 11): 3, (2020, 12): 9, (2021, 1): 0, (2021, 2): 0}
+
+
+def test_build_from_dates_and_keys_of_another_style(spark, scratch):
+    names = {"province_state": "Province/State", "country_region": "Country/Region", "lat": "Lat", "lon": "Long"}
+    for year, head, rows in ((2020, HEAD_2020, ROWS_2020), (2021, HEAD_2021, ROWS_2021)):
+        days = (c.split("_")[1:] for c in head[4:])
+        titles = [*names.values(), *(f"{int(m)}/{int(d)}/{y[2:]}" for y, m, d in days)]
+        frame = spark.createDataFrame(rows, ", ".join(f"{c} string" for c in head)).toDF(*titles)
+        write_delimited(frame, f"{scratch}/landing/raw_{year}.csv")
+    style = {"day_format": "%m/%d/%y", "columns": {title: name for name, title in names.items()}}
+    mart = jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", (2020, 2021), "csv", ";", **style)
+    assert _monthly(mart) == EXPECTED_MONTHLY
+
+
+def test_a_day_in_two_tables_is_refused(spark):
+    first, second = golden_tables(spark)
+    again = year_table(second.source, second.frame.withColumnRenamed("d_2021_01_01", "d_2020_12_31"))
+    with pytest.raises(ValueError, match="2020-12-31"):
+        stage.stage_long_table([first, again])
+
+
+def test_part_files_with_other_column_orders_are_refused(spark, scratch):
+    os.makedirs(f"{scratch}/raw_2020.csv")
+    for name, text in (("a", "country_region;d_2020_01_01;d_2020_01_02\nX;1;2\n"), ("b", "country_region;d_2020_01_02;d_2020_01_01\nY;4;3\n")):
+        with open(f"{scratch}/raw_2020.csv/{name}.csv", "w") as file:
+            file.write(text)
+    table = read_year_table(spark, f"{scratch}/raw_2020.csv", "raw_2020", "csv")
+    with pytest.raises(Exception, match="(?i)header"):
+        table.frame.collect()
+
+
+def test_many_different_rows_of_one_series(spark):
+    rows = spark.range(100_000).selectExpr(
+        "CAST(NULL AS string) province_state", "'Aland' country_region", "'1' lat", "'2' lon", "CAST(id AS string) d_2020_01_01"
+    )
+    tables = [year_table("raw_2020", rows)]
+    assert stage.stage_long_table(tables).count() == 0
+    (found,) = stage.conflicting_series(tables).collect()
+    assert (found.n_rows, found.n_distinct) == (100_000, 100_000)
+
+
+def test_small_reports_on_awkward_input(spark, scratch):
+    junk = year_table("raw_2020", spark.createDataFrame([(None, None, None, None, "0", "1", None, "")], ", ".join(f"{c} string" for c in HEAD_2020)))
+    assert quality.blank_day_columns([junk]).count() == 4
+    zero = spark.createDataFrame([("Aland", None, 0)], "country_region string, province_state string, cumulative bigint")
+    assert approx.heavy_hitter_series(zero).count() == 0
+    write_delimited(spark.createDataFrame([(" 812",)], "cell string").coalesce(1), f"{scratch}/text")
+    (part,) = [f for f in os.listdir(f"{scratch}/text") if f.endswith(".csv")]
+    with open(f"{scratch}/text/{part}") as file:
+        assert " 812" in file.read()
+    os.makedirs(f"{scratch}/files")
+    for name, text in (("empty.csv", ""), ("full.csv", "a")):
+        with open(f"{scratch}/files/{name}", "w") as file:
+            file.write(text)
+    assert {(r.file_name, r.size_bytes) for r in file_manifest(spark, f"{scratch}/files").collect()} == {("empty.csv", 0), ("full.csv", 1)}

@@ -142,7 +142,7 @@ def test_anomalies_match_brute_force(spark, data_dir):
             reason = None
             if row.increment < 0:
                 reason = "revision"
-            elif row.increment >= 100 and len(prev) >= 7:
+            elif len(prev) >= 7:
                 if row.increment > prev.mean() + 6.0 * max(prev.std(), 1.0):
                     reason = "spike"
             if reason:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
+from strata.functions.headers import KEY_COLUMNS
 from strata.operators import stage
+from strata.plans import jobs
 from strata.sources.layers import Warehouse
 from strata.streaming import landing
 from tests.golden import EXPECTED_MONTHLY, golden_tables, write_golden_landing
@@ -82,3 +85,32 @@ def test_conflict_seen_in_a_late_delivery_removes_the_year(spark, scratch):
     landing.merge_delivery(spark, t.frame.select(*fixed, *days[2:]), t.source, wh)
     got = Warehouse(wh).read(spark, "stage", "daily_totals").where(F.col("province_state") == "North")
     assert got.count() == 0
+
+
+def test_delivery_after_a_build_keeps_all_other_days(spark, scratch):
+    write_golden_landing(spark, f"{scratch}/landing")
+    jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", years=(2020, 2021))
+    table = golden_tables(spark)[0]
+    landing.merge_delivery(spark, table.frame.select(*KEY_COLUMNS, table.layout.columns[0]), table.source, f"{scratch}/wh")
+    got = Warehouse(f"{scratch}/wh").read(spark, "stage", "daily_totals").select(*stage.STAGE_COLUMNS)
+    want = stage.stage_long_table(golden_tables(spark))
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_corrected_delivery_restores_the_series(spark, scratch):
+    # A made-up resent row for North that disagrees only on the last day of 2020, then left out again.
+    resent = ("North", "Bland", None, None, "0", "1", "4", "5")
+    wrong, right = golden_tables(spark, extra_2020=[resent])[0], golden_tables(spark)[0]
+    first, last = right.layout.columns[:2], right.layout.columns[2:]
+    for frame, days, rows in ((right.frame, first, 6), (wrong.frame, last, 8), (right.frame, last, 12)):
+        landing.merge_delivery(spark, frame.select(*KEY_COLUMNS, *days), right.source, f"{scratch}/wh")
+        assert Warehouse(f"{scratch}/wh").read(spark, "stage", "daily_totals").count() == rows
+
+
+def test_unreadable_stage_is_not_taken_for_an_empty_one(spark, scratch):
+    table = golden_tables(spark)[0]
+    os.makedirs(f"{scratch}/wh/stage/daily_totals/year=2020")
+    with open(f"{scratch}/wh/stage/daily_totals/year=2020/part-0.parquet", "w") as file:
+        file.write("not a table; made up for the test")
+    with pytest.raises(Exception, match="part-0"):
+        landing.merge_delivery(spark, table.frame, table.source, f"{scratch}/wh")
