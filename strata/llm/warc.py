@@ -191,7 +191,8 @@ def read_archives(files: DataFrame, split: int = SPLIT_BYTES) -> DataFrame:
                         rows, held = [], 0
             yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return ranges.repartition("path", "first").mapInArrow(read, RECORDS)
+    # A given number of partitions: ranges are tiny rows, which adaptive execution would put into one task.
+    return ranges.repartition(max(1, ranges.count())).mapInArrow(read, RECORDS)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
