@@ -3,8 +3,8 @@
 Everything runs on per-series or per-country groups whose size is bounded by
 the calendar (one row per day at most), after the data has been reduced by
 Spark's partial aggregations. The only Python in the hot path is the
-pool-adjacent-violators fit of ``monotone_repair``, run per series through
-``applyInPandas`` on Arrow batches.
+pool-adjacent-violators fit of ``monotone_repair``, which gets the revised
+series only, many to an Arrow batch.
 """
 
 from __future__ import annotations
@@ -40,24 +40,26 @@ def isotonic_fit(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(means), np.array(weights))
 
 
-def _repair_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("report_date")
-    out = pdf[[*SERIES_KEYS, "report_date", "cumulative"]].copy()
-    out["repaired"] = isotonic_fit(pdf["cumulative"].to_numpy())
-    return out
+@F.pandas_udf("array<double>")
+def _isotonic_fits(totals: pd.Series) -> pd.Series:
+    return totals.map(lambda values: None if values is None else isotonic_fit(values))
 
 
 def monotone_repair(stage: DataFrame) -> DataFrame:
     """Each series' running totals replaced by the closest never-decreasing sequence.
 
-    Grouped by series, so each Python call sees one series (at most one row
-    per day); series keep their values when they never decrease.
+    A series is gathered into one list (at most one entry per day). Only lists
+    that decrease somewhere are sent to Python; the others keep their values.
     """
-    obs = observations(stage).select(*SERIES_KEYS, "report_date", "cumulative")
-    return obs.groupBy(*SERIES_KEYS).applyInPandas(
-        _repair_group,
-        "country_region string, province_state string, report_date date, cumulative bigint, repaired double",
+    days = F.array_sort(F.collect_list(F.struct("report_date", "cumulative")))
+    per_series = observations(stage).groupBy(*SERIES_KEYS).agg(days.alias("days"))
+    totals = F.col("days.cumulative")
+    revised = F.when(F.array_sort(totals) != totals, totals)
+    fitted = per_series.withColumn("repaired", F.coalesce(_isotonic_fits(revised), totals.cast("array<double>")))
+    rows = F.arrays_zip(
+        F.col("days.report_date").alias("report_date"), totals.alias("cumulative"), F.col("repaired").alias("repaired")
     )
+    return fitted.select(*SERIES_KEYS, F.inline(rows))
 
 
 # ---------------------------------------------------------------- fits on daily country counts
@@ -255,9 +257,10 @@ def cluster_series_trajectories(stage: DataFrame, months: list[tuple[int, int]],
     """Group series whose epidemic curves have a similar shape (k-means on curve shapes).
 
     Distributed k-means (``pyspark.ml``) over one feature row per series;
-    returns each series' cluster and its distance to the cluster centre.
+    returns each series' cluster and its distance to the cluster centre. The
+    feature rows are checkpointed, so that fitting and assigning build STAGE once.
     """
-    feats = trajectory_features(stage, months)
+    feats = trajectory_features(stage, months).checkpoint()
     model = KMeans(k=k, seed=seed, featuresCol="features", predictionCol="cluster").fit(feats)
     centres = model.clusterCenters()
     assigned = model.transform(feats)

@@ -172,11 +172,11 @@ def conflicting_series_rows(tables: list[YearTable]) -> DataFrame:
     return conflicting_series(tables).select("source_table", *SERIES_KEYS, "n_rows", "n_distinct")
 
 
-def conflicting_rows_as_landed(tables: list[YearTable]) -> list[tuple[str, DataFrame]]:
-    """Each table's rows of conflicting series, unchanged, copies included, and tagged with source_table."""
+def conflicting_rows_as_landed(tables: list[YearTable], conflicts: DataFrame) -> list[tuple[str, DataFrame]]:
+    """Each table's rows of the series in ``conflicts``, unchanged, copies included, and tagged with source_table."""
     out = []
     for t in tables:
-        bad = conflicting_series([t]).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+        bad = conflicts.where(F.col("source_table") == t.source).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
         same = [clean_key(t.frame[k]).eqNullSafe(bad[f"_{k}"]) for k in SERIES_KEYS]
         out.append((t.source, t.frame.join(bad, same[0] & same[1], "left_semi").withColumn("source_table", F.lit(t.source))))
     return out

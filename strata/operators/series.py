@@ -45,12 +45,10 @@ def series_increments(stage: DataFrame) -> DataFrame:
 
 def latest_snapshot(stage: DataFrame) -> DataFrame:
     """The latest observation of every series: last_date and its cumulative."""
-    latest = F.max_by(F.struct("report_date", "cumulative"), "report_date")
     return (
         observations(stage)
         .groupBy(*SERIES_KEYS)
-        .agg(latest.alias("l"))
-        .select(*SERIES_KEYS, F.col("l.report_date").alias("last_date"), F.col("l.cumulative").alias("cumulative"))
+        .agg(F.max("report_date").alias("last_date"), F.max_by("cumulative", "report_date").alias("cumulative"))
     )
 
 
@@ -80,17 +78,11 @@ def stale_series(stage: DataFrame, end_day) -> DataFrame:
 
 def reconcile_increments(increments: DataFrame) -> DataFrame:
     """Per series: its increments' sum next to its last running total (they must agree)."""
-    last = F.max_by(F.struct("report_date", "cumulative"), "report_date")
-    return (
-        increments.groupBy(*SERIES_KEYS)
-        .agg(F.count(F.lit(1)).alias("n_observations"), last.alias("l"), F.sum("increment").alias("increment_sum"))
-        .select(
-            *SERIES_KEYS,
-            "n_observations",
-            F.col("l.report_date").alias("last_date"),
-            F.col("l.cumulative").alias("last_cumulative"),
-            "increment_sum",
-        )
+    return increments.groupBy(*SERIES_KEYS).agg(
+        F.count(F.lit(1)).alias("n_observations"),
+        F.max("report_date").alias("last_date"),
+        F.max_by("cumulative", "report_date").alias("last_cumulative"),
+        F.sum("increment").alias("increment_sum"),
     )
 
 

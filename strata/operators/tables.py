@@ -49,10 +49,27 @@ def table_shape(df: DataFrame) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select("n_rows", F.lit(len(df.columns)).cast("int").alias("n_columns"))
 
 
-def describe_schema(spark: SparkSession, df: DataFrame, table_name: str | None = None) -> DataFrame:
-    """Position, name, type and nullability of each column, from the schema alone."""
+def required_columns(spark: SparkSession, path: str) -> set[str]:
+    """Columns that a Parquet file declares as never NULL, from its footer (Spark reads every column as nullable)."""
+    jvm = spark._jvm
+    file = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(file, spark._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        fields = reader.getFileMetaData().getSchema().getFields()
+        return {field.getName() for field in fields if field.getRepetition().name() == "REQUIRED"}
+    finally:
+        reader.close()
+
+
+def describe_schema(
+    spark: SparkSession, df: DataFrame, table_name: str | None = None, required: Iterable[str] = ()
+) -> DataFrame:
+    """Position, name, type and nullability of each column, from the schema; ``required`` ones are not nullable."""
+    required = set(required)
     rows = [
-        (table_name, i + 1, f.name, f.dataType.simpleString(), f.nullable) for i, f in enumerate(df.schema.fields)
+        (table_name, i + 1, f.name, f.dataType.simpleString(), f.nullable and f.name not in required)
+        for i, f in enumerate(df.schema.fields)
     ]
     return spark.createDataFrame(
         rows, "table_name string, position int, column_name string, data_type string, nullable boolean"

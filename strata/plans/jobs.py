@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.functions.headers import KEY_COLUMNS, quote
-from strata.operators import marts, quality, stage
+from strata.operators import marts, quality, stage, users
 from strata.operators.calendar import landed_span
 from strata.plans.landing import Landing
+from strata.plans.user_reports import read_users
 from strata.session import run_folder
 from strata.sources.delimited import write_delimited
 from strata.sources.layers import Warehouse
@@ -58,10 +59,11 @@ def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> N
     The list of conflicting series is what later deliveries of single days are merged by; rows that earlier
     deliveries held back are replaced with none.
     """
-    names = stage.conflicting_series(tables).select("source_table", F.lit(WHOLE_TABLE).alias("delivery"), *stage.SERIES_KEYS)
-    held = spark.createDataFrame([], STAGE_SCHEMA)
+    conflicts = stage.conflicting_series(tables).checkpoint()
+    names = conflicts.select("source_table", F.lit(WHOLE_TABLE).alias("delivery"), *stage.SERIES_KEYS)
+    held = spark.createDataFrame([], STAGE_SCHEMA).limit(0)
     writes = [(f"junk_rows/{source}", rows) for source, rows in quality.junk_rows_as_landed(tables)]
-    writes += [(f"conflicting_rows/{source}", rows) for source, rows in quality.conflicting_rows_as_landed(tables)]
+    writes += [(f"conflicting_rows/{source}", rows) for source, rows in quality.conflicting_rows_as_landed(tables, conflicts)]
     writes += [(f"conflicting_series/{t.source}", names.where(F.col("source_table") == t.source).drop("source_table")) for t in tables]
     writes += [(f"held_days/{t.source}", held) for t in tables]
     _in_parallel(lambda item: wh.publish(item[1], "quarantine", item[0]), writes)
@@ -193,6 +195,47 @@ def build_marts_job(spark: SparkSession, landing: str) -> DataFrame:
     return build_marts(spark, landing, run_folder(spark, "warehouse"))
 
 
+def stage_long_table_job(spark: SparkSession, landing: str) -> DataFrame:
+    """STAGE written by year, next to the quarantined junk and conflicting rows, and read back."""
+    wh = Warehouse(run_folder(spark, "warehouse"))
+    tables = read_year_tables(spark, landing)
+    quarantine(spark, tables, wh)
+    wh.publish(stage.stage_long_table(tables), "stage", STAGE_TABLE, partition_by=("year",))
+    return wh.read(spark, "stage", STAGE_TABLE).select(*stage.STAGE_COLUMNS)
+
+
+def junk_rows_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Quarantine the rows without a country as landed; return their number per table."""
+    wh = Warehouse(run_folder(spark, "warehouse"))
+    tables = read_year_tables(spark, landing)
+    _in_parallel(lambda item: wh.publish(item[1], "quarantine", f"junk_rows/{item[0]}"), quality.junk_rows_as_landed(tables))
+    return quality.junk_row_counts(tables)
+
+
+def conflicting_series_rows_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Quarantine the rows of conflicting series as landed; return those series with their row counts."""
+    wh = Warehouse(run_folder(spark, "warehouse"))
+    tables = read_year_tables(spark, landing)
+    conflicts = quality.conflicting_series_rows(tables).checkpoint()
+    rows = quality.conflicting_rows_as_landed(tables, conflicts)
+    _in_parallel(lambda item: wh.publish(item[1], "quarantine", f"conflicting_rows/{item[0]}"), rows)
+    return conflicts
+
+
+def validate_day_headers_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Write the header issues of all yearly tables next to RAW and return them."""
+    wh = Warehouse(run_folder(spark, "warehouse"))
+    wh.publish(quality.validate_day_headers(spark, read_year_tables(spark, landing)), "quarantine", "header_issues")
+    return wh.read(spark, "quarantine", "header_issues")
+
+
+def unparsed_created_dates_job(spark: SparkSession, landing: str) -> DataFrame:
+    """Quarantine the person rows whose date text is not a date; return their number per id and text."""
+    wh = Warehouse(run_folder(spark, "warehouse"))
+    wh.publish(users.unparsed_date_rows(read_users(spark, landing)), "quarantine", "unparsed_created_dates")
+    return users.unparsed_created_dates(wh.read(spark, "quarantine", "unparsed_created_dates"))
+
+
 def load_raw_layer_job(spark: SparkSession, landing: str) -> DataFrame:
     """``load_raw_layer`` into a fresh warehouse under the shared checkpoint folder."""
     return load_raw_layer(spark, landing, run_folder(spark, "warehouse"))

@@ -40,9 +40,14 @@ def table_shape(spark: SparkSession, folder: str, names=INPUT_TABLES) -> DataFra
 
 
 def describe_schema(spark: SparkSession, folder: str, names=INPUT_TABLES) -> DataFrame:
-    """Position, name, type and nullability of every column of every input table."""
-    parts = [tables.describe_schema(spark, _read(spark, folder, n), n) for n in names]
-    return reduce(DataFrame.unionByName, parts)
+    """Position, name, type and nullability, as its file declares it, of every column of every input table."""
+
+    def describe(name: str) -> DataFrame:
+        df = _read(spark, folder, name)
+        files = df.inputFiles()
+        return tables.describe_schema(spark, df, name, tables.required_columns(spark, files[0]) if files else ())
+
+    return reduce(DataFrame.unionByName, [describe(n) for n in names])
 
 
 def raw_preview_top20(spark: SparkSession, folder: str, sort_day: str = "d_2020_01_29", table: str = "raw_2020") -> DataFrame:

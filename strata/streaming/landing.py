@@ -12,6 +12,7 @@ a crash rewrites the same rows: nothing is lost or doubled on restart.
 from __future__ import annotations
 
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -25,19 +26,21 @@ from strata.sources.layers import Warehouse
 from strata.sources.raw import read_year_table, year_table
 
 ALERTS_TABLE = "daily_alerts"
+ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _landed_files(spark: SparkSession, folder: str, glob: str, fmt: str) -> DataFrame:
-    """A stream of the paths of newly landed files (one file per micro-batch)."""
-    reader = (
-        spark.readStream.format(fmt)
-        .schema("country_region string")
-        .option("pathGlobFilter", glob)
-        .option("maxFilesPerTrigger", 1)
-    )
+    """A stream of the paths of newly landed files: the tables matching ``glob``, or the parts of one in a folder."""
+    reader = spark.readStream.format(fmt).schema("country_region string")
     if fmt == "csv":
         reader = reader.option("header", True).option("sep", ";")
-    return reader.load(folder).select(F.col("_metadata.file_path").alias("path"))
+    return reader.load(f"{folder.rstrip('/')}/{glob}").select(F.col("_metadata.file_path").alias("path"))
+
+
+def _table_path(file: str) -> str:
+    """The landed table that a file is, or is a part of."""
+    folder = os.path.dirname(file)
+    return folder if re.fullmatch(r"raw_[0-9]{4}", _source_name(folder)) else file
 
 
 def _source_name(path: str) -> str:
@@ -79,7 +82,8 @@ def start_landing_stream(
 ) -> StreamingQuery:
     """Watch ``landing`` for yearly files and keep STAGE (and the marts, alerts) up to date.
 
-    Each file replaces its year's RAW table and STAGE partition. The monthly
+    A year lands as one file or as a folder of part files. Whenever any of it
+    is new, the whole year replaces its RAW table and STAGE partition. The monthly
     and yearly marts are then recomputed from all of STAGE, so a late
     earlier year corrects the first changes of the years after it. Alerts
     are recomputed for the landed year and every later one.
@@ -87,7 +91,7 @@ def start_landing_stream(
     wh = Warehouse(warehouse)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        paths = sorted(r.path for r in batch.distinct().collect())
+        paths = sorted({_table_path(r.path) for r in batch.distinct().collect()})
         if not paths:
             return
         landed_years = [load_landed_file(spark, p, wh, fmt) for p in paths]
@@ -122,10 +126,13 @@ def start_user_append_stream(
 
     Streaming deduplication over all five columns keeps the rows already
     seen in the state store, which lives in the checkpoint and survives
-    restarts; the file sink commits each batch once.
+    restarts; the file sink commits each batch once. The store is RocksDB, which
+    keeps that growing set on disk; a session of its own holds this setting.
     """
+    session = spark.newSession()
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_STORE)
     rows = (
-        spark.readStream.format("parquet")
+        session.readStream.format("parquet")
         .schema("id bigint, first_name string, last_name string, age int, created_date string")
         .load(landing)
     )
@@ -161,7 +168,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, source: str, wareho
 
     conflicts = wh.find(spark, "quarantine", f"conflicting_series/{source}")
     if conflicts is None:
-        conflicts = spark.createDataFrame([], "delivery string, country_region string, province_state string")
+        conflicts = spark.createDataFrame([], "delivery string, country_region string, province_state string").limit(0)
         landed = wh.find(spark, "raw", source)
         if landed is not None:
             whole = stage.conflicting_series([year_table(source, landed.drop("source_file"))])
@@ -169,7 +176,7 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, source: str, wareho
     now = by_series.where("conflicting").select(F.lit(name).alias("delivery"), *keys)
     conflicts = conflicts.where(F.col("delivery") != name).unionByName(now).checkpoint()
 
-    empty = spark.createDataFrame([], STAGE_SCHEMA)
+    empty = spark.createDataFrame([], STAGE_SCHEMA).limit(0)
     staged = wh.find(spark, "stage", STAGE_TABLE)
     staged = empty if staged is None else staged.where(F.col("year") == table.year).select(*stage.STAGE_COLUMNS)
     held = wh.find(spark, "quarantine", f"held_days/{source}")

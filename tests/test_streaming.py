@@ -114,3 +114,10 @@ def test_unreadable_stage_is_not_taken_for_an_empty_one(spark, scratch):
         file.write("not a table; made up for the test")
     with pytest.raises(Exception, match="part-0"):
         landing.merge_delivery(spark, table.frame, table.source, f"{scratch}/wh")
+
+
+def test_a_year_may_land_as_many_files(spark, scratch):
+    for table in golden_tables(spark):
+        table.frame.repartition(3).write.parquet(f"{scratch}/landing/{table.source}.parquet")
+    landing.start_landing_stream(spark, f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ckpt").awaitTermination()
+    assert _monthly(Warehouse(f"{scratch}/wh").read(spark, "mart", "monthly_new")) == EXPECTED_MONTHLY

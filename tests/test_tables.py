@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from strata.operators import tables
@@ -38,3 +40,11 @@ def test_running_sum_before_across_slices(spark):
     out = out.sort_values("k", na_position="first")
     expected = out["w"].cumsum() - out["w"]
     assert out["before"].tolist() == expected.tolist()
+
+
+def test_required_columns_come_from_the_file(spark, scratch):
+    schema = pa.schema([pa.field("id", pa.int64(), nullable=False), pa.field("name", pa.string())])
+    pq.write_table(pa.table({"id": [1], "name": ["a"]}, schema=schema), f"{scratch}/a table.parquet")
+    df = spark.read.parquet(f"{scratch}/a table.parquet")
+    required = tables.required_columns(spark, df.inputFiles()[0])
+    assert [r.nullable for r in tables.describe_schema(spark, df, "t", required).collect()] == [False, True]
