@@ -15,6 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.operators.series import observations
 from strata.operators.stage import SERIES_KEYS
@@ -40,7 +41,7 @@ def isotonic_fit(values: np.ndarray) -> np.ndarray:
     return np.repeat(np.array(means), np.array(weights))
 
 
-@F.pandas_udf("array<double>")
+@F.pandas_udf(T.ArrayType(T.DoubleType()))
 def _isotonic_fits(totals: pd.Series) -> pd.Series:
     return totals.map(lambda values: None if values is None else isotonic_fit(values))
 
