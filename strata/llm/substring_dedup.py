@@ -60,9 +60,19 @@ class _Windows(WordLines):
         return windows[first], windows[last]
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The first bytes of all numbers, then the second ones, and so on: mostly zeros, which compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    """The numbers that `_planes` wrote."""
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _pack(window: int, buckets: int):
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        squeeze = zstandard.ZstdCompressor(level=3).compress
+        squeeze = zstandard.ZstdCompressor(level=6).compress
         for batch in chunks(batches, "text", CHUNK_BYTES):
             ids, texts = batch.column("doc_id").to_numpy(zero_copy_only=False), byte_list(batch.column("text"))
             words = [(i, w) for i, t in zip(ids.tolist(), texts, strict=True) if len(w := (t or b"").split()) >= window]
@@ -87,7 +97,7 @@ def _pack(window: int, buckets: int):
             pieces = [raw[a:b] for a, b in zip(found.starts[first].tolist(), found.ends[last + window - 1].tolist(), strict=True)]
             cuts = np.flatnonzero(np.diff(bucket, prepend=-1)).tolist()
             rows = [
-                (int(bucket[a]), b - a, squeeze(of[a:b].tobytes() + at[a:b].tobytes() + b"\n".join(pieces[a:b])))
+                (int(bucket[a]), b - a, squeeze(_planes(np.diff(of[a:b], prepend=0)) + _planes(at[a:b]) + b"\n".join(pieces[a:b])))
                 for a, b in zip(cuts, [*cuts[1:], len(bucket)], strict=True)
             ]
             if known.size:  # already decided here; the bucket passes it on
@@ -107,8 +117,8 @@ def _match(window: int):
         for pieces, packed in zip(table["pieces"].to_pylist(), table["packed"].to_pylist(), strict=True):
             data = zstandard.decompress(packed)
             if pieces:
-                owners.append(np.frombuffer(data, np.int64, pieces))
-                at.append(np.frombuffer(data, np.int32, pieces, 8 * pieces))
+                owners.append(np.cumsum(_numbers(data[: 8 * pieces], np.int64)))
+                at.append(_numbers(data[8 * pieces : 12 * pieces], np.int32))
                 lines.append(data[12 * pieces :])
             else:
                 known.append(np.frombuffer(data, np.int64).reshape(3, -1))
