@@ -189,3 +189,16 @@ def test_small_reports_on_awkward_input(spark, scratch):
         with open(f"{scratch}/files/{name}", "w") as file:
             file.write(text)
     assert {(r.file_name, r.size_bytes) for r in file_manifest(spark, f"{scratch}/files").collect()} == {("empty.csv", 0), ("full.csv", 1)}
+
+
+def test_reports_quarantine_the_rows_they_count(spark, data_dir, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "run_folder", lambda spark, name: f"{scratch}/{name}")
+    written = Warehouse(f"{scratch}/warehouse")
+    junk = jobs.junk_rows_job(spark, f"{data_dir}/sf0.001").collect()
+    assert junk
+    for row in junk:
+        assert written.read(spark, "quarantine", f"junk_rows/{row.source_table}").count() == row.n_rows
+    conflicts = jobs.conflicting_series_rows_job(spark, f"{data_dir}/sf0.001").groupBy("source_table").sum("n_rows").collect()
+    assert conflicts
+    for row in conflicts:
+        assert written.read(spark, "quarantine", f"conflicting_rows/{row.source_table}").count() == row[1]
