@@ -30,7 +30,7 @@ _INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CONTAINERS = frozenset("article main nav header footer aside form dialog menu div section ul ol dl table details figure blockquote".split())
-_FURNITURE = frozenset("nav footer aside form dialog menu".split())
+_FURNITURE = frozenset("nav footer aside dialog menu".split())
 _NAMES = re.compile(r"(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _FURNITURE_NAME = re.compile(
     r"(?<![a-z])(?:ads?|advert\w*|banner|sidebar|menu|nav\w*|footer|breadcrumbs?|comments?|respond|repl(?:y|ies)|cookies?|consent|gdpr|notices?|alert"
@@ -38,6 +38,12 @@ _FURNITURE_NAME = re.compile(
     r"|toolbar|copyright|disclaimer|contentinfo|complementary)(?![a-z])",
     re.IGNORECASE,
 )
+_OWN_TEXT_NAME = re.compile(
+    r"(?<![a-z])(?:comments?|respond|repl(?:y|ies)|cookies?|consent|gdpr|notices?|alert|advert\w*|related|recommend\w*|disclaimer|copyright)(?![a-z])",
+    re.IGNORECASE,
+)
+#: What an element looks like: part of the page; furniture or a wrapper that is named after it; furniture; comments, notices and the like.
+_PLAIN, _MAYBE, _SURE, _OWN_TEXT = range(4)
 
 #: Blocks of invented pages, as counted and judged by hand. region: 0 in a menu, footer, advert or the like; 1 outside
 #: the article of a page that marks it; 2 on a page that marks none; 3 in the marked article. heading: in h1 to h6.
@@ -101,19 +107,63 @@ class Block(NamedTuple):
     links: float
 
 
+class Element(NamedTuple):
+    name: str
+    around: int  # number of the element that it lies in
+    look: int
+
+
+def _look(name: str, attributes: str) -> int:
+    """What a container looks like by its tag and by the words of its class, id and role."""
+    look = _SURE if name in _FURNITURE else _MAYBE if name == "form" else _PLAIN
+    for value in _NAMES.findall(attributes):
+        for word in value.strip("\"'").split():
+            if furniture := _FURNITURE_NAME.search(word):
+                look = max(look, _OWN_TEXT if _OWN_TEXT_NAME.search(word) else _SURE if furniture[0] == word else _MAYBE)
+    return look
+
+
+def _regions(elements: list[Element], unlinked: list[float]) -> list[int]:
+    """Whether each element is furniture (0), the article (3) or neither (1), given the unlinked words right inside each.
+
+    An element named after furniture may also lay out the whole page, as "content-sidebar-wrap" does. It is taken
+    as such if it has most of the text and no article is marked elsewhere. <main> is the article in any wrapper.
+    """
+    looks = [_PLAIN]
+    for name, around, look in elements[1:]:
+        looks.append(_PLAIN if name == "main" and looks[around] < _OWN_TEXT else max(looks[around], look))
+    marked = any(e.name in ("article", "main") and look == _PLAIN for e, look in zip(elements, looks, strict=True))
+    inside = [n if look < _SURE else 0.0 for n, look in zip(unlinked, looks, strict=True)]
+    for number in range(len(elements) - 1, 0, -1):
+        inside[elements[number].around] += inside[number]
+    regions = [1]
+    for number, (name, around, look) in enumerate(elements[1:], 1):
+        region = regions[around]
+        wraps = look == _PLAIN or (look == _MAYBE and not marked and 2 * inside[number] > inside[0])
+        if name == "main" and looks[number] == _PLAIN:
+            region = 3
+        elif region == 0 or not wraps or (name == "header" and region != 3):
+            region = 0
+        elif name == "article":
+            region = 3
+        regions.append(region)
+    return regions
+
+
 def text_blocks(page: str) -> list[Block]:
     """The page's blocks of text in order; inline tags don't end a block, all others do."""
     page = _HIDDEN.sub(" ", page)
     blocks: list[tuple[list[str], list[str], int, int]] = []
-    open_tags: list[tuple[str, int]] = []  # containers, and whether each is furniture (0), the article (3) or neither (1)
+    elements = [Element("", 0, _PLAIN)]  # the page and its containers
+    open_tags = [0]  # their numbers
     parts: list[str] = []
     linked: list[str] = []
-    region, heading, in_link, at, marked = 1, 0, False, 0, False
+    heading, in_link, at = 0, False, 0
 
     def finish() -> None:
         nonlocal parts, linked
         if parts:
-            blocks.append((parts, linked, region, heading))
+            blocks.append((parts, linked, open_tags[-1], heading))
             parts, linked = [], []
 
     for tag in _TAG.finditer(page):
@@ -133,25 +183,29 @@ def text_blocks(page: str) -> list[Block]:
         if name[0] == "h" and name[1:].isdigit():
             heading = int(not tag[1])
         elif name in _CONTAINERS and not tag[1]:
-            named = any(_FURNITURE_NAME.search(x) for x in _NAMES.findall(tag[3])) if tag[3] else False
-            if region == 0 or named or name in _FURNITURE or (name == "header" and region != 3):
-                region = 0
-            elif name in ("article", "main"):
-                region, marked = 3, True
-            open_tags.append((name, region))
-        elif name in _CONTAINERS and any(name == other for other, _ in open_tags):
-            while open_tags.pop()[0] != name:
+            if name in ("article", "main"):  # a form around it is no form to fill in
+                for number in open_tags:
+                    if elements[number].name == "form" and elements[number].look == _MAYBE:
+                        elements[number] = elements[number]._replace(look=_PLAIN)
+            elements.append(Element(name, open_tags[-1], _look(name, tag[3])))
+            open_tags.append(len(elements) - 1)
+        elif name in _CONTAINERS and any(name == elements[number].name for number in open_tags):
+            while elements[open_tags.pop()].name != name:
                 pass
-            region = open_tags[-1][1] if open_tags else 1
             heading, in_link = 0, False
     parts.append(page[at:])
     finish()
     found = []
-    for parts, linked, region, heading in blocks:
+    unlinked = [0.0] * len(elements)
+    for parts, linked, number, heading in blocks:
         if words := unescape("".join(parts)).split():
-            links = len(unescape(" ".join(linked)).split()) / len(words) if linked else 0.0
-            found.append(Block(" ".join(words), 2 if region == 1 and not marked else region, heading, len(words), min(1.0, links)))
-    return found
+            links = min(1.0, len(unescape(" ".join(linked)).split()) / len(words)) if linked else 0.0
+            unlinked[number] += len(words) * (1 - links)
+            found.append(Block(" ".join(words), number, heading, len(words), links))
+    regions = _regions(elements, unlinked)
+    if 3 not in regions:
+        regions = [2 if region == 1 else region for region in regions]
+    return [block._replace(region=regions[block.region]) for block in found]
 
 
 def described(blocks: list[Block]) -> list[tuple[float, ...]]:

@@ -80,6 +80,26 @@ def test_main_text_of_pages(spark):
     assert got == {1: "Title A linked word & more. Yes. No.", 2: "", 3: "", 4: "1 < 2"}
 
 
+ARTICLE = "<h1>Title</h1><p>" + "Words of the article itself. " * 9 + "</p>"
+MENU = "<nav><a href=a>Home</a></nav>"
+COMMENTS = "<section class=comments-area><article><p>" + "I liked it a lot. " * 90 + "</p></article></section>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<form id='aspnetForm'>{MENU}<article>{ARTICLE}</article>{COMMENTS}</form>",
+        f"<form id='aspnetForm'>{MENU}<div id=content>{ARTICLE}</div>{COMMENTS}</form>",
+        f"<div class='content-sidebar-wrap'><main>{ARTICLE}</main><aside>More to read</aside></div>{COMMENTS}",
+        f"<div class='content-sidebar-wrap'><article>{ARTICLE}</article><div class=sidebar><article>Teaser</article></div></div>{COMMENTS}",
+        f"<article>{ARTICLE}</article><div class='left-sidebar'><article>{'Some other story. ' * 90}</article></div>",
+    ],
+)
+def test_wrappers_named_after_furniture_keep_the_article(page):
+    tree = main_text.train_tree(main_text.labelled_blocks())
+    assert main_text.main_text(page, tree) == "Title " + " ".join(["Words of the article itself."] * 9)
+
+
 def test_archives_round_trip_in_ranges_of_any_size(spark, scratch):
     pages = [(1, "u", "a" * 2000), (2, None, "a" * 2000), (3, "v", "é" * 700), (4, "w", "tiny"), (5, "w", "tiny"), (6, None, None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
