@@ -20,10 +20,14 @@ from strata.llm.batches import chunks
 
 BATCH_BYTES = 4_000_000
 
+#: Comments and elements that only their own end tag closes; without it they go on to the end of the page.
 _HIDDEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|canvas|head|title|button|select|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)",
+    r"<!--.*?(?:-->|\Z)|<(?!title\s*/>)(script|style|noscript|template|iframe|title|textarea)\b[^>]*>.*?(?:</\1\s*>|\Z)",
     re.DOTALL | re.IGNORECASE,
 )
+_UNREAD = frozenset("svg object canvas button select".split())  # elements with markup inside, but no text of the page
+_NEVER_UNREAD = frozenset("body article main nav header footer aside form section".split())  # what none of them can hold
+_NEVER_DRAWN = frozenset("p div h1 h2 h3 h4 h5 h6 ul ol dl table blockquote".split())  # what ends a drawing
 _TAG = re.compile(r"<(?:(/?)([a-zA-Z][\w:-]*)((?:[^<>\"']|\"[^\"]*\"|'[^']*')*)>|[!?][^>]*>|/?[a-zA-Z][^<>]*\Z)")
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -159,6 +163,7 @@ def text_blocks(page: str) -> list[Block]:
     parts: list[str] = []
     linked: list[str] = []
     heading, in_link, at = 0, False, 0
+    unread: list[str] = []  # the unread element that is open, and the elements open inside it
 
     def finish() -> None:
         nonlocal parts, linked
@@ -167,7 +172,7 @@ def text_blocks(page: str) -> list[Block]:
             parts, linked = [], []
 
     for tag in _TAG.finditer(page):
-        if tag.start() > at:
+        if tag.start() > at and not unread:
             parts.append(page[at : tag.start()])
             if in_link:
                 linked.append(parts[-1])
@@ -175,6 +180,26 @@ def text_blocks(page: str) -> list[Block]:
         name = (tag[2] or "").lower()
         if not name:
             continue
+        if unread:
+            if tag[1] and name in unread:
+                while unread.pop() != name:
+                    pass
+                continue
+            if tag[1]:  # the end of an element around it ends it too
+                ended = name == "body" or (name in _CONTAINERS and any(name == elements[number].name for number in open_tags))
+            else:
+                drawn = unread[0] == "svg" and "foreignobject" not in unread
+                ended = name in _NEVER_UNREAD or (drawn and name in _NEVER_DRAWN) or (name == unread[0] and name in ("button", "select"))
+            if not ended:
+                if not tag[1] and not tag[3].endswith("/") and (name in _CONTAINERS or name in _UNREAD or name == "foreignobject"):
+                    unread.append(name)
+                continue
+            unread = []
+        if name in _UNREAD:
+            if not tag[1] and not (name == "svg" and tag[3].endswith("/")):
+                unread = [name]
+            parts.append(" ")
+            continue
         if name == "a":
             in_link = not tag[1]
         if name in _INLINE:
@@ -193,7 +218,8 @@ def text_blocks(page: str) -> list[Block]:
             while elements[open_tags.pop()].name != name:
                 pass
             heading, in_link = 0, False
-    parts.append(page[at:])
+    if not unread:
+        parts.append(page[at:])
     finish()
     found = []
     unlinked = [0.0] * len(elements)

@@ -100,6 +100,22 @@ def test_wrappers_named_after_furniture_keep_the_article(page):
     assert main_text.main_text(page, tree) == "Title " + " ".join(["Words of the article itself."] * 9)
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<html><head><title>T</title><meta charset=utf-8><body><article>{}</article>",
+        "<html><head><title>T</title><link href=x><article>{}</article>",
+        "<article><svg width='9' />{}</article><svg><text>Drawn</text></svg>",
+        "<article><svg><title/><path d=''/><text>Drawn</text>{}</article>",
+        "<div><button>Menu</div><article>{}<button><div>Share</div> it</button></article>",
+        "<article>{}<object><div>Get <object>a</object></div> player</object><svg><foreignObject><p>Drawn</p></foreignObject></svg></article>",
+    ],
+)
+def test_unclosed_hidden_elements_keep_the_article(page):
+    tree = main_text.train_tree(main_text.labelled_blocks())
+    assert main_text.main_text(page.format(ARTICLE), tree) == "Title " + " ".join(["Words of the article itself."] * 9)
+
+
 def test_archives_round_trip_in_ranges_of_any_size(spark, scratch):
     pages = [(1, "u", "a" * 2000), (2, None, "a" * 2000), (3, "v", "é" * 700), (4, "w", "tiny"), (5, "w", "tiny"), (6, None, None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
