@@ -22,6 +22,17 @@ from strata.llm.batches import chunks, passed_on, with_carried
 BATCH_BYTES = 8_000_000
 ROUNDS = 8
 _KINDS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+#: Characters of an IBAN by country.
+_IBAN_SIZES = {
+    country: size
+    for size, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 
 
@@ -81,9 +92,23 @@ def _iban_rest(country: str, checks: str, account: str) -> int:
     return int("".join(str(int(c, 36)) for c in account + country + checks)) % 97
 
 
+def _is_iban(plain: str) -> bool:
+    return _iban_rest(plain[:2], plain[2:4], plain[4:]) == 1
+
+
+def _iban_end(text: str) -> int:
+    """Where the IBAN that the text starts with ends, as words in capitals or numbers may follow it."""
+    size = _IBAN_SIZES.get(text[:2])
+    for end in sorted((m.end() for m in re.finditer(r"\w+", text)), reverse=True):
+        plain = text[:end].replace(" ", "")
+        if len(plain) == size or (size is None and len(plain) >= 12 and _is_iban(plain)):
+            return end
+    return len(text)
+
+
 def _iban(text: str, key: bytes) -> str | None:
     plain = text.replace(" ", "")
-    if _iban_rest(plain[:2], plain[2:4], plain[4:]) != 1:
+    if not _is_iban(plain):
         return None
     account = _characters(plain[4:], key, "iban" + plain[:2])
     rest = iter(f"{plain[:2]}{98 - _iban_rest(plain[:2], '00', account):02d}{account}")
@@ -142,7 +167,7 @@ def _secret(text: str, key: bytes) -> str | None:
 FORMATS: dict[str, tuple[re.Pattern[str], Callable[[str, bytes], str | None]]] = {
     "secret": (re.compile(r"(?i)(?:token|secret|password|api[_-]?key)\"?\s?[=:]\s?[\"']?([\w+/-]{16,})"), _secret),
     "email": (re.compile(r"([\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
-    "iban": (re.compile(r"\b([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b"), _iban),
+    "iban": (re.compile(r"\b(?=([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)"), _iban),
     "card": (re.compile(r"(?<![\w.-])(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?![\w-]|\.\d)", re.ASCII), _card),
     "phone": (
         re.compile(
@@ -168,7 +193,9 @@ def replace_personal_data(text: str, key: bytes) -> tuple[str, int]:
             continue
         for match in pattern.finditer(text):
             first, past = match.span(1)
-            if all(past <= a or b <= first for a, b, _ in found) and (new := pseudonym(match[1], key)) is not None:
+            if name == "iban":
+                past = first + _iban_end(match[1])
+            if all(past <= a or b <= first for a, b, _ in found) and (new := pseudonym(text[first:past], key)) is not None:
                 found.append((first, past, new))
     parts, at = [], 0
     for first, past, new in sorted(found):

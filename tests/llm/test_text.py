@@ -65,6 +65,25 @@ def test_pseudonyms_keep_format_and_link_values(spark):
     assert [got[i].replaced for i in range(5)] == [1, 3, 0, 0, 2] and got[2].text is None
 
 
+@pytest.mark.parametrize(
+    ("text", "count"),
+    [  # published example IBANs; the words around them are made up for the test
+        ("{ES91 2100 0418 4502 0005 1332} BIC CAIXESBB", 1),
+        ("{BE68539007547034} 2024 EUR", 1),
+        ("{AT61 1904 3002 3457 3201} {DE89 3704 0044 0532 0130 00} SEPA", 2),
+        ("NR12 3456 7890 {SE45 5000 0000 0583 9825 7466} OK", 1),
+        ("ES91 2100 0418 4502 0005 1333 BIC", 0),
+    ],
+)
+def test_words_after_an_iban_do_not_hide_it(text, count):
+    parts = re.split(r"[{}]", text)  # every second one is an IBAN
+    new, replaced = pseudonyms.replace_personal_data("".join(parts), KEY)
+    assert replaced == count == len(parts) // 2
+    for number, part in enumerate(parts):
+        own, new = new[: len(part)], new[len(part) :]
+        assert (own != part and own[:2] == part[:2] and pseudonyms._is_iban(own.replace(" ", ""))) if number % 2 else own == part
+
+
 @pytest.mark.parametrize("size", [2, 10, 1000, 12345])
 def test_permutations_are_one_to_one(size):
     assert sorted(pseudonyms.permuted(i, size, KEY, "test") for i in range(size)) == list(range(size))
