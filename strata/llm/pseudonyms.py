@@ -185,11 +185,10 @@ _NUMBER = re.compile(r"[0-9@]")
 
 def replace_personal_data(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and how many values they replaced."""
-    if not _NUMBER.search(text):
-        return text, 0
     found: list[tuple[int, int, str]] = []
+    numbers, named = _NUMBER.search(text), "=" in text or ":" in text
     for name, (pattern, pseudonym) in FORMATS.items():
-        if name == "email" and "@" not in text:
+        if not (named if name == "secret" else "@" in text if name == "email" else numbers):  # characters that the format needs
             continue
         for match in pattern.finditer(text):
             first, past = match.span(1)

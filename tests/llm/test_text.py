@@ -84,6 +84,13 @@ def test_words_after_an_iban_do_not_hide_it(text, count):
         assert (own != part and own[:2] == part[:2] and pseudonyms._is_iban(own.replace(" ", ""))) if number % 2 else own == part
 
 
+def test_credentials_of_letters_only_are_replaced():
+    text = "The password: correcthorsebatterystaple"  # made up for the test
+    new, replaced = pseudonyms.replace_personal_data(text, KEY)
+    assert replaced == 1 and re.fullmatch("The password: [a-z]{25}", new) and new != text
+    assert pseudonyms.replace_personal_data(f"{text} 1", KEY) == (f"{new} 1", 1)
+
+
 @pytest.mark.parametrize("size", [2, 10, 1000, 12345])
 def test_permutations_are_one_to_one(size):
     assert sorted(pseudonyms.permuted(i, size, KEY, "test") for i in range(size)) == list(range(size))
