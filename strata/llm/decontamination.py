@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
+from tempfile import TemporaryFile
 
 import ahocorasick
 import numpy as np
@@ -15,7 +16,7 @@ from strata.llm.batches import byte_list, chunks, passed_on, with_carried
 
 CHUNK_BYTES = 4_000_000
 WINDOW = 10  # words
-MAX_BENCHMARK_BYTES = 8_000_000  # of benchmark text; one automaton for it fits each task's memory
+PART_BYTES = 1_000_000  # benchmark text of one automaton, which takes about 500 MB
 
 #: Normal form of each byte of UTF-8: letters in lower case, digits, parts of characters beyond ASCII; else a space.
 _NORMAL = bytes(b if chr(b).isdigit() and b < 128 or b > 127 or 97 <= b <= 122 else b + 32 if 65 <= b <= 90 else 32 for b in range(256))
@@ -26,7 +27,25 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
-@lru_cache(maxsize=2)
+def _parts(items: Iterable[tuple[str | None, bytes]], window: int, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
+    """The items in lists of about `size` bytes of text; longer texts are cut so that each window is whole in one piece."""
+    part, held = [], 0
+    for item, text in items:
+        pieces = [text]
+        if len(text) > size and len(words := normal_words(text)) > window:
+            step = max(1, len(words) * size // len(text))
+            pieces = [b" ".join(words[at : at + step + window - 1]) for at in range(0, len(words) - window + 1, step)]
+        for piece in pieces:
+            if part and held + len(piece) > size:
+                yield part
+                part, held = [], 0
+            part.append((item, piece))
+            held += len(piece)
+    if part:
+        yield part
+
+
+@lru_cache(maxsize=1)
 def _automaton(items: tuple[bytes | None, ...], window: int) -> ahocorasick.Automaton | None:
     """Finds each window of each item; its values are (length, the items that have it)."""
     owners: dict[bytes, set[int]] = {}
@@ -43,59 +62,96 @@ def _automaton(items: tuple[bytes | None, ...], window: int) -> ahocorasick.Auto
     return found
 
 
-def _hits(text: bytes, normal: str, matches: list) -> tuple[int, list[dict], set[int]]:
-    """Words inside matches, the stretches they form as character offsets of the text, and the items found."""
+def _hit_words(normal: str, matches: list) -> np.ndarray:
+    """For each word of the normal text, whether it lies inside a match."""
     spaces = np.flatnonzero(np.frombuffer(normal.encode("latin-1"), np.uint8) == 32)
     last = np.array([end for end, _ in matches])
     first = last + 1 - np.array([length for _, (length, _) in matches])
     words = len(spaces) - 1
     edges = np.bincount(np.searchsorted(spaces, first), minlength=words + 1)
     edges = edges - np.bincount(np.searchsorted(spaces, last), minlength=words + 1)
-    hit = np.concatenate(([False], np.cumsum(edges[:-1]) > 0, [False]))
+    return np.cumsum(edges[:-1]) > 0
+
+
+def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
+    """The stretches that the hit words form, as character offsets of the text."""
+    hit = np.concatenate(([False], hit, [False]))
     turns = np.flatnonzero(hit[1:] != hit[:-1])
     used = np.frombuffer(text.translate(_NORMAL), np.uint8) != 32
     used = np.concatenate(([False], used, [False]))
     starts, ends = np.flatnonzero(used[1:] & ~used[:-1]), np.flatnonzero(used[:-1] & ~used[1:])
     chars = np.concatenate(([0], np.cumsum((np.frombuffer(text, np.uint8) & 0xC0) != 0x80)))
-    spans = [
-        {"first": int(chars[starts[a]]), "past": int(chars[ends[b - 1]])} for a, b in zip(turns[::2], turns[1::2], strict=True)
-    ]
-    return int(hit.sum()), spans, {item for _, (_, items) in matches for item in items}
+    return [{"first": int(chars[starts[a]]), "past": int(chars[ends[b - 1]])} for a, b in zip(turns[::2], turns[1::2], strict=True)]
+
+
+#: By number of the document: one bit for each word, set inside matches, and the ids of the items found.
+Marks = dict[int, tuple[np.ndarray, set[str]]]
+
+
+def _mark(marks: Marks, batches: Iterable[pa.RecordBatch], part: list[tuple[str | None, bytes]], window: int) -> Iterator[pa.RecordBatch]:
+    """Passes the batches on once the matches of one part of the benchmark are added to the marks."""
+    automaton = _automaton(tuple(text for _, text in part), window)
+    number = 0
+    for batch in batches:
+        for number, text in enumerate(byte_list(batch.column("text")) if automaton else (), number):
+            normal = f" {b' '.join(normal_words(text)).decode('latin-1')} "
+            if matches := list(automaton.iter(normal)):
+                bits = np.packbits(_hit_words(normal, matches))
+                before, items = marks.get(number, (bits, set()))
+                items.update(part[i][0] for i in {i for _, (_, having) in matches for i in having} if part[i][0] is not None)
+                marks[number] = bits | before, items
+        number += 1
+        yield batch
+
 
+def _stored(file, batches: Iterable[pa.RecordBatch]) -> None:
+    """Writes the batches to the file."""
+    writer = None
+    for batch in batches:
+        writer = writer or pa.ipc.new_stream(file, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
+        writer.write_batch(batch)
+    if writer:
+        writer.close()
 
-def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, carry: str | None = None) -> DataFrame:
+
+def _read_again(file) -> Iterator[pa.RecordBatch]:
+    """The batches that `_stored` wrote."""
+    if file.tell():
+        file.seek(0)
+        yield from pa.ipc.open_stream(file)
+
+
+def find_benchmark_text(
+    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, carry: str | None = None, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """Where documents hold passages of benchmark items.
 
     `documents` has doc_id (long) and text, `benchmark` item_id and text; of the other columns, the
     document column named by `carry` is returned too. Every run
     of `window` words of an item is looked for, or all words of a shorter item; case, punctuation and spacing
-    don't count. One automaton for all of them reads each document once. Returns for each document doc_id,
+    don't count. One automaton for each `part_bytes` of benchmark text reads each document once. Returns for each document doc_id,
     n_words, n_hit (words inside a match), items (ids found, as sorted strings) and spans (stretches of matched
     words as character offsets of the text).
 
     Null texts have no words, and items without words are never found. Items that repeat an id count once; an item
-    without an id marks words and isn't named. The benchmark is sent to every task: one with over
-    MAX_BENCHMARK_BYTES of text is refused, and can be searched for in parts.
+    without an id marks words and isn't named. The benchmark is sent to every task. If it has several parts, a task
+    keeps its documents in a temporary file and has one automaton at a time.
     """
     spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    if size > MAX_BENCHMARK_BYTES:
-        raise ValueError(f"the benchmark has {size} bytes of text, over {MAX_BENCHMARK_BYTES}: search for it in parts")
-    found_items = items.collect()
-    shared = spark.sparkContext.broadcast(([r.item_id for r in found_items], tuple(r.text.encode() for r in found_items)))
+    found_items = ((r.item_id, r.text.encode()) for r in items.collect())
+    shared = [spark.sparkContext.broadcast(part) for part in _parts(found_items, window, part_bytes)]
 
-    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        item_ids, texts = shared.value
-        automaton = _automaton(texts, window)
-        for batch in chunks(batches, "text", CHUNK_BYTES):
+    def described(batches: Iterable[pa.RecordBatch], marks: Marks) -> Iterator[pa.RecordBatch]:
+        number = 0
+        for batch in batches:
             found = []
-            for text in byte_list(batch.column("text")):
-                words = normal_words(text)
-                normal = f" {b' '.join(words).decode('latin-1')} "
-                matches = list(automaton.iter(normal)) if automaton else []
-                hit, spans, having = _hits(text, normal, matches) if matches else (0, [], ())
-                found.append((len(words), hit, sorted({item_ids[i] for i in having if item_ids[i] is not None}), spans))
+            for number, text in enumerate(byte_list(batch.column("text")), number):
+                words = len(normal_words(text))
+                bits, having = marks.pop(number, (None, ()))
+                hit = np.zeros(0, bool) if bits is None else np.unpackbits(bits, count=words).astype(bool)
+                found.append((words, int(hit.sum()), sorted(having), _spans(text, hit) if len(hit) else []))
+            number += 1
             columns = zip(*found, strict=True)
             kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct({"first": pa.int64(), "past": pa.int64()})))
             own, names = passed_on(batch)
@@ -104,6 +160,23 @@ def find_benchmark_text(documents: DataFrame, benchmark: DataFrame, window: int
                 [*names, "n_words", "n_hit", "items", "spans"],
             )
 
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        marks: Marks = {}
+        batches = chunks(batches, "text", CHUNK_BYTES)
+        if len(shared) < 2:
+            for part in shared:
+                batches = _mark(marks, batches, part.value, window)
+            yield from described(batches, marks)
+            return
+        with TemporaryFile() as file:
+            _stored(file, batches)
+            for part in shared:
+                _automaton.cache_clear()  # frees the last part's before the next is built
+                for _ in _mark(marks, _read_again(file), part.value, window):
+                    pass
+            _automaton.cache_clear()
+            yield from described(_read_again(file), marks)
+
     rows, schema = with_carried(documents, carry)
     return rows.mapInArrow(
         search, schema + "n_words long, n_hit long, items array<string>, spans array<struct<first: long, past: long>>"

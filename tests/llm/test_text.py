@@ -32,6 +32,21 @@ def test_benchmark_passages(spark):
     assert decontamination.find_benchmark_text(rows(spark, texts), benchmark.limit(0)).where("n_hit > 0").count() == 0
 
 
+def test_benchmarks_of_many_parts_are_searched_whole(spark):
+    rng = random.Random(5)
+    run = lambda size: " ".join(rng.choice("abcd") + rng.choice("xyz") for _ in range(size))
+    items = [run(rng.choice((2, 4, 30, 400))) for _ in range(30)]
+    texts = [None, "", *(f"{run(20)}, {rng.choice(items)[30:300]} É {rng.choice(items)}" for _ in range(40))]
+    benchmark = spark.createDataFrame([(i % 25, t) for i, t in enumerate(items)], "item_id long, text string")
+    whole, parts = (
+        sorted(decontamination.find_benchmark_text(rows(spark, texts), benchmark, 4, part_bytes=size).collect(), key=lambda r: r.doc_id)
+        for size in (1_000_000, 300)
+    )
+    assert whole == parts and sum(r.n_hit > 0 for r in whole) == 40 and max(len(r.items) for r in whole) > 2
+    large = spark.createDataFrame([(1, "? " * 4_500_000 + items[0])], "item_id long, text string")
+    assert decontamination.find_benchmark_text(rows(spark, [items[0]]), large, 4).first()["items"] == ["1"]
+
+
 def test_tokens_equal_the_library_and_decode_back(spark):
     ranks = byte_bpe.read_ranks()
     rng = random.Random(1)
