@@ -36,6 +36,8 @@ NEXT_STATE = {(0, "s"): 1, (0, "u"): 2, (1, "u"): 2, (2, "a"): 3, (3, "u"): 2}
 FINAL_STATES = (0, 3)
 NO_WAY = 1 << 60
 
+NOTHING_SHA256 = hashlib.sha256().hexdigest()
+
 #: For each state the least cost, and the first edits: insertions before the next turn, then that turn's own.
 Node = tuple[tuple[int, str], ...]
 
@@ -273,8 +275,7 @@ def repair_report(conversations: DataFrame) -> DataFrame:
     repaired = repaired_turns(conversations, plans).select("conv_id", "role", "text").mapInArrow(digest, "conv_id long, repaired_sha256 string")
     repaired = repaired.withColumnRenamed("conv_id", "repaired_id")
     joined = plans.join(repaired, F.col("conv_id").eqNullSafe(F.col("repaired_id")), "left")
-    nothing = hashlib.sha256().hexdigest()
     return joined.select(
         "conv_id", "gaps", "blank", "duplicate", "truncated", "illegal", "cost", F.col("edits").alias("audit"),
-        F.coalesce("repaired_sha256", F.lit(nothing)).alias("repaired_sha256"),
+        F.coalesce("repaired_sha256", F.lit(NOTHING_SHA256)).alias("repaired_sha256"),
     )
