@@ -27,9 +27,11 @@ def _zero(c: str):
 # ---------------------------------------------------------------- monthly
 
 
-def month_end_changes(stage: DataFrame) -> DataFrame:
+def month_end_changes(stage: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
     """Per series and month with an observation: the change of its running total.
 
+    ``carry`` names further columns of ``stage`` to pass on, which must not differ within a series.
+
     The series is first reduced to its last observation in each month, and
     only then differenced, so the window sorts about one row per series and
     month instead of one per day. Summed over a month, these changes equal the
@@ -40,7 +42,7 @@ def month_end_changes(stage: DataFrame) -> DataFrame:
     last = F.max_by("cumulative", "report_date")
     month_end = (
         observations(stage)
-        .groupBy(*SERIES_KEYS, F.year("report_date").alias("year"), F.month("report_date").alias("month"))
+        .groupBy(*SERIES_KEYS, *carry, F.year("report_date").alias("year"), F.month("report_date").alias("month"))
         .agg(last.alias("level"))
     )
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year", "month")
@@ -52,6 +54,7 @@ def month_end_changes(stage: DataFrame) -> DataFrame:
         "level",
         (F.col("level") - F.coalesce(prev, F.lit(0))).alias("new_count"),
         (F.row_number().over(w) == 1).alias("is_first"),
+        *carry,
     )
 
 
@@ -63,27 +66,27 @@ def monthly_new_counts(changes: DataFrame, span: Span) -> DataFrame:
     return months.join(sums, ["year", "month"], "left").select("year", "month", _zero("new_count"))
 
 
-def _country_months(changes: DataFrame, span: Span) -> DataFrame:
-    """Every month of the span for every country with an observation, with its sums.
+def _group_months(changes: DataFrame, span: Span, by: tuple[str, ...] = (COUNTRY,)) -> DataFrame:
+    """Every month of the span for every group (country, unless ``by`` names other columns) with an observation, with its sums.
 
-    The country's per-month sums are gathered into one map per country (at
+    The group's per-month sums are gathered into one map per group (at
     most one entry per month of the span, so bounded by the calendar), and
-    the literal month list is exploded next to it: every country gets every
+    the literal month list is exploded next to it: every group gets every
     month without a join and without reading its input twice.
-    Columns: country, year, month, new_count, n_new_series (0 where absent),
-    first_idx (the country's first month as year * 12 + month - 1).
+    Columns: by, year, month, new_count, n_new_series (0 where absent),
+    first_idx (the group's first month as year * 12 + month - 1).
     """
-    sums = changes.groupBy(COUNTRY, _month_index().alias("idx")).agg(
+    sums = changes.groupBy(*by, _month_index().alias("idx")).agg(
         F.sum("new_count").alias("n"), F.count_if("is_first").alias("f")
     )
-    per_country = sums.groupBy(COUNTRY).agg(
+    per_group = sums.groupBy(*by).agg(
         F.map_from_entries(F.collect_list(F.struct("idx", F.struct("n", "f")))).alias("by_month"),
         F.min("idx").alias("first_idx"),
     )
-    grid = per_country.select(COUNTRY, "by_month", "first_idx", F.inline(month_array(span)))
+    grid = per_group.select(*by, "by_month", "first_idx", F.inline(month_array(span)))
     cell = F.try_element_at(F.col("by_month"), _month_index())
     return grid.select(
-        COUNTRY,
+        *by,
         "year",
         "month",
         F.coalesce(cell["n"], F.lit(0)).cast("bigint").alias("new_count"),
@@ -92,9 +95,17 @@ def _country_months(changes: DataFrame, span: Span) -> DataFrame:
     )
 
 
+def monthly_new_by(changes: DataFrame, span: Span, by: tuple[str, ...]) -> DataFrame:
+    """New count per group of series and month of the span, 0 where the group has no change.
+
+    ``by`` names the columns of ``changes`` that make a group; a NULL is a value of its own.
+    """
+    return _group_months(changes, span, by).select(*by, "year", "month", "new_count")
+
+
 def monthly_new_by_country(changes: DataFrame, span: Span) -> DataFrame:
     """New count per country and month of the span, 0 where the country has no change."""
-    return _country_months(changes, span).select(COUNTRY, "year", "month", "new_count")
+    return monthly_new_by(changes, span, (COUNTRY,))
 
 
 def period_totals(monthly: DataFrame) -> DataFrame:
@@ -185,7 +196,7 @@ def month_end_levels(changes: DataFrame, span: Span) -> DataFrame:
     series count is the running count of series by first month. Both run on
     per-country monthly rows (bounded by the calendar), never on per-series rows.
     """
-    months = _country_months(changes, span).where(_month_index() >= F.col("first_idx"))
+    months = _group_months(changes, span).where(_month_index() >= F.col("first_idx"))
     w = Window.partitionBy(COUNTRY).orderBy("year", "month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return months.select(
         COUNTRY,

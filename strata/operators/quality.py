@@ -158,6 +158,33 @@ def junk_row_counts(tables: list[YearTable]) -> DataFrame:
     )
 
 
+def account_for_raw_rows(tables: list[YearTable]) -> DataFrame:
+    """For every table, what became of its rows on their way to STAGE.
+
+    n_rows is the sum of n_junk (no country), n_conflicting (of series that disagree, copies included), n_kept (series
+    that reach STAGE) and n_repeated (their further copies). n_stage_rows are the table's rows in STAGE, n_observations
+    those with a count. A table without rows gives zeros.
+    """
+    kept = ~F.col("conflicting")
+    width = F.expr("CASE source_table " + " ".join(f"WHEN '{t.source}' THEN {len(t.layout.columns)}L" for t in tables) + " END")
+    counts = series_by_table(tables).groupBy("source_table").agg(
+        F.sum(F.when(~kept, F.col("n_rows"))).alias("n_conflicting"),
+        F.sum(F.when(kept, F.col("n_rows") - 1)).alias("n_repeated"),
+        F.count_if(kept).alias("n_kept"),
+        F.sum(F.when(kept, F.size(F.filter("cells", lambda c: parse_count(c).isNotNull())))).alias("n_observations"),
+    )
+    junk = junk_row_counts(tables).withColumnRenamed("n_rows", "n_junk")
+    names = counts.sparkSession.createDataFrame([(t.source,) for t in tables], "source_table string")
+    found = names.join(counts, "source_table", "left").join(junk, "source_table", "left").fillna(0)
+    return found.select(
+        "source_table",
+        (F.col("n_junk") + F.col("n_conflicting") + F.col("n_repeated") + F.col("n_kept")).alias("n_rows"),
+        "n_junk", "n_conflicting", "n_repeated", "n_kept",
+        (F.col("n_kept") * width).alias("n_stage_rows"),
+        "n_observations",
+    )
+
+
 def junk_rows_as_landed(tables: list[YearTable]) -> list[tuple[str, DataFrame]]:
     """Each table's junk rows, unchanged and tagged with source_table, for quarantine."""
     out = []

@@ -36,8 +36,8 @@ def series_rows(table: YearTable) -> DataFrame:
 
     Columns: source_table, year, raw_country, raw_province, country_region and
     province_state (trimmed keys, empty as NULL), attrs (every other non-day
-    cell as text, lat and lon first) and cells (the day cells as stored text,
-    in header order).
+    cell as text, lat and lon first), cells (the day cells as stored text,
+    in header order), lat and lon (as stored text, NULL in a table without them).
     """
     df = table.frame
     extra = [c for c in table.layout.other if c not in KEY_COLUMNS]
@@ -51,6 +51,7 @@ def series_rows(table: YearTable) -> DataFrame:
         clean_key("province_state").alias("province_state"),
         F.expr(text_array_sql(attr_cols)).alias("attrs"),
         F.expr(text_array_sql(table.layout.columns)).alias("cells"),
+        *[(F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c) for c in ("lat", "lon")],
     )
 
 
@@ -94,13 +95,19 @@ def check_days(tables: list[YearTable]) -> None:
 
 
 def row_fingerprint() -> Column:
-    """Equal for rows of a series that agree in every cell."""
-    return F.xxhash64("attrs", "cells")
+    """Equal for rows of a series that agree in every cell.
+
+    Spark's hash skips NULLs in arrays, so the cells are joined with a mark for NULL to tell where they lie.
+    """
+    marked = [F.array_join(c, "\x1f", "\x00") for c in ("attrs", "cells")]
+    return F.xxhash64(*marked)
 
 
-def series_by_table(tables: list[YearTable]) -> DataFrame:
+def series_by_table(tables: list[YearTable], with_position: bool = False) -> DataFrame:
     """One row per series and table: its cells, how many rows it has there, and whether they disagree.
 
+    ``with_position`` adds lat and lon as stored text (of any one row, where rows disagree).
+
     The only shuffle is an aggregation keyed by series, whose output partitioning later steps reuse. Its state
     has a fixed size however many rows a series has: for each table the smallest and largest row fingerprint (they
     differ if any rows do), one row's cells and a count.
@@ -111,6 +118,8 @@ def series_by_table(tables: list[YearTable]) -> DataFrame:
     for number, table in enumerate(tables):
         own = F.col("source_table") == table.source
         low, high, cells, rows = (f"{name}_{number}" for name in ("low", "high", "cells", "rows"))
+        if with_position:
+            state.append(F.first(F.when(own, F.struct("lat", "lon")), ignorenulls=True).alias(f"position_{number}"))
         state += [
             F.min(F.when(own, F.col("fingerprint"))).alias(low),
             F.max(F.when(own, F.col("fingerprint"))).alias(high),
@@ -124,6 +133,7 @@ def series_by_table(tables: list[YearTable]) -> DataFrame:
                 F.col(cells).alias("cells"),
                 (F.col(low) != F.col(high)).alias("conflicting"),
                 F.col(rows).alias("n_rows"),
+                *[F.col(f"position_{number}.{c}").alias(c) for c in ("lat", "lon") if with_position],
             )
         )
     per_series = compact.groupBy(*SERIES_KEYS).agg(*state)
@@ -136,11 +146,13 @@ def _dates_by_year(tables: list[YearTable]) -> Column:
     return F.expr(f"CASE year {branches} END")
 
 
-def explode_days(kept: DataFrame, tables: list[YearTable]) -> DataFrame:
-    """Turn compact series rows into long STAGE rows: one per row and day column."""
-    cells = kept.select(*SERIES_KEYS, "year", F.posexplode("cells").alias("pos", "cell"))
+def explode_days(kept: DataFrame, tables: list[YearTable], carry: tuple[str, ...] = ()) -> DataFrame:
+    """Turn compact series rows into long STAGE rows: one per row and day column, with the columns in ``carry``."""
+    cells = kept.select(*SERIES_KEYS, *carry, "year", F.posexplode("cells").alias("pos", "cell"))
     dated = cells.withColumn("report_date", F.element_at(_dates_by_year(tables), F.col("pos") + 1))
-    return dated.select(*SERIES_KEYS, "report_date", parse_count("cell").alias("cumulative"), F.year("report_date").alias("year"))
+    return dated.select(
+        *SERIES_KEYS, "report_date", parse_count("cell").alias("cumulative"), F.year("report_date").alias("year"), *carry
+    )
 
 
 def stage_long_table(tables: list[YearTable]) -> DataFrame:
@@ -167,6 +179,23 @@ def conflicting_series(tables: list[YearTable]) -> DataFrame:
     return counts.where(F.col("n_distinct") > 1)
 
 
+def recover_conflicting_series(tables: list[YearTable]) -> DataFrame:
+    """Day by day, what the rows of each conflicting series agree on.
+
+    One row per series that disagrees within a table and per day column of that table: the smallest and largest count of
+    that day, and ``cumulative``, the count if it is the only one. A cell that is no count disagrees with nothing. Only the rows
+    of such series are reshaped, and each task reduces them to one pair of counts per series and day first.
+    """
+    conflicts = conflicting_series(tables).select(F.col("source_table").alias("_t"), *[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+    rows = landed_rows(tables).where(~junk_filter())
+    same = rows["source_table"] == conflicts["_t"]
+    for k in SERIES_KEYS:
+        same = same & rows[k].eqNullSafe(conflicts[f"_{k}"])
+    days = explode_days(rows.join(conflicts, same, "left_semi"), tables)
+    found = days.groupBy(*SERIES_KEYS, "report_date").agg(F.min("cumulative").alias("lowest"), F.max("cumulative").alias("highest"))
+    return found.withColumn("cumulative", F.when(F.col("lowest") == F.col("highest"), F.col("lowest")))
+
+
 def junk_rows(tables: list[YearTable]) -> DataFrame:
     """Landed rows without a country, in compact form, with their table."""
     return landed_rows(tables).where(junk_filter())

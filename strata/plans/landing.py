@@ -65,3 +65,7 @@ class Landing:
     @cached_property
     def snapshot(self) -> DataFrame:
         return series.latest_snapshot(self.stage)
+
+    @cached_property
+    def monthly_by_series(self) -> DataFrame:
+        return marts.monthly_new_by(self.month_changes, self.span, stage.SERIES_KEYS)

@@ -34,6 +34,21 @@ def monthly_new_by_country(spark: SparkSession, folder: str) -> DataFrame:
     return Landing(spark, folder).monthly_by_country
 
 
+def monthly_new_by_province(spark: SparkSession, folder: str) -> DataFrame:
+    """New count per series (country and province) and calendar month."""
+    return Landing(spark, folder).monthly_by_series
+
+
+def recover_conflicting_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Day by day, what the rows of series that STAGE leaves out for a year agree on."""
+    return stage.recover_conflicting_series(Landing(spark, folder).tables)
+
+
+def account_for_raw_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """For every yearly table, how many rows reached STAGE, and why the others did not."""
+    return quality.account_for_raw_rows(Landing(spark, folder).tables)
+
+
 def yearly_new_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Total new count per calendar year of the span (the yearly mart)."""
     land = Landing(spark, folder)
@@ -375,6 +390,38 @@ FROM months m LEFT JOIN inc i ON year(i.report_date) = m.year AND month(i.report
 GROUP BY m.year, m.month
 """
 
+MONTHLY_NEW_BY_PROVINCE_SQL = SERIES_CTE_SQL + """
+SELECT s.country_region, s.province_state, m.year, m.month, coalesce(n, 0)::BIGINT AS new_count
+FROM snapshot s CROSS JOIN months m
+LEFT JOIN (SELECT country_region, province_state, year(report_date) AS y, month(report_date) AS mm, sum(increment) AS n
+           FROM inc GROUP BY ALL) i
+  ON i.country_region = s.country_region AND i.province_state IS NOT DISTINCT FROM s.province_state
+     AND i.y = m.year AND i.mm = m.month
+"""
+
+RECOVER_CONFLICTING_SERIES_SQL = SERIES_CTE_SQL + "," + ",".join(r"""
+c{y} AS (
+  SELECT u.country_region, u.province_state, try_strptime(substr(hdr, 3), '%Y_%m_%d')::DATE AS report_date,
+         TRY_CAST(NULLIF(regexp_extract(cell, '^\s*(-?[0-9]+)\s*$', 1), '') AS BIGINT) AS n
+  FROM (FROM k{y} UNPIVOT INCLUDE NULLS (cell FOR hdr IN (COLUMNS('^d_[0-9]{4}_[0-9]{2}_[0-9]{2}$')))) u
+  ANTI JOIN ok{y} o ON u.country_region = o.country_region AND u.province_state IS NOT DISTINCT FROM o.province_state
+  WHERE u.country_region IS NOT NULL
+)""".replace("{y}", str(y)) for y in (2020, 2021, 2022, 2023)) + """
+SELECT country_region, province_state, report_date, min(n) AS lowest, max(n) AS highest,
+       CASE WHEN min(n) = max(n) THEN min(n) END AS cumulative
+FROM (FROM c2020 UNION ALL FROM c2021 UNION ALL FROM c2022 UNION ALL FROM c2023) GROUP BY ALL
+"""
+
+ACCOUNT_FOR_RAW_ROWS_SQL = SERIES_CTE_SQL + " UNION ALL ".join("""
+SELECT 'raw_{y}' AS source_table, n_rows, n_junk, n_rows - n_junk - n_copies AS n_conflicting, n_copies - n_kept AS n_repeated,
+       n_kept, (SELECT count(*) FROM s{y} WHERE report_date IS NOT NULL) AS n_stage_rows,
+       (SELECT count(cumulative) FROM s{y} WHERE report_date IS NOT NULL) AS n_observations
+FROM (SELECT count(*) AS n_rows, count(*) FILTER (WHERE coalesce(trim(country_region), '') = '') AS n_junk,
+             (SELECT count(*) FROM ok{y}) AS n_kept,
+             (SELECT count(*) FROM raw_{y} r SEMI JOIN ok{y} o ON trim(r.country_region) = o.country_region
+                AND NULLIF(trim(r.province_state), '') IS NOT DISTINCT FROM o.province_state) AS n_copies
+      FROM raw_{y})""".replace("{y}", str(y)) for y in (2020, 2021, 2022, 2023))
+
 MONTHLY_NEW_BY_COUNTRY_SQL = SERIES_CTE_SQL + "SELECT * FROM by_country"
 
 PERIOD_TOTALS_SQL = SERIES_CTE_SQL + """,

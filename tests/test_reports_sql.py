@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import pytest
 
-from strata.plans import catalog_reports, series_reports, table_reports, user_reports
+from strata.plans import catalog_reports, map_reports, series_reports, table_reports, user_reports
 from tests.compare import assert_same_rows, duckdb_views
 
 TABLES = [
@@ -22,7 +22,7 @@ TABLES = [
     "catalog_tables",
     "catalog_columns",
 ]
-MODULES = [catalog_reports, series_reports, table_reports, user_reports]
+MODULES = [catalog_reports, map_reports, series_reports, table_reports, user_reports]
 SKIP = {"SERIES_CTE_SQL"}
 
 
@@ -46,6 +46,9 @@ ODD_CASES = [
     "monthly_new_counts",
     "monthly_new_by_country",
     "conflicting_series_rows",
+    "recover_conflicting_series",
+    "account_for_raw_rows",
+    "monthly_new_by_province",
     "key_whitespace_variants",
     "bad_cell_report",
     "month_end_levels",
@@ -61,6 +64,11 @@ def test_matches_sql_on_odd_rows(spark, data_dir, name):
     assert_same_rows(getattr(series_reports, name)(spark, folder), expected)
 
 
+def test_map_on_odd_rows(spark, data_dir):
+    expected = duckdb_views(f"{data_dir}/odd", TABLES).execute(map_reports.HEAT_MAP_BY_MONTH_SQL).df()
+    assert_same_rows(map_reports.heat_map_by_month(spark, f"{data_dir}/odd"), expected)
+
+
 @pytest.mark.parametrize("mod", [catalog_reports, user_reports])
 def test_catalog_and_users_on_odd_rows(spark, data_dir, mod):
     folder = f"{data_dir}/odd"
