@@ -20,8 +20,8 @@ from strata.plans.landing import Landing
 from strata.plans.user_reports import read_users
 from strata.session import run_folder
 from strata.sources.delimited import write_delimited
-from strata.sources.layers import Warehouse
-from strata.sources.raw import DEFAULT_YEARS, YearTable, read_year_table, read_year_tables, year_table
+from strata.sources.layers import NamedWarehouse, Warehouse, as_warehouse, published_tables
+from strata.sources.raw import DEFAULT_YEARS, YearTable, landed_path, read_year_table, read_year_tables, year_table
 
 STAGE_TABLE = "daily_totals"
 MONTHLY_TABLE = "monthly_new"
@@ -69,6 +69,11 @@ def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> N
     _in_parallel(lambda item: wh.publish(item[1], "quarantine", item[0]), writes)
 
 
+def stored_tables(spark: SparkSession, wh: Warehouse, years) -> list[YearTable]:
+    """The yearly tables as RAW holds them."""
+    return [year_table(name, wh.read(spark, "raw", name).drop("source_file")) for name in map(raw_table_name, years)]
+
+
 def load_year(spark: SparkSession, table: YearTable, wh: Warehouse) -> YearTable:
     """Replace one year in RAW, in the quarantine and in STAGE, whatever it held before."""
     other = sorted({day.year for day in table.layout.dates} - {table.year})
@@ -95,7 +100,7 @@ def publish_marts(spark: SparkSession, wh: Warehouse, span) -> DataFrame:
 def build_marts(
     spark: SparkSession,
     landing: str,
-    warehouse: str,
+    warehouse: str | Warehouse,
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
     sep: str = ";",
@@ -111,7 +116,7 @@ def build_marts(
     Every write replaces its table, so a rerun gives the same layers. Other header styles
     are read with the header options of ``read_year_table``.
     """
-    wh = Warehouse(warehouse)
+    wh = as_warehouse(warehouse)
     tables = read_year_tables(spark, landing, years, fmt, sep, **headers)
     raw = land_raw(spark, tables, wh)
     stage.check_days(raw)
@@ -124,7 +129,7 @@ def build_marts(
 def reload_year(
     spark: SparkSession,
     landing: str,
-    warehouse: str,
+    warehouse: str | Warehouse,
     year: int,
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
@@ -138,23 +143,28 @@ def reload_year(
     all of STAGE, since a reload can change the next year's first changes.
     Running it again, or after a failed run, gives the same layers.
     """
-    wh = Warehouse(warehouse)
-    ext = "parquet" if fmt == "parquet" else "csv"
-    fresh = read_year_table(spark, f"{landing.rstrip('/')}/raw_{year}.{ext}", raw_table_name(year), fmt, sep, **headers)
+    wh = as_warehouse(warehouse)
+    fresh = read_year_table(spark, landed_path(landing, year, fmt), raw_table_name(year), fmt, sep, **headers)
     raw = load_year(spark, fresh, wh)
-    layouts = [raw] + [
-        year_table(raw_table_name(y), wh.read(spark, "raw", raw_table_name(y)).drop("source_file"))
-        for y in years
-        if y != year
-    ]
+    layouts = [raw] + stored_tables(spark, wh, [y for y in years if y != year])
     wh.publish(quality.validate_day_headers(spark, layouts), "quarantine", "header_issues")
     return publish_marts(spark, wh, landed_span(layouts))
 
 
+def publish_named_layers(spark: SparkSession, landing: str, root: str, years=DEFAULT_YEARS, **options) -> DataFrame:
+    """``build_marts`` into tables of the schemas raw, stage and mart; returns how many rows each has.
+
+    ``options`` are those of ``build_marts``; the tables' files lie under ``root``.
+    """
+    build_marts(spark, landing, NamedWarehouse(root), years, **options)
+    names = [("raw", raw_table_name(y)) for y in years]
+    return published_tables(spark, [*names, ("stage", STAGE_TABLE), ("mart", MONTHLY_TABLE), ("mart", YEARLY_TABLE)])
+
+
 def load_raw_layer(
     spark: SparkSession,
     landing: str,
-    warehouse: str,
+    warehouse: str | Warehouse,
     years=DEFAULT_YEARS,
     fmt: str = "parquet",
     sep: str = ";",
@@ -165,7 +175,7 @@ def load_raw_layer(
     The fixed columns and source_file come first; each year's own day
     columns follow, NULL on the rows of other years.
     """
-    wh = Warehouse(warehouse)
+    wh = as_warehouse(warehouse)
     tables = read_year_tables(spark, landing, years, fmt, sep, **headers)
     land_raw(spark, tables, wh)
     back = [wh.read(spark, "raw", t.source) for t in tables]
@@ -195,6 +205,11 @@ def build_marts_job(spark: SparkSession, landing: str) -> DataFrame:
     return build_marts(spark, landing, run_folder(spark, "warehouse"))
 
 
+def publish_named_layers_job(spark: SparkSession, landing: str) -> DataFrame:
+    """``publish_named_layers`` with a fresh folder under the shared checkpoint folder."""
+    return publish_named_layers(spark, landing, run_folder(spark, "warehouse"))
+
+
 def stage_long_table_job(spark: SparkSession, landing: str) -> DataFrame:
     """STAGE written by year, next to the quarantined junk and conflicting rows, and read back."""
     wh = Warehouse(run_folder(spark, "warehouse"))

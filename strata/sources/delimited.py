@@ -7,6 +7,7 @@ yearly tables). Blank fields read as NULL.
 from __future__ import annotations
 
 import csv
+from functools import reduce
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,25 +29,35 @@ def read_delimited(spark: SparkSession, path: str, sep: str = ",", schema=None)
 
 
 def read_text_table(spark: SparkSession, path: str, sep: str = ";") -> DataFrame:
-    """Read a headed delimited file, or folder of files, with every column as text (no inference pass).
+    """Read headed delimited files as one table, every column as text and matched by the file's own header.
 
-    Reading fails if one file's header has other names, or another order, than the first one's.
+    ``path`` names a file, a folder of files or a pattern. Files may have their columns in different orders, but need
+    the same names. Fails on a name that a header repeats (Spark would rename it) and on files that lack a column.
     """
-    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False)
-    return reader.option("enforceSchema", False).csv(path)
-
-
-def read_header(spark: SparkSession, path: str, sep: str = ";") -> list[str]:
-    """The header line of a delimited file, split on the separator.
-
-    Only one line is brought to the driver. Spark renames repeated header
-    names by appending their position, so callers that must detect repeats
-    check this raw list.
+    groups: dict[tuple[str, ...], list[str]] = {}
+    for file, header in sorted(read_headers(spark, path, sep).items()):
+        repeated = sorted({h for h in header if header.count(h) > 1})
+        if repeated:
+            raise ValueError(f"{file}: repeated header names {repeated}")
+        groups.setdefault(header, []).append(file)
+    if not groups:
+        raise ValueError(f"{path}: no file has a header line")
+    first, *others = groups
+    for header in others:
+        if set(header) != set(first):
+            raise ValueError(f"{groups[header][0]}: the header differs from that of {groups[first][0]} by {sorted(set(header) ^ set(first))}")
+    reader = spark.read.option("header", True).option("sep", sep).option("inferSchema", False).option("enforceSchema", False)
+    return reduce(DataFrame.unionByName, [reader.csv(files) for files in groups.values()])
+
+
+def read_headers(spark: SparkSession, path: str, sep: str = ";") -> dict[str, tuple[str, ...]]:
+    """The header line of every file of a landed table, split on the separator.
+
+    One job reads the start of all files; a name and a line for each file reach the caller. Empty files have none.
     """
-    first = spark.read.text(path).limit(1).collect()
-    if not first:
-        return []
-    return next(csv.reader([first[0][0]], delimiter=sep))
+    lines = spark.read.text(path).select("value", "_metadata.file_path", "_metadata.file_block_start")
+    heads = lines.where("file_block_start = 0").groupBy("file_path").agg(F.first("value").alias("header"))
+    return {unquote(r.file_path): tuple(next(csv.reader([r.header], delimiter=sep), [])) for r in heads.collect()}
 
 
 def write_delimited(df: DataFrame, path: str, sep: str = ";", mode: str = "overwrite") -> None:

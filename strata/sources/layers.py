@@ -1,4 +1,4 @@
-"""Layer storage: RAW, STAGE and MART tables as Parquet folders under a warehouse root.
+"""Layer storage: RAW, STAGE and MART tables as Parquet folders under a warehouse root, with or without names.
 
 A table lives at ``<root>/<layer>/<name>``. Publishing replaces the table,
 so rerunning a job never doubles rows. Of a partitioned table a single named
@@ -9,11 +9,14 @@ touching the others.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LAYERS = ("raw", "stage", "mart", "quarantine")
+LAYERS = ("raw", "stage", "mart", "quarantine", "runs")
+SCHEMAS = ("raw", "stage", "mart")  # the layers that can be queried by name
 
 
 @dataclass(frozen=True)
@@ -60,3 +63,67 @@ class Warehouse:
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         """Read the table ``layer.name`` back."""
         return spark.read.parquet(self.path(layer, name))
+
+
+@dataclass(frozen=True)
+class NamedWarehouse(Warehouse):
+    """A warehouse whose raw, stage and mart tables can be queried by schema and name.
+
+    The layers are schemas of the session's catalog, created when absent. Their tables lie in the same folders as
+    without names, so that a new session without a shared catalog can publish over them. Other tables of the schemas are left
+    alone. The quarantine and the list of runs stay folders.
+    """
+
+    def publish(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
+        if layer not in SCHEMAS:
+            return super().publish(df, layer, name, partition_by)
+        path = self.path(layer, name)
+        self._create_schema(df.sparkSession, layer)
+        writer = df.write.mode("overwrite").format("parquet").option("path", path)
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.saveAsTable(self._name(layer, name))
+        return path
+
+    def publish_partition(self, df: DataFrame, layer: str, name: str, column: str, value: int) -> str:
+        path = super().publish_partition(df, layer, name, column, value)
+        if layer in SCHEMAS:
+            spark, table = df.sparkSession, self._name(layer, name)
+            self._create_schema(spark, layer)
+            if not spark.catalog.tableExists(table):
+                columns = ", ".join(f"`{c}` {kind}" for c, kind in df.dtypes)
+                spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet PARTITIONED BY (`{column}`) LOCATION '{self.path(layer, name)}'")
+            spark.catalog.recoverPartitions(table)
+            spark.catalog.refreshTable(table)
+        return path
+
+    def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
+        return spark.table(self._name(layer, name)) if layer in SCHEMAS else super().read(spark, layer, name)
+
+    def find(self, spark: SparkSession, layer: str, name: str) -> DataFrame | None:
+        if layer in SCHEMAS:
+            return self.read(spark, layer, name) if spark.catalog.tableExists(self._name(layer, name)) else None
+        return super().find(spark, layer, name)
+
+    def _create_schema(self, spark: SparkSession, layer: str) -> None:
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{layer}` LOCATION '{self.root.rstrip('/')}/{layer}'")
+
+    @staticmethod
+    def _name(layer: str, name: str) -> str:
+        return f"`{layer}`.`{name}`"
+
+
+def as_warehouse(target: str | Warehouse) -> Warehouse:
+    """The warehouse itself, or the one in a folder."""
+    return target if isinstance(target, Warehouse) else Warehouse(target)
+
+
+def published_tables(spark: SparkSession, names: list[tuple[str, str]]) -> DataFrame:
+    """table_schema, table_name and n_rows of tables found by schema and name."""
+    counts = [
+        spark.table(f"`{schema}`.`{table}`").agg(F.count(F.lit(1)).alias("n_rows")).select(
+            F.lit(schema).alias("table_schema"), F.lit(table).alias("table_name"), "n_rows"
+        )
+        for schema, table in names
+    ]
+    return reduce(DataFrame.unionByName, counts)

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
 from strata.functions.headers import DayLayout, day_layout, quote
-from strata.sources.delimited import read_header, read_text_table
+from strata.sources.delimited import read_text_table
 
 DEFAULT_YEARS = (2020, 2021, 2022, 2023)
 _TABLE_NAME = re.compile(r"raw_([0-9]{4})")
@@ -68,9 +68,8 @@ def read_year_table(
     ``%m/%d/%y`` for ``1/29/20``, and ``columns`` maps its other headers to ``country_region``,
     ``province_state``, ``lat`` and ``lon``.
 
-    ``fmt`` is ``parquet`` or ``csv``. A delimited file is read without type
-    inference and its header line is checked for repeated names, which Spark
-    would otherwise silently rename.
+    ``fmt`` is ``parquet`` or ``csv``. A delimited table may be one file or many, each with its own column order;
+    its header lines are checked (``read_text_table``).
     """
     try:
         if fmt == "parquet":
@@ -79,10 +78,6 @@ def read_year_table(
             if typed:
                 frame = frame.selectExpr(*[f"CAST({quote(c)} AS string) AS {quote(c)}" for c in frame.columns])
         elif fmt == "csv":
-            header = read_header(spark, path, sep)
-            repeated = sorted({h for h in header if header.count(h) > 1})
-            if repeated:
-                raise ValueError(f"{path}: repeated header names {repeated}")
             frame = read_text_table(spark, path, sep)
         else:
             raise ValueError(f"unknown landing format {fmt!r}")
@@ -94,6 +89,11 @@ def read_year_table(
     return year_table(source, frame)
 
 
+def landed_path(folder: str, year: int, fmt: str = "parquet") -> str:
+    """Where a year's table lies: one file or folder, or, if delimited, any files whose names begin with raw_<year>."""
+    return f"{folder.rstrip('/')}/raw_{year}{'.parquet' if fmt == 'parquet' else '*'}"
+
+
 def read_year_tables(
     spark: SparkSession,
     folder: str,
@@ -108,9 +108,7 @@ def read_year_tables(
     publishes a mart with a silently missing year. ``headers`` are the header
     options of ``read_year_table``.
     """
-    ext = "parquet" if fmt == "parquet" else "csv"
-    folder = folder.rstrip("/")
-    return [read_year_table(spark, f"{folder}/raw_{y}.{ext}", f"raw_{y}", fmt, sep, **headers) for y in years]
+    return [read_year_table(spark, landed_path(folder, y, fmt), f"raw_{y}", fmt, sep, **headers) for y in years]
 
 
 def load_raw(spark: SparkSession, folder: str, years=DEFAULT_YEARS, fmt: str = "parquet", sep: str = ";") -> dict[int, DataFrame]:

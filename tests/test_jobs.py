@@ -11,7 +11,7 @@ from strata.operators import approx, quality, stage
 from strata.plans import inspect, jobs
 from strata.plans import series_reports as r
 from strata.sources.delimited import file_manifest, write_delimited
-from strata.sources.layers import Warehouse
+from strata.sources.layers import NamedWarehouse, Warehouse
 from strata.sources.raw import read_year_table, year_table
 from tests.golden import EXPECTED_MONTHLY, HEAD_2020, HEAD_2021, ROWS_2020, ROWS_2021, golden_tables, write_golden_landing
 
@@ -155,14 +155,46 @@ def test_a_day_in_two_tables_is_refused(spark):
         stage.stage_long_table([first, again])
 
 
-def test_part_files_with_other_column_orders_are_refused(spark, scratch):
-    os.makedirs(f"{scratch}/raw_2020.csv")
-    for name, text in (("a", "country_region;d_2020_01_01;d_2020_01_02\nX;1;2\n"), ("b", "country_region;d_2020_01_02;d_2020_01_01\nY;4;3\n")):
-        with open(f"{scratch}/raw_2020.csv/{name}.csv", "w") as file:
-            file.write(text)
-    table = read_year_table(spark, f"{scratch}/raw_2020.csv", "raw_2020", "csv")
-    with pytest.raises(Exception, match="(?i)header"):
-        table.frame.collect()
+def test_part_files_are_matched_by_their_own_headers(spark, scratch):
+    def landed(name, *files):
+        os.makedirs(f"{scratch}/{name}")
+        for number, text in enumerate(files):
+            with open(f"{scratch}/{name}/part {number}.csv", "w") as file:
+                file.write(text)
+        return read_year_table(spark, f"{scratch}/{name}", "raw_2020", "csv")
+
+    first = "country_region;d_2020_01_01;d_2020_01_02\nX;1;2\n"
+    table = landed("raw_2020.csv", first, "d_2020_01_02;country_region;d_2020_01_01\n4;Y;3\n6; Z;5\n", "")
+    assert {tuple(r) for r in table.frame.collect()} == {("X", "1", "2"), ("Y", "3", "4"), (" Z", "5", "6")}
+    with pytest.raises(ValueError, match="d_2020_01_02"):
+        landed("short", first, "country_region;d_2020_01_01\nY;3\n")
+    with pytest.raises(ValueError, match="no file has a header"):
+        landed("empty", "")
+
+
+def test_several_files_a_year_build_the_same_mart(spark, scratch):
+    for table in golden_tables(spark):
+        for number, columns in enumerate((table.frame.columns, table.frame.columns[::-1])):
+            part = table.frame.where(F.abs(F.hash("country_region", "province_state")) % 2 == number).select(*columns)
+            write_delimited(part, f"{scratch}/landing/{table.source}_{number}.csv")
+    assert _monthly(jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", (2020, 2021), "csv")) == EXPECTED_MONTHLY
+
+
+def test_named_layers_are_replaced_and_others_stay(spark, scratch):
+    write_golden_landing(spark, f"{scratch}/landing")
+    expected = {("raw", "raw_2020"): 3, ("raw", "raw_2021"): 3, ("stage", "daily_totals"): 21, ("mart", "monthly_new"): 4, ("mart", "yearly_new"): 2}
+    for run in range(2):
+        found = jobs.publish_named_layers(spark, f"{scratch}/landing", f"{scratch}/wh", (2020, 2021))
+        assert {(r.table_schema, r.table_name): r.n_rows for r in found.collect()} == expected
+        if not run:
+            spark.range(3).write.option("path", f"{scratch}/other").saveAsTable("mart.other")
+    assert spark.table("mart.other").count() == 3
+    assert _monthly(spark.sql("SELECT * FROM mart.monthly_new")) == EXPECTED_MONTHLY
+    named = NamedWarehouse(f"{scratch}/wh")
+    assert _monthly(jobs.reload_year(spark, f"{scratch}/landing", named, 2021, (2020, 2021))) == EXPECTED_MONTHLY
+    assert spark.table("stage.daily_totals").count() == 21
+    for table in ("raw.raw_2020", "raw.raw_2021", "stage.daily_totals", "mart.monthly_new", "mart.yearly_new", "mart.other"):
+        spark.sql(f"DROP TABLE {table}")
 
 
 def test_many_different_rows_of_one_series(spark):
