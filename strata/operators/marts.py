@@ -39,12 +39,18 @@ def month_end_changes(stage: DataFrame, carry: tuple[str, ...] = ()) -> DataFram
     Columns: keys, year, month, level (month-end value), new_count, is_first
     (the series' first month with an observation).
     """
+    return level_changes(month_end_levels_by_series(stage, carry), carry)
+
+
+def month_end_levels_by_series(stage: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """The last observation of each series in each month that has one: keys, carry, year, month, level."""
     last = F.max_by("cumulative", "report_date")
-    month_end = (
-        observations(stage)
-        .groupBy(*SERIES_KEYS, *carry, F.year("report_date").alias("year"), F.month("report_date").alias("month"))
-        .agg(last.alias("level"))
-    )
+    month = [F.year("report_date").alias("year"), F.month("report_date").alias("month")]
+    return observations(stage).groupBy(*SERIES_KEYS, *carry, *month).agg(last.alias("level"))
+
+
+def level_changes(month_end: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+    """Month-end levels of series next to their change since the series' previous month."""
     w = Window.partitionBy(*SERIES_KEYS).orderBy("year", "month")
     prev = F.lag("level").over(w)
     return month_end.select(

@@ -26,6 +26,7 @@ from strata.sources.raw import DEFAULT_YEARS, YearTable, landed_path, read_year_
 STAGE_TABLE = "daily_totals"
 MONTHLY_TABLE = "monthly_new"
 YEARLY_TABLE = "yearly_new"
+MONTH_ENDS_TABLE = "series_month_ends"  # kept by deliveries of single days; empty once STAGE changed in another way
 STAGE_SCHEMA = "country_region string, province_state string, report_date date, cumulative bigint, year int"
 WHOLE_TABLE = "whole table"  # the delivery that a conflict was found in, when it wasn't one of single days
 
@@ -88,6 +89,8 @@ def load_year(spark: SparkSession, table: YearTable, wh: Warehouse) -> YearTable
 def publish_marts(spark: SparkSession, wh: Warehouse, span) -> DataFrame:
     """Recompute the monthly and yearly marts from all of STAGE and publish them."""
     staged = wh.read(spark, "stage", STAGE_TABLE)
+    if wh.find(spark, "runs", MONTH_ENDS_TABLE) is not None:
+        wh.publish(staged.limit(0), "runs", MONTH_ENDS_TABLE)
     changes = marts.month_end_changes(staged)
     monthly = marts.monthly_new_counts(changes, span)
     wh.publish(monthly.coalesce(1), "mart", MONTHLY_TABLE)

@@ -51,6 +51,16 @@ class Warehouse:
         df.where(df[column] == value).drop(column).write.mode("overwrite").parquet(path)
         return path
 
+    def publish_part(self, df: DataFrame, layer: str, name: str, folder: str) -> str:
+        """Replace one subfolder of a table by ``df``, also when ``df`` has no rows.
+
+        Of a partitioned table this may be a partition, such as ``year=2020/month=1``, or a folder of another name
+        inside one, which readers take as part of that partition.
+        """
+        path = f"{self.path(layer, name)}/{folder}"
+        df.write.mode("overwrite").parquet(path)
+        return path
+
     def find(self, spark: SparkSession, layer: str, name: str) -> DataFrame | None:
         """The table ``layer.name``, or None if there is none; any other error is raised."""
         try:

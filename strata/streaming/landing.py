@@ -18,12 +18,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strata.operators import marts, stage
+from strata.operators import marts
 from strata.operators.series import series_increments
 from strata.operators.calendar import Span
-from strata.plans.jobs import STAGE_SCHEMA, STAGE_TABLE, WHOLE_TABLE, load_year, publish_marts
+from strata.plans.jobs import STAGE_TABLE, load_year, publish_marts
 from strata.sources.layers import Warehouse
-from strata.sources.raw import read_year_table, year_table
+from strata.sources.raw import read_year_table
 
 ALERTS_TABLE = "daily_alerts"
 ROCKSDB_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -147,61 +147,6 @@ def start_user_append_stream(
     return writer.start()
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, source: str, warehouse: str, publish: bool = True) -> None:
-    """Merge one delivery of day columns of a yearly table into STAGE, keyed by series and day.
-
-    A delivery holds the key, lat and lon columns and a run of day columns.
-    Its (series, day) rows replace stored ones and new ones are added; all
-    other days stay. A series whose rows disagree in a delivery is conflicting
-    for the year: its days are held back in the quarantine until the same days
-    are delivered again without a conflict. A conflict in a whole table lasts
-    until that table is loaded again. Delivering the same days again changes
-    nothing. The marts are then recomputed, unless ``publish`` is off because
-    more deliveries follow.
-    """
-    wh = Warehouse(warehouse)
-    table = year_table(source, delivery)
-    name = str(table.layout.first_day)
-    keys = list(stage.SERIES_KEYS)
-    by_series = stage.series_by_table([table]).checkpoint()
-    rows = stage.explode_days(by_series.where(~F.col("conflicting")), [table])
-
-    conflicts = wh.find(spark, "quarantine", f"conflicting_series/{source}")
-    if conflicts is None:
-        conflicts = spark.createDataFrame([], "delivery string, country_region string, province_state string").limit(0)
-        landed = wh.find(spark, "raw", source)
-        if landed is not None:
-            whole = stage.conflicting_series([year_table(source, landed.drop("source_file"))])
-            conflicts = whole.select(F.lit(WHOLE_TABLE).alias("delivery"), *keys)
-    now = by_series.where("conflicting").select(F.lit(name).alias("delivery"), *keys)
-    conflicts = conflicts.where(F.col("delivery") != name).unionByName(now).checkpoint()
-
-    empty = spark.createDataFrame([], STAGE_SCHEMA).limit(0)
-    staged = wh.find(spark, "stage", STAGE_TABLE)
-    staged = empty if staged is None else staged.where(F.col("year") == table.year).select(*stage.STAGE_COLUMNS)
-    held = wh.find(spark, "quarantine", f"held_days/{source}")
-    days = [*keys, "report_date"]
-    stored = staged if held is None else staged.unionByName(_anti_join(held, staged, days))
-    merged = _anti_join(stored, rows, days).unionByName(rows).checkpoint()
-
-    bad = conflicts.select(*keys).distinct()
-    wh.publish(conflicts, "quarantine", f"conflicting_series/{source}")
-    wh.publish(_anti_join(merged, bad, keys, "left_semi"), "quarantine", f"held_days/{source}")
-    wh.publish_partition(_anti_join(merged, bad, keys), "stage", STAGE_TABLE, "year", table.year)
-    if publish:
-        publish_marts(spark, wh, span_of_stage(wh.read(spark, "stage", STAGE_TABLE)))
-
-
-def _anti_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left_anti") -> DataFrame:
-    """Rows of ``left`` without (or, for ``left_semi``, with) a match in ``right`` on ``keys``, NULL matching NULL."""
-    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys])
-    cond = None
-    for k in keys:
-        c = left[k].eqNullSafe(r[f"_r_{k}"])
-        cond = c if cond is None else cond & c
-    return left.join(r, cond, how)
-
-
 def span_of_stage(staged: DataFrame) -> Span:
     """The calendar span of the day columns already in STAGE (one small aggregate)."""
     row = staged.agg(

@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 from strata.functions.headers import KEY_COLUMNS
 from strata.operators import stage
 from strata.plans import jobs
+from strata.sources.delimited import file_manifest
 from strata.sources.layers import Warehouse
-from strata.streaming import landing
+from strata.streaming import deliveries, landing
 from tests.golden import EXPECTED_MONTHLY, golden_tables, write_golden_landing
 
 
@@ -65,7 +66,7 @@ def test_day_deliveries_merge_to_the_whole_table(spark, scratch):
         fixed = ["province_state", "country_region", "lat", "lon"]
         slices = [days[:2], days[2:], days[:2]]
         for cols in slices:
-            landing.merge_delivery(spark, t.frame.select(*fixed, *cols), t.source, wh)
+            deliveries.merge_delivery(spark, t.frame.select(*fixed, *cols), t.source, wh)
     w = Warehouse(wh)
     got = w.read(spark, "stage", "daily_totals").select(*stage.STAGE_COLUMNS)
     want = stage.stage_long_table(tables)
@@ -81,8 +82,8 @@ def test_conflict_seen_in_a_late_delivery_removes_the_year(spark, scratch):
     fixed = ["province_state", "country_region", "lat", "lon"]
     days = list(t.layout.columns)
     wh = f"{scratch}/wh"
-    landing.merge_delivery(spark, t.frame.select(*fixed, *days[:2]), t.source, wh)
-    landing.merge_delivery(spark, t.frame.select(*fixed, *days[2:]), t.source, wh)
+    deliveries.merge_delivery(spark, t.frame.select(*fixed, *days[:2]), t.source, wh)
+    deliveries.merge_delivery(spark, t.frame.select(*fixed, *days[2:]), t.source, wh)
     got = Warehouse(wh).read(spark, "stage", "daily_totals").where(F.col("province_state") == "North")
     assert got.count() == 0
 
@@ -91,7 +92,7 @@ def test_delivery_after_a_build_keeps_all_other_days(spark, scratch):
     write_golden_landing(spark, f"{scratch}/landing")
     jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", years=(2020, 2021))
     table = golden_tables(spark)[0]
-    landing.merge_delivery(spark, table.frame.select(*KEY_COLUMNS, table.layout.columns[0]), table.source, f"{scratch}/wh")
+    deliveries.merge_delivery(spark, table.frame.select(*KEY_COLUMNS, table.layout.columns[0]), table.source, f"{scratch}/wh")
     got = Warehouse(f"{scratch}/wh").read(spark, "stage", "daily_totals").select(*stage.STAGE_COLUMNS)
     want = stage.stage_long_table(golden_tables(spark))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -103,7 +104,7 @@ def test_corrected_delivery_restores_the_series(spark, scratch):
     wrong, right = golden_tables(spark, extra_2020=[resent])[0], golden_tables(spark)[0]
     first, last = right.layout.columns[:2], right.layout.columns[2:]
     for frame, days, rows in ((right.frame, first, 6), (wrong.frame, last, 8), (right.frame, last, 12)):
-        landing.merge_delivery(spark, frame.select(*KEY_COLUMNS, *days), right.source, f"{scratch}/wh")
+        deliveries.merge_delivery(spark, frame.select(*KEY_COLUMNS, *days), right.source, f"{scratch}/wh")
         assert Warehouse(f"{scratch}/wh").read(spark, "stage", "daily_totals").count() == rows
 
 
@@ -113,7 +114,7 @@ def test_unreadable_stage_is_not_taken_for_an_empty_one(spark, scratch):
     with open(f"{scratch}/wh/stage/daily_totals/year=2020/part-0.parquet", "w") as file:
         file.write("not a table; made up for the test")
     with pytest.raises(Exception, match="part-0"):
-        landing.merge_delivery(spark, table.frame, table.source, f"{scratch}/wh")
+        deliveries.merge_delivery(spark, table.frame, table.source, f"{scratch}/wh")
 
 
 def test_a_year_may_land_as_many_files(spark, scratch):
@@ -121,3 +122,19 @@ def test_a_year_may_land_as_many_files(spark, scratch):
         table.frame.repartition(3).write.parquet(f"{scratch}/landing/{table.source}.parquet")
     landing.start_landing_stream(spark, f"{scratch}/landing", f"{scratch}/wh", f"{scratch}/ckpt").awaitTermination()
     assert _monthly(Warehouse(f"{scratch}/wh").read(spark, "mart", "monthly_new")) == EXPECTED_MONTHLY
+
+
+def test_late_deliveries_log_the_months_they_change(spark, scratch):
+    first, second = golden_tables(spark)
+    wh = Warehouse(f"{scratch}/wh")
+    parts = [(first, ["d_2020_11_30"]), (second, ["d_2021_01_01", "d_2021_01_31"]), (second, ["d_2021_02_01"]), (first, [c for c in first.layout.columns if "_12_" in c])]
+    for number, (table, days) in enumerate([*parts, parts[1], parts[3]], 1):
+        before = {r.path: r.modified_at for r in file_manifest(spark, f"{scratch}/wh/mart").collect()} if number > 1 else {}
+        deliveries.merge_delivery(spark, table.frame.select(*KEY_COLUMNS, *days), table.source, f"{scratch}/wh", number)
+    assert before == {r.path: r.modified_at for r in file_manifest(spark, f"{scratch}/wh/mart").collect()}
+    log = wh.read(spark, "mart", deliveries.CHANGES_TABLE).orderBy("delivery", "year", "month")
+    assert [(r.delivery, r.year, r.month, r.old_count, r.new_count) for r in log.collect()] == [
+        (1, 2020, 11, None, 3), (2, 2021, 1, None, 20), (3, 2021, 2, None, 0), (4, 2020, 12, None, 9), (4, 2021, 1, 20, 12),
+    ]
+    assert _monthly(wh.read(spark, "mart", "monthly_new")) == EXPECTED_MONTHLY
+    assert {r.year: r.new_count for r in wh.read(spark, "mart", "yearly_new").collect()} == {2020: 12, 2021: 12}
