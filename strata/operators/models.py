@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from strata.operators.calendar import Span
 from strata.operators.series import observations
 from strata.operators.stage import SERIES_KEYS
 
@@ -157,6 +158,95 @@ def forecast_country_new_counts(
     )
 
 
+def backtest_forecast(country_days: DataFrame, span: Span, horizon: int = 14, history: int = 14, season: int = 28) -> DataFrame:
+    """What ``forecast_country_new_counts`` would have said on the first day of each month, next to what came.
+
+    A cut-off is the first day of a month with earlier days and ``horizon`` days from it on in the span. For each, and for
+    each country with an observation before it: the next ``horizon`` days from the cut-off on, with the actual count and
+    the forecast from all days before the cut-off.
+
+    The fits for all cut-offs come from one pass over a country's days: the model's weights fall exponentially with age, so
+    sums up to any day are running sums, and the common factor between two days' weights cancels out. (The sums
+    hold calendars of up to about 25 years.)
+    """
+    before = Window.partitionBy(COUNTRY).orderBy("report_date").rowsBetween(Window.unboundedPreceding, -1)
+    ahead = Window.partitionBy(COUNTRY).orderBy("report_date").rowsBetween(0, horizon - 1)
+    x = F.datediff("report_date", F.lit(span.first_day)).cast("double")
+    n = F.greatest("new_count", F.lit(0)).cast("double")
+    trend, recent, y = F.exp(x / history), F.exp(x / season), F.log1p(n)
+    sums = {"k": trend, "sx": trend * x, "sy": trend * y, "sxx": trend * x * x, "sxy": trend * x * y, "weight": recent, "total": recent * n}
+    weekday = lambda term: F.array(*[F.sum(F.when(F.weekday("report_date") == d, term).otherwise(0.0)).over(before) for d in range(7)])
+    cutoffs = country_days.select(
+        COUNTRY,
+        F.col("report_date").alias("cutoff"),
+        F.count(F.lit(1)).over(before).alias("days"),
+        *[F.sum(term).over(before).alias(name) for name, term in sums.items()],
+        weekday(recent).alias("weekday_weight"),
+        weekday(recent * n).alias("weekday_total"),
+        F.collect_list("new_count").over(ahead).alias("actuals"),
+    ).where((F.dayofmonth("cutoff") == 1) & (F.col("days") > 0) & (F.size("actuals") == horizon))
+    spread = F.col("k") * F.col("sxx") - F.col("sx") * F.col("sx")
+    slope = F.when((F.col("days") >= 2) & (spread > 0), (F.col("k") * F.col("sxy") - F.col("sx") * F.col("sy")) / spread).otherwise(0.0)
+    fitted = cutoffs.withColumn("slope", slope).withColumn("intercept", (F.col("sy") - F.col("slope") * F.col("sx")) / F.col("k"))
+    steps = fitted.select("*", F.posexplode("actuals").alias("step", "actual")).withColumn("report_date", F.date_add("cutoff", F.col("step")))
+    level = F.col("intercept") + F.col("slope") * F.datediff("report_date", F.lit(span.first_day))
+    own = lambda name: F.col(name)[F.weekday("report_date")]
+    factor = F.when(
+        (F.col("total") > 0) & (own("weekday_weight") > 0), own("weekday_total") / own("weekday_weight") / (F.col("total") / F.col("weight"))
+    ).otherwise(1.0)
+    return steps.select(COUNTRY, "cutoff", "report_date", "actual", F.greatest(F.expm1(level) * factor, F.lit(0.0)).alias("forecast"))
+
+
+# ---------------------------------------------------------------- waves
+
+
+def wave_bounds(level: np.ndarray, prominence: float) -> list[tuple[int, int, int]]:
+    """First, peak and last index of each wave of a curve; together they cover it.
+
+    A wave's peak stands out from the valleys beside it by at least ``prominence`` times the curve's range; a
+    smaller bump belongs to the wave next to it, across the higher of its valleys. A flat curve has no wave.
+    """
+    need = prominence * np.ptp(level) if len(level) else 0
+    if need <= 0:
+        return []
+    turns = np.concatenate(([True], level[1:] != level[:-1]))
+    at = np.flatnonzero(turns)  # the first day of each run of equal values
+    padded = np.concatenate(([-np.inf], level[at], [-np.inf]))
+    peaks = at[(padded[1:-1] > padded[:-2]) & (padded[1:-1] > padded[2:])].tolist()
+    valleys = [a + int(np.argmin(level[a:b])) for a, b in zip(peaks, peaks[1:])]
+    while valleys:
+        drops = [min(level[peaks[i]], level[peaks[i + 1]]) - level[v] for i, v in enumerate(valleys)]
+        least = int(np.argmin(drops))
+        if drops[least] >= need:
+            break
+        del peaks[least + int(level[peaks[least]] >= level[peaks[least + 1]])], valleys[least]
+    return list(zip([0, *valleys], peaks, [*(v - 1 for v in valleys), len(level) - 1]))
+
+
+def epidemic_waves(country_days: DataFrame, prominence: float = 0.1, min_daily: float = 1.0) -> DataFrame:
+    """Each country's epidemic waves: when they start, peak and end, and how many new counts they hold.
+
+    Waves are found on the mean of the seven days around each day, so that weekly reporting makes none. They are numbered
+    by date and cover the country's history without gaps, so their counts add up to its total. A country has none
+    when its curve is flat or never reaches ``min_daily`` a day. A country's days, bounded by the calendar, are one group.
+    """
+    week = Window.partitionBy(COUNTRY).orderBy("report_date").rowsBetween(-3, 3)
+    smooth = country_days.select(COUNTRY, "report_date", "new_count", F.avg("new_count").over(week).alias("level"))
+
+    def segment(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("report_date", ignore_index=True)
+        level = days["level"].to_numpy(float)
+        found = wave_bounds(level, prominence) if level.max() >= min_daily else []
+        rows = [
+            (days[COUNTRY][0], i, *days["report_date"][list(wave)], float(level[wave[1]]), int(days["new_count"][wave[0] : wave[2] + 1].sum()))
+            for i, wave in enumerate(found, 1)
+        ]
+        return pd.DataFrame(rows, columns=[COUNTRY, "wave", "start_date", "peak_date", "end_date", "peak_level", "new_count"])
+
+    schema = f"{COUNTRY} string, wave int, start_date date, peak_date date, end_date date, peak_level double, new_count bigint"
+    return smooth.groupBy(COUNTRY).applyInPandas(segment, schema)
+
+
 def reproduction_number(country_days: DataFrame, generation_days: int = 5) -> DataFrame:
     """Time-varying reproduction number per country and day.
 

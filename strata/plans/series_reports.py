@@ -230,6 +230,17 @@ def forecast_country_new_counts(spark: SparkSession, folder: str) -> DataFrame:
     return models.forecast_country_new_counts(Landing(spark, folder).country_days)
 
 
+def backtest_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Two-week forecasts from the first day of each month, next to the counts that came."""
+    land = Landing(spark, folder)
+    return models.backtest_forecast(land.country_days, land.span)
+
+
+def epidemic_waves(spark: SparkSession, folder: str) -> DataFrame:
+    """Each country's epidemic waves with their dates and sizes."""
+    return models.epidemic_waves(Landing(spark, folder).country_days)
+
+
 def cluster_series_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """Series grouped by the shape of their curves."""
     land = Landing(spark, folder)

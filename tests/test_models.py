@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 
 import numpy as np
@@ -109,6 +110,36 @@ def test_forecast_shape(spark, data_dir):
     assert (out.groupby("country_region")["days_ahead"].apply(sorted).map(lambda s: s == list(range(1, 15)))).all()
 
 
+def test_backtest_equals_forecasts_from_shorter_histories(spark, data_dir):
+    land = Landing(spark, f"{data_dir}/sf0.001")
+    days = land.country_days.checkpoint()
+    got = models.backtest_forecast(days, land.span).toPandas()
+    assert got["cutoff"].nunique() == 37 and (got.groupby(["country_region", "cutoff"]).size() == 14).all()
+    for cutoff in ("2020-02-01", "2020-05-01", "2022-11-01"):
+        alone = models.forecast_country_new_counts(days.where(f"report_date < '{cutoff}'")).toPandas()
+        both = got[got["cutoff"].astype(str) == cutoff].merge(alone, on=["country_region", "report_date"], how="outer")
+        assert len(both) == len(alone) > 0
+        assert np.allclose(both["forecast_x"], both["forecast_y"], rtol=1e-4, atol=1e-4)
+    actual = days.toPandas().merge(got, on=["country_region", "report_date"])
+    assert len(actual) == len(got) and (actual["actual"] == actual["new_count"]).all()
+
+
+def test_waves_are_found_where_they_were_planted(spark):
+    # Made-up countries: two waves with weekly gaps, a flat one, one too small, and one that only grows.
+    day = lambda i: dt.date(2021, 1, 1) + dt.timedelta(days=i)
+    curve = lambda i: 900 * np.exp(-(((i - 60) / 15) ** 2)) + 400 * np.exp(-(((i - 200) / 20) ** 2))
+    counts = {
+        "Two": [0 if i % 7 == 6 else int(curve(i) * (2 if i % 7 == 0 else 1)) for i in range(300)],
+        "Flat": [50] * 300, "Small": [i % 2 for i in range(300)], "Grows": list(range(300)), "One day": [5],
+    }
+    rows = [(c, day(i), n) for c, values in counts.items() for i, n in enumerate(values)]
+    got = models.epidemic_waves(spark.createDataFrame(rows, "country_region string, report_date date, new_count bigint")).toPandas()
+    assert got.groupby("country_region").size().to_dict() == {"Two": 2, "Grows": 1}
+    two = got[got["country_region"] == "Two"].sort_values("wave")
+    assert [abs((d - day(at)).days) <= 7 for d, at in zip(two["peak_date"], (60, 200))] == [True, True]
+    assert two["new_count"].sum() == sum(counts["Two"]) and two["start_date"].iloc[1] == two["end_date"].iloc[0] + dt.timedelta(days=1)
+
+
 def test_clusters_cover_every_series(spark, data_dir):
     folder = f"{data_dir}/sf0.001"
     out = r.cluster_series_trajectories(spark, folder).toPandas()
