@@ -12,7 +12,10 @@ import secrets
 import string
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from functools import lru_cache
 from hashlib import blake2b
+from ipaddress import IPv6Address
+from unicodedata import category
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +53,22 @@ def permuted(value: int, size: int, key: bytes, format_name: str) -> int:
             return value
 
 
+@lru_cache(maxsize=10_000)
+def _letters_like(c: str) -> str:
+    """Beyond ASCII: the letters or digits of the same script and case, by blocks of 256 characters; the sign itself for others."""
+    if c.isascii() or not c.isalnum():
+        return c
+    block = (chr(n) for n in range(max(128, ord(c) & ~255), (ord(c) | 255) + 1))
+    return "".join(other for other in block if category(other) == category(c))
+
+
 def _characters(text: str, key: bytes, format_name: str, kinds: tuple[str, ...] = _KINDS) -> str:
-    """Each character replaced by one of its kind; those of no kind stay."""
-    own = [next((s for s in kinds if c in s), c) for c in text]
+    """Each character replaced by one of its kind, letters of any script included; signs stay."""
+    own = [next((s for s in kinds if c in s), None) or _letters_like(c) for c in text]
     value, size = 0, 1
     for c, s in zip(text, own, strict=True):
         value, size = value * len(s) + s.index(c), size * len(s)
-    value = permuted(value, size, key, f"{format_name}:{'.'.join(str(len(s)) for s in own)}")
+    value = permuted(value, size, key, f"{format_name}:{'.'.join(s[0] if len(s) > 62 or not s.isascii() else str(len(s)) for s in own)}")
     found = []
     for s in reversed(own):
         value, at = divmod(value, len(s))
@@ -139,6 +151,16 @@ def _address(text: str, key: bytes) -> str | None:
     return ".".join(map(str, value.to_bytes(4, "big")))
 
 
+def _long_address(text: str, key: bytes) -> str | None:
+    if sum(map(bool, text.split(":"))) < 3:  # too short to tell from other uses of colons
+        return None
+    try:
+        value = int(IPv6Address(text))
+    except ValueError:
+        return None
+    return str(IPv6Address(permuted(value, 1 << 128, key, "ip6")))
+
+
 def _date(text: str, key: bytes) -> str | None:
     numbers = [int(n) for n in re.findall(r"\d+", text)]
     for year, month, day in ((0, 1, 2),) if numbers[0] > 99 else ((2, 1, 0), (2, 0, 1)):
@@ -165,19 +187,22 @@ def _secret(text: str, key: bytes) -> str | None:
 
 #: What is looked for, in this order; what one finds, later ones leave alone.
 FORMATS: dict[str, tuple[re.Pattern[str], Callable[[str, bytes], str | None]]] = {
-    "secret": (re.compile(r"(?i)(?:token|secret|password|api[_-]?key)\"?\s?[=:]\s?[\"']?([\w+/-]{16,})"), _secret),
+    "secret": (re.compile(r"(?i)(?:token|secret|password|api[_-]?key)\"?\s?[=:]\s?[\"']?([\w+/-]{16,}|(?=[\w+/-]*\d)[\w+/-]{8,})"), _secret),
+    # Access keys of well-known services, by how they begin.
+    "access key": (re.compile(r"(?<!\w)(?:AKIA|gh[pousr]_|sk-|xox[bp]-)([\w-]{16,})", re.ASCII), _secret),
     "email": (re.compile(r"([\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)"), _email),
     "iban": (re.compile(r"\b(?=([A-Z]{2}\d{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?)\b)"), _iban),
     "card": (re.compile(r"(?<![\w.-])(\d{13,19}|\d{4}([ -])\d{4}\2\d{4}\2\d{4}|\d{4}([ -])\d{6}\3\d{5})(?![\w-]|\.\d)", re.ASCII), _card),
     "phone": (
         re.compile(
-            r"(?<![\w.-])((?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5})(?![\w-]|\.\d)",
+            r"(?<![\w.-])((?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\(?\d{1,4}\)?){2,5}|0\d{2,4}[ /-]\d{6,8})(?![\w-]|\.\d)",
             re.ASCII,
         ),
         _phone,
     ),
     "social": (re.compile(r"(?<![\w.-])(\d{3}-\d{2}-\d{4})(?![\w-])", re.ASCII), _social),
     "ip": (re.compile(r"(?<![\w.])((?:\d{1,3}\.){3}\d{1,3})(?!\w|\.\d)", re.ASCII), _address),
+    "ip6": (re.compile(r"(?<![\w:.])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?![\w:])", re.ASCII), _long_address),
     "date": (re.compile(r"(?<![\w./-])(\d{4}-\d{2}-\d{2}|\d{1,2}([./])\d{1,2}\2\d{4})(?![\w/-]|\.\d)", re.ASCII), _date),
 }
 _NUMBER = re.compile(r"[0-9@]")
@@ -188,7 +213,8 @@ def replace_personal_data(text: str, key: bytes) -> tuple[str, int]:
     found: list[tuple[int, int, str]] = []
     numbers, named = _NUMBER.search(text), "=" in text or ":" in text
     for name, (pattern, pseudonym) in FORMATS.items():
-        if not (named if name == "secret" else "@" in text if name == "email" else numbers):  # characters that the format needs
+        needed = {"secret": named, "email": "@" in text, "access key": "_" in text or "-" in text or "AKIA" in text, "ip6": ":" in text}
+        if not needed.get(name, numbers):  # characters that the format needs
             continue
         for match in pattern.finditer(text):
             first, past = match.span(1)
@@ -207,7 +233,7 @@ def pseudonymise(documents: DataFrame, key: bytes, carry: str | None = None) ->
     """doc_id, text with pseudonyms, and replaced, the number of values that they stand for; a row for each input row.
 
     `documents` has doc_id and text; of the other columns, the one named by `carry` is returned too. Replaced are payment cards, IBANs, social security
-    numbers, phone numbers, IPv4 addresses, dates, e-mail names and credentials; numbers that fail their format's
+    numbers, phone numbers, IP addresses, dates, e-mail names and credentials, in letters of any script; numbers that fail their format's
     check (digits, ranges, calendar) stay as they are. Null texts stay null. The key, of up to 64 bytes, links
     equal values for as long as it is used.
     """

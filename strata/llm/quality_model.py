@@ -80,12 +80,15 @@ def _fit(row: np.ndarray, column: np.ndarray, grade: np.ndarray, levels: int, co
     return values[:cuts], values[cuts:]
 
 
-def fit_grades(documents: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS) -> OrdinalModel:
+def fit_grades(
+    documents: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRAINING_ROWS, max_features: int = MAX_FEATURES
+) -> OrdinalModel:
     """Fit the model to rated documents.
 
     `documents` has doc_id and text, `ratings` doc_id and grade (an integer, higher is better; the lowest counts if
     a document has several). Null grades, ids and texts are left out. At most `max_rows` rated documents are used,
-    chosen by a hash of their ids. Of the features, those whose presence differs most between grades get weights.
+    chosen by a hash of their ids. Of the features, those whose presence differs most between grades get weights, at
+    most `max_features` (2,000 unless given). Without rated documents there is one grade, 0, and every document has it.
     """
     rated = ratings.where("doc_id IS NOT NULL AND grade IS NOT NULL").groupBy("doc_id").agg(F.min("grade").alias("grade"))
     chosen = rated.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -100,7 +103,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRA
     texts = documents.select("doc_id", "text").where("text IS NOT NULL").join(F.broadcast(chosen), "doc_id")
     rows = texts.select(F.col("grade").cast("int").alias("grade"), "text").mapInArrow(read, "grade int, features array<int>").toArrow()
     if not rows.num_rows:
-        raise ValueError("no rated document to learn from")
+        return OrdinalModel((0,), np.zeros(0), np.zeros(0, np.int64), np.zeros(0))
     grades, grade = np.unique(rows["grade"].to_numpy(), return_inverse=True)
     lists = rows["features"].combine_chunks()
     feature = lists.flatten().to_numpy()
@@ -112,7 +115,7 @@ def fit_grades(documents: DataFrame, ratings: DataFrame, max_rows: int = MAX_TRA
     error = np.sqrt(np.maximum(overall * (1 - overall), 1e-9)[None] * (1 / size[:, None] + 1 / len(grade)))
     distance = np.abs(counts / size[:, None] - overall).max(axis=0, initial=0, where=counts.sum(axis=0) >= 3) if len(grades) > 1 else overall * 0
     strength = distance / error.min(axis=0)
-    features = np.sort(np.argsort(-strength, kind="stable")[:MAX_FEATURES])
+    features = np.sort(np.argsort(-strength, kind="stable")[:max_features])
     features = features[strength[features] > 4]
     place = np.full(1 << HASH_BITS, -1)
     place[features] = np.arange(len(features))

@@ -106,6 +106,32 @@ def test_credentials_of_letters_only_are_replaced():
     assert pseudonyms.replace_personal_data(f"{text} 1", KEY) == (f"{new} 1", 1)
 
 
+@pytest.mark.parametrize(
+    ("text", "pattern"),
+    [  # personal data made up for the test, in braces
+        ("an {иван.петров}@mail.example", r"[\u0430-\u04FF]{4}\.[\u0430-\u04FF]{6}"),
+        ("an {Zoë.Ünal}@mail.example", r"[A-Z][a-z][^\x00-\x7F]\.[^\x00-\x7F][a-z]{3}"),
+        ("password: {hunter2hunter2}", r"[a-z]{6}\d[a-z]{6}\d"),
+        ("пароль password={Секрет12}", r"\w{6}\d\d"),
+        ("call {0170-1234567}.", r"\d{4}-\d{7}"),
+        ("from {2001:db8:85a3::8a2e:370:7334} on", r"[0-9a-f:]+"),
+        ("key AKIA{IOSFODNN7EXAMPLE} here", r"[A-Z]{8}\d[A-Z]{7}"),
+        ("at 12:30:45, std::map a::b, password: optional, 1.2.3", None),
+    ],
+)
+def test_no_value_stays_in_clear(text, pattern):
+    before, value, after = re.split(r"[{}]", text) if pattern else (text, "", "")
+    new, replaced = pseudonyms.replace_personal_data(before + value + after, KEY)
+    own = new[len(before) : len(new) - len(after)]
+    assert new == before + own + after and replaced == bool(pattern)
+    assert own == value if pattern is None else own != value and re.fullmatch(pattern, own)
+
+
+def test_letters_of_one_script_are_permuted_one_to_one():
+    found = {pseudonyms._characters(chr(n), KEY, "test") for n in range(0x430, 0x450)} | {pseudonyms._characters(c, KEY, "test") for c in "éüxyz"}
+    assert len(found) == 37
+
+
 @pytest.mark.parametrize("size", [2, 10, 1000, 12345])
 def test_permutations_are_one_to_one(size):
     assert sorted(pseudonyms.permuted(i, size, KEY, "test") for i in range(size)) == list(range(size))
@@ -184,5 +210,4 @@ def test_quality_model_reads_nulls(spark):
     grades = spark.createDataFrame([(i, int(i < 40)) for i in range(80)] + [(None, 1), (80, None)], "doc_id long, grade int")
     got = {r.doc_id: r.expected_grade for r in quality_model.predict_grades(texts, quality_model.fit_grades(texts, grades)).collect()}
     assert len(got) == 82 and got[0] > 0.6 > 0.4 > got[40]
-    with pytest.raises(ValueError, match="no rated document"):
-        quality_model.fit_grades(texts, grades.limit(0))
+    assert (quality_model.fit_grades(texts, grades.limit(0))).grades == (0,)
