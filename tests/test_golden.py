@@ -72,3 +72,15 @@ def test_single_shuffle_up_to_increments(spark):
     plan = land.increments._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_rows_that_differ_only_in_where_a_blank_lies_conflict(spark):
+    # Made-up rows of one series: the same cells but for the place of the missing one.
+    rows = [("X", "Dland", None, None, "5", None, "5", "6"), ("X", "Dland", None, None, "5", "5", None, "6")]
+    for extra in (rows, rows[::-1]):
+        tables = golden_tables(spark, extra_2020=extra)
+        assert stage.stage_long_table(tables).where("country_region = 'Dland'").count() == 0
+        (found,) = stage.conflicting_series(tables).collect()
+        assert (found.province_state, found.n_rows, found.n_distinct) == ("X", 2, 2)
+        days = {str(r.report_date): (r.lowest, r.highest, r.cumulative) for r in stage.recover_conflicting_series(tables).collect()}
+        assert days == {"2020-11-30": (5, 5, 5), "2020-12-01": (5, 5, 5), "2020-12-30": (5, 5, 5), "2020-12-31": (6, 6, 6)}
