@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-from functools import lru_cache
-from tempfile import TemporaryFile
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
+from pyarrow import parquet
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.llm.batches import byte_list, chunks, passed_on, with_carried
+from strata.session import run_folder
 
 CHUNK_BYTES = 4_000_000
 WINDOW = 10  # words
@@ -27,39 +29,47 @@ def normal_words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(_NORMAL).split()
 
 
-def _parts(items: Iterable[tuple[str | None, bytes]], window: int, size: int) -> Iterator[list[tuple[str | None, bytes]]]:
-    """The items in lists of about `size` bytes of text; longer texts are cut so that each window is whole in one piece."""
-    part, held = [], 0
-    for item, text in items:
-        pieces = [text]
-        if len(text) > size and len(words := normal_words(text)) > window:
-            step = max(1, len(words) * size // len(text))
-            pieces = [b" ".join(words[at : at + step + window - 1]) for at in range(0, len(words) - window + 1, step)]
-        for piece in pieces:
-            if part and held + len(piece) > size:
-                yield part
-                part, held = [], 0
-            part.append((item, piece))
-            held += len(piece)
-    if part:
-        yield part
-
-
-@lru_cache(maxsize=1)
-def _automaton(items: tuple[bytes | None, ...], window: int) -> ahocorasick.Automaton | None:
-    """Finds each window of each item; its values are (length, the items that have it)."""
-    owners: dict[bytes, set[int]] = {}
-    for number, text in enumerate(items):
-        words = normal_words(text)
-        for at in range(max(1, len(words) - window + 1) if words else 0):
-            owners.setdefault(b" ".join(words[at : at + window]), set()).add(number)
-    if not owners:
-        return None
-    found = ahocorasick.Automaton()
-    for run, having in owners.items():  # one character for each byte; the spaces keep matches to whole words
-        found.add_word(f" {run.decode('latin-1')} ", (len(run) + 2, tuple(having)))
-    found.make_automaton()
-    return found
+def _pieces(text: bytes, window: int, size: int) -> list[bytes]:
+    """The text, or pieces of about `size` bytes if it is longer, with each window whole in one piece."""
+    if len(text) <= size or len(words := normal_words(text)) <= window:
+        return [text]
+    step = max(1, len(words) * size // len(text))
+    return [b" ".join(words[at : at + step + window - 1]) for at in range(0, len(words) - window + 1, step)]
+
+
+class Searcher:
+    """An automaton that finds each window of each (item_id, text)."""
+
+    def __init__(self, items: Iterable[tuple[str | None, bytes]], window: int):
+        owners: dict[bytes, set[str | None]] = {}
+        for item, text in items:
+            words = normal_words(text)
+            for at in range(max(1, len(words) - window + 1) if words else 0):
+                owners.setdefault(b" ".join(words[at : at + window]), set()).add(item)
+        self._automaton = ahocorasick.Automaton()
+        for run, having in owners.items():  # one character for each byte; the spaces keep matches to whole words
+            self._automaton.add_word(f" {run.decode('latin-1')} ", (len(run) + 2, tuple(having)))
+        if owners:
+            self._automaton.make_automaton()
+
+    def find(self, text: bytes | None) -> tuple[np.ndarray, set[str]] | None:
+        """For each word of the text, whether it lies inside a match, and the ids found; None without a match."""
+        normal = f" {b' '.join(normal_words(text)).decode('latin-1')} "
+        matches = list(self._automaton.iter(normal)) if len(self._automaton) else []
+        if not matches:
+            return None
+        return _hit_words(normal, matches), {item for _, (_, having) in matches for item in having if item is not None}
+
+
+_last: dict[object, Searcher] = {}  # the searcher that this Python worker used last
+
+
+def _searcher(source: object, items: Callable[[], Iterable[tuple[str | None, bytes]]], window: int) -> Searcher:
+    """The searcher of a source of items; tasks that share a worker build it once, and the last one is freed before."""
+    if (source, window) not in _last:
+        _last.clear()
+        _last[source, window] = Searcher(items(), window)
+    return _last[source, window]
 
 
 def _hit_words(normal: str, matches: list) -> np.ndarray:
@@ -84,41 +94,76 @@ def _spans(text: bytes, hit: np.ndarray) -> list[dict]:
     return [{"first": int(chars[starts[a]]), "past": int(chars[ends[b - 1]])} for a, b in zip(turns[::2], turns[1::2], strict=True)]
 
 
-#: By number of the document: one bit for each word, set inside matches, and the ids of the items found.
-Marks = dict[int, tuple[np.ndarray, set[str]]]
+_KINDS = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct({"first": pa.int64(), "past": pa.int64()})))
+_FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<first: long, past: long>>"
+
 
+def _described(batch: pa.RecordBatch, found: Iterable[tuple[np.ndarray, set[str]] | None]) -> pa.RecordBatch:
+    """The batch without its texts, with what was found in each."""
+    rows = []
+    for text, match in zip(byte_list(batch.column("text")), found, strict=True):
+        hit, items = match or (np.zeros(0, bool), ())
+        rows.append((len(normal_words(text)), int(hit.sum()), sorted(items), _spans(text, hit) if match else []))
+    own, names = passed_on(batch)
+    columns = [pa.array(c, kind) for c, kind in zip(zip(*rows, strict=True), _KINDS, strict=True)]
+    return pa.RecordBatch.from_arrays([*own, *columns], [*names, "n_words", "n_hit", "items", "spans"])
 
-def _mark(marks: Marks, batches: Iterable[pa.RecordBatch], part: list[tuple[str | None, bytes]], window: int) -> Iterator[pa.RecordBatch]:
-    """Passes the batches on once the matches of one part of the benchmark are added to the marks."""
-    automaton = _automaton(tuple(text for _, text in part), window)
-    number = 0
-    for batch in batches:
-        for number, text in enumerate(byte_list(batch.column("text")) if automaton else (), number):
-            normal = f" {b' '.join(normal_words(text)).decode('latin-1')} "
-            if matches := list(automaton.iter(normal)):
-                bits = np.packbits(_hit_words(normal, matches))
-                before, items = marks.get(number, (bits, set()))
-                items.update(part[i][0] for i in {i for _, (_, having) in matches for i in having} if part[i][0] is not None)
-                marks[number] = bits | before, items
-        number += 1
-        yield batch
 
+def _write_parts(items: DataFrame, window: int, part_bytes: int, parts: int) -> str:
+    """Deal the items to `parts` tables of bounded size in the shared checkpoint folder; returns their folder."""
 
-def _stored(file, batches: Iterable[pa.RecordBatch]) -> None:
-    """Writes the batches to the file."""
-    writer = None
-    for batch in batches:
-        writer = writer or pa.ipc.new_stream(file, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd"))
-        writer.write_batch(batch)
-    if writer:
-        writer.close()
+    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in chunks(batches, "text", CHUNK_BYTES):
+            texts = zip(batch.column("item_id").to_pylist(), byte_list(batch.column("text")), strict=True)
+            pieces = [(item, piece) for item, text in texts for piece in _pieces(text, window, max(1, part_bytes // 8))]
+            ids, texts = zip(*pieces, strict=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.string()), pa.array(texts, pa.binary())], ["item_id", "text"])
 
+    folder = run_folder(items.sparkSession, "benchmark")
+    pieces = items.mapInArrow(cut, "item_id string, text binary").distinct()
+    pieces = pieces.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)).cast("int"))
+    pieces.repartition("part").write.partitionBy("part").parquet(folder)
+    return folder
 
-def _read_again(file) -> Iterator[pa.RecordBatch]:
-    """The batches that `_stored` wrote."""
-    if file.tell():
-        file.seek(0)
-        yield from pa.ipc.open_stream(file)
+
+def _marks(rows: DataFrame, folder: str, number: int, window: int) -> DataFrame:
+    """digest, bits (one for each word, set inside matches) and items of the texts that hold windows of one part."""
+
+    def items() -> Iterable[tuple[str | None, bytes]]:
+        store, top = FileSystem.from_uri(f"{folder}/part={number}")
+        if store.get_file_info(top).type == FileType.Directory:
+            for file in store.get_file_info(FileSelector(top)):
+                if file.base_name.endswith(".parquet"):
+                    with store.open_input_file(file.path) as data:
+                        table = parquet.read_table(data, columns=["item_id", "text"])
+                    yield from zip(table["item_id"].to_pylist(), table["text"].to_pylist(), strict=True)
+
+    def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        searcher = _searcher((folder, number), items, window)
+        for batch in chunks(batches, "text", CHUNK_BYTES):
+            found = [searcher.find(text) for text in byte_list(batch.column("text"))]
+            hits = [(d, np.packbits(f[0]).tobytes(), sorted(f[1])) for d, f in zip(batch.column("digest").to_pylist(), found, strict=True) if f]
+            if hits:
+                kinds = (pa.string(), pa.binary(), pa.list_(pa.string()))
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*hits, strict=True), kinds, strict=True)]
+                yield pa.RecordBatch.from_arrays(columns, ["digest", "bits", "items"])
+
+    found = rows.select("digest", "text").mapInArrow(search, "digest string, bits binary, items array<string>")
+    return found.withColumn("part", F.lit(number))
+
+
+def _joined(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Describe texts by the marks of all parts."""
+    for batch in chunks(batches, "text", CHUNK_BYTES):
+        found = []
+        for text, marks in zip(byte_list(batch.column("text")), batch.column("marks").to_pylist(), strict=True):
+            if not marks:
+                found.append(None)
+                continue
+            bits = np.bitwise_or.reduce([np.frombuffer(m["bits"], np.uint8) for m in marks])
+            hit = np.unpackbits(bits, count=len(normal_words(text))).astype(bool)
+            found.append((hit, {item for m in marks for item in m["items"]}))
+        yield _described(batch.drop_columns(["marks"]), found)
 
 
 def find_benchmark_text(
@@ -129,58 +174,36 @@ def find_benchmark_text(
     `documents` has doc_id (long) and text, `benchmark` item_id and text; of the other columns, the
     document column named by `carry` is returned too. Every run
     of `window` words of an item is looked for, or all words of a shorter item; case, punctuation and spacing
-    don't count. One automaton for each `part_bytes` of benchmark text reads each document once. Returns for each document doc_id,
+    don't count. Returns for each document doc_id,
     n_words, n_hit (words inside a match), items (ids found, as sorted strings) and spans (stretches of matched
     words as character offsets of the text).
 
     Null texts have no words, and items without words are never found. Items that repeat an id count once; an item
-    without an id marks words and isn't named. The benchmark is sent to every task. If it has several parts, a task
-    keeps its documents in a temporary file and has one automaton at a time.
+    without an id marks words and isn't named.
+
+    A benchmark of up to `part_bytes` is sent to every task, and one automaton reads each document once. A larger one
+    is dealt to parts of about that size in the shared checkpoint folder. Each part reads the documents once, and
+    the marks of all parts meet by the text's digest; texts without a match aren't marked.
     """
-    spark = documents.sparkSession
     items = benchmark.select(F.col("item_id").cast("string").alias("item_id"), "text").where("text IS NOT NULL")
-    found_items = ((r.item_id, r.text.encode()) for r in items.collect())
-    shared = [spark.sparkContext.broadcast(part) for part in _parts(found_items, window, part_bytes)]
-
-    def described(batches: Iterable[pa.RecordBatch], marks: Marks) -> Iterator[pa.RecordBatch]:
-        number = 0
-        for batch in batches:
-            found = []
-            for number, text in enumerate(byte_list(batch.column("text")), number):
-                words = len(normal_words(text))
-                bits, having = marks.pop(number, (None, ()))
-                hit = np.zeros(0, bool) if bits is None else np.unpackbits(bits, count=words).astype(bool)
-                found.append((words, int(hit.sum()), sorted(having), _spans(text, hit) if len(hit) else []))
-            number += 1
-            columns = zip(*found, strict=True)
-            kinds = (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.struct({"first": pa.int64(), "past": pa.int64()})))
-            own, names = passed_on(batch)
-            yield pa.RecordBatch.from_arrays(
-                [*own, *(pa.array(c, kind) for c, kind in zip(columns, kinds, strict=True))],
-                [*names, "n_words", "n_hit", "items", "spans"],
-            )
+    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    rows, schema = with_carried(documents, carry)
+    if size > part_bytes:
+        parts = -(-size // part_bytes)
+        folder = _write_parts(items, window, part_bytes, parts)
+        rows = rows.withColumn("digest", F.sha2("text", 256))
+        marks = reduce(DataFrame.union, [_marks(rows, folder, number, window) for number in range(parts)])
+        marks = marks.groupBy("digest", "part").agg(F.first(F.struct("bits", "items")).alias("mark"))  # copies have the same
+        marks = marks.groupBy("digest").agg(F.collect_list("mark").alias("marks"))
+        return rows.join(marks, "digest", "left").drop("digest").mapInArrow(_joined, schema + _FOUND)
+    shared = documents.sparkSession.sparkContext.broadcast([(r.item_id, r.text.encode()) for r in items.collect()])
 
     def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marks: Marks = {}
-        batches = chunks(batches, "text", CHUNK_BYTES)
-        if len(shared) < 2:
-            for part in shared:
-                batches = _mark(marks, batches, part.value, window)
-            yield from described(batches, marks)
-            return
-        with TemporaryFile() as file:
-            _stored(file, batches)
-            for part in shared:
-                _automaton.cache_clear()  # frees the last part's before the next is built
-                for _ in _mark(marks, _read_again(file), part.value, window):
-                    pass
-            _automaton.cache_clear()
-            yield from described(_read_again(file), marks)
+        searcher = _searcher(tuple(shared.value), lambda: shared.value, window)
+        for batch in chunks(batches, "text", CHUNK_BYTES):
+            yield _described(batch, [searcher.find(text) for text in byte_list(batch.column("text"))])
 
-    rows, schema = with_carried(documents, carry)
-    return rows.mapInArrow(
-        search, schema + "n_words long, n_hit long, items array<string>, spans array<struct<first: long, past: long>>"
-    )
+    return rows.mapInArrow(search, schema + _FOUND)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
