@@ -22,15 +22,15 @@ from strata.llm.spans import RangeHasher, mix, runs, sliding_minimum
 
 ANCHOR = 32
 CHUNK_BYTES = 2_000_000  # text handled at once; bounds a task's memory
-INDEX_BYTES = 1_500_000  # text of one index, unless one anchor has more
+INDEX_BYTES = 1_500_000  # text of one index, about
 BUCKETS_PER_PARTITION = 16
 _NO_ID = np.iinfo(np.int64).min  # owner of text that needs no answer
 
 
-def _stretches(texts: list[bytes], length: int) -> tuple[np.ndarray, ...]:
+def _stretches(texts: list[bytes], length: int, anchor: int = ANCHOR) -> tuple[np.ndarray, ...]:
     """For each stretch of strings with one anchor: its text's number, first and past byte there, and the anchor's hash."""
     buffer = np.frombuffer(bytes([SEPARATOR]).join(texts), np.uint8)
-    least = sliding_minimum(RangeHasher(buffer).fixed(ANCHOR), length - ANCHOR + 1)
+    least = sliding_minimum(RangeHasher(buffer).fixed(anchor), length - anchor + 1)
     sizes = np.array([len(t) for t in texts])
     begins = np.concatenate(([0], np.cumsum(sizes + 1)[:-1]))
     turns = np.zeros(len(least) + length + 2, np.int8)  # where strings that lie in one text start and stop
@@ -104,10 +104,40 @@ def _repeated_parts(texts: list[bytes], length: int) -> list[tuple[int, int, int
     return list(zip(text.tolist(), (at[first] - begins[text]).tolist(), (at[last] - begins[text] + length).tolist(), strict=True))
 
 
+Place = tuple[int, int, int]  # owner, first and past byte
+
+
+def _small_groups(group: dict[bytes, list[Place]], length: int, found: list[Place], anchor: int = ANCHOR) -> Iterator[dict[bytes, list[Place]]]:
+    """The stretches of one anchor in groups that fit an index; adds the places of equal stretches to `found`.
+
+    Stretches that are too many for one index are cut again, by longer anchors. What they share then falls into equal
+    stretches, and what differs into groups of its own. With anchors as long as the strings, only equal ones meet.
+    """
+    found += [place for places in group.values() if len(places) > 1 for place in places]
+    if len(group) == 1 or anchor == length or sum(map(len, group)) <= INDEX_BYTES:
+        yield group
+        return
+    anchor = (anchor + length + 1) // 2
+    finer: dict[int, dict[bytes, list[Place]]] = {}
+    texts, held = [], 0
+    for number, text in enumerate(group, 1):
+        texts.append(text)
+        held += len(text)
+        if held < CHUNK_BYTES and number < len(group):
+            continue
+        for i, first, past, key in zip(*(a.tolist() for a in _stretches(texts, length, anchor)), strict=True):
+            places = group[texts[i]]
+            owner, begin, _ = places[0] if len(places) == 1 else (_NO_ID, 0, 0)
+            finer.setdefault(key, {}).setdefault(texts[i][first:past], []).append((owner, begin + first, begin + past))
+        texts, held = [], 0
+    while finer:
+        yield from _small_groups(finer.popitem()[1], length, found, anchor)
+
+
 def _match(length: int):
     def match(table: pa.Table) -> pa.Table:
         known = [np.empty((3, 0), np.int64)]
-        anchors: dict[int, dict[bytes, list[tuple[int, int, int]]]] = {}
+        anchors: dict[int, dict[bytes, list[Place]]] = {}
         for pieces, packed in zip(table["pieces"].to_pylist(), table["packed"].to_pylist(), strict=True):
             data = zstandard.decompress(packed)
             if not pieces:
@@ -119,9 +149,9 @@ def _match(length: int):
                 text = data[at : at + past - first]
                 at += past - first
                 anchors.setdefault(anchor, {}).setdefault(text, []).append((owner, first, past))
-        found: list[tuple[int, int, int]] = []
+        found: list[Place] = []
         texts: list[bytes] = []
-        places: list[tuple[int, int, int]] = []
+        places: list[Place] = []
         size = 0
 
         def search() -> None:
@@ -129,8 +159,7 @@ def _match(length: int):
                 owner, begin, _ = places[text]
                 found.append((owner, begin + first, begin + past))
 
-        for group in anchors.values():
-            found += [place for places_ in group.values() if len(places_) > 1 for place in places_]
+        for group in (small for group in anchors.values() for small in _small_groups(group, length, found)):
             asked = [text for text, own in group.items() if len(own) == 1 and own[0][0] != _NO_ID]
             if asked and (len(group) > 1 or _may_recur(asked[0], length)):
                 texts += group
