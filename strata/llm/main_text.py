@@ -62,11 +62,23 @@ region heading words links words_before links_before words_after links_after art
 0 1 3 0.0 70 0.0 20 0.0 0
 0 0 8 0.2 55 0.0 0 0.0 0
 0 0 120 0.0 80 0.0 5 1.0 0
+0 0 44 0.0 21 0.0 37 0.0 0
+0 0 28 0.0 44 0.0 52 0.0 0
+0 0 17 0.1 33 0.0 90 0.0 0
+0 1 6 0.0 12 0.0 48 0.0 0
+0 1 2 0.0 64 0.0 31 0.0 0
+0 0 75 0.0 2 0.0 18 0.2 0
+0 0 22 0.0 15 0.0 11 0.0 0
+0 0 51 0.0 9 0.0 0 0.0 0
 1 0 4 0.0 1 1.0 12 0.0 0
 1 0 25 0.0 2 1.0 8 0.0 0
 1 0 2 1.0 3 1.0 9 0.0 0
 1 1 5 0.0 40 0.0 6 1.0 0
 1 0 70 0.0 60 0.0 3 0.0 0
+1 0 33 0.0 18 0.0 41 0.0 0
+1 1 4 0.0 55 0.0 26 0.0 0
+1 0 19 0.0 4 0.0 36 0.0 0
+1 0 48 0.1 33 0.0 15 0.0 0
 2 0 1 1.0 0 0.0 1 1.0 0
 2 0 2 1.0 2 1.0 3 1.0 0
 2 0 6 0.9 3 1.0 5 0.8 0
@@ -86,6 +98,31 @@ region heading words links words_before links_before words_after links_after art
 2 0 38 0.2 66 0.0 4 1.0 1
 2 0 150 0.0 3 1.0 2 1.0 1
 2 0 19 0.0 40 0.1 28 0.0 1
+2 0 7 1.0 45 0.0 6 1.0 0
+2 0 9 1.0 7 1.0 5 1.0 0
+2 0 6 1.0 9 1.0 4 0.0 0
+2 0 5 1.0 62 0.0 3 0.0 0
+2 0 10 1.0 31 0.0 2 1.0 0
+2 0 1 1.0 24 0.0 2 1.0 0
+2 0 2 1.0 1 1.0 5 0.0 0
+2 0 1 1.0 1 1.0 33 0.0 0
+2 1 3 0.0 2 1.0 12 0.0 1
+2 1 6 0.0 1 1.0 18 0.0 1
+2 1 2 0.0 37 0.0 15 0.0 1
+2 0 12 0.0 3 0.0 0 0.0 1
+2 0 14 0.0 6 0.0 4 0.0 1
+2 0 11 0.0 2 0.0 1 1.0 1
+2 0 5 0.0 41 0.0 7 0.0 1
+2 0 7 0.0 5 0.0 9 0.0 1
+2 0 26 0.3 13 0.0 17 0.0 1
+2 0 55 0.0 40 0.0 8 1.0 1
+2 0 31 0.0 12 0.0 9 1.0 1
+2 0 68 0.1 5 0.0 7 1.0 1
+2 0 13 0.0 29 0.0 10 1.0 1
+2 0 9 0.0 44 0.0 3 0.0 1
+2 0 4 0.0 35 0.0 3 1.0 0
+2 0 3 0.0 58 0.0 2 1.0 0
+2 0 4 0.0 8 1.0 2 1.0 0
 3 1 6 0.0 9 0.0 30 0.0 1
 3 1 2 0.0 14 0.0 0 0.0 1
 3 0 1 0.0 40 0.0 25 0.0 1
@@ -96,10 +133,29 @@ region heading words links words_before links_before words_after links_after art
 3 0 12 0.5 90 0.0 31 0.0 1
 3 0 2 0.0 31 0.0 7 0.2 1
 3 0 17 0.1 4 1.0 8 0.1 1
-3 0 4 1.0 60 0.0 5 1.0 0
-3 0 5 1.0 4 1.0 6 1.0 0
-3 0 6 1.0 5 1.0 9 0.1 0
-3 0 3 1.0 12 0.0 22 0.0 0
+3 0 4 0.0 22 0.0 2 1.0 1
+3 0 2 0.0 35 0.0 1 1.0 1
+3 0 5 0.0 2 1.0 0 0.0 1
+3 0 3 0.0 1 0.0 2 0.0 1
+3 1 5 1.0 4 0.0 38 0.0 1
+3 1 2 1.0 1 1.0 44 0.0 1
+3 1 3 1.0 0 0.0 9 1.0 1
+3 0 16 1.0 35 0.0 48 0.0 1
+3 0 5 1.0 41 0.0 27 0.0 1
+3 0 3 1.0 52 0.0 36 0.0 1
+3 0 7 1.0 1 0.0 9 1.0 1
+3 0 9 1.0 7 1.0 6 1.0 1
+3 0 6 1.0 9 1.0 8 1.0 1
+3 0 8 0.9 6 1.0 0 0.0 1
+3 0 5 1.0 4 1.0 4 1.0 1
+3 0 4 1.0 5 1.0 1 1.0 1
+3 0 5 1.0 1 0.0 4 1.0 1
+3 0 1 1.0 1 1.0 1 1.0 0
+3 0 2 1.0 1 1.0 2 1.0 0
+3 0 1 1.0 2 1.0 3 1.0 0
+3 0 3 1.0 2 1.0 1 1.0 0
+3 0 2 1.0 30 0.0 2 1.0 0
+3 0 1 1.0 45 0.0 1 1.0 0
 """
 
 
