@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from xxhash import xxh64_intdigest
 
@@ -68,6 +69,26 @@ def test_index_finds_every_repeated_position(seed):
         at += len(s) + 1
 
 
+def test_stretches_too_many_for_one_index(monkeypatch):
+    rng = random.Random(11)
+    base = [rng.choice("abcdefgh") for _ in range(300)]
+    texts = []
+    for _ in range(60):  # near copies that differ close to one anchor, and a few equal ones
+        own = list(base)
+        for at in rng.sample(range(300), rng.randint(0, 3)):
+            own[at] = rng.choice("xyz")
+        texts.append("".join(own).encode())
+    texts += [b"a" * 900, b"a" * 70]
+    monkeypatch.setattr(suffix_dedup, "INDEX_BYTES", 500)
+    monkeypatch.setattr(suffix_dedup, "CHUNK_BYTES", 2000)
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [i], "text": [t.decode()]}) for i, t in enumerate(texts)]
+    found = suffix_dedup._match(70)(pa.Table.from_batches(suffix_dedup._pack(70, 1)(batches))).to_pylist()
+    counts = Counter(t[k : k + 70] for t in texts for k in range(len(t) - 69))
+    for i, own in enumerate(texts):
+        wanted = {k + j for k in range(len(own) - 69) if counts[own[k : k + 70]] > 1 for j in range(70)}
+        assert {at for r in found if r["doc_id"] == i for at in range(r["first"], r["past"])} == wanted
+
+
 def test_empty_tables(spark):
     none = frame(spark, [])
     assert substring_dedup.remove_repeated_windows(none).count() == 0

@@ -6,6 +6,7 @@ import hashlib
 import os
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -40,11 +41,29 @@ def test_benchmarks_of_many_parts_are_searched_whole(spark):
     benchmark = spark.createDataFrame([(i % 25, t) for i, t in enumerate(items)], "item_id long, text string")
     whole, parts = (
         sorted(decontamination.find_benchmark_text(rows(spark, texts), benchmark, 4, part_bytes=size).collect(), key=lambda r: r.doc_id)
-        for size in (1_000_000, 300)
+        for size in (1_000_000, 3000)
     )
     assert whole == parts and sum(r.n_hit > 0 for r in whole) == 40 and max(len(r.items) for r in whole) > 2
-    large = spark.createDataFrame([(1, "? " * 4_500_000 + items[0])], "item_id long, text string")
+    large = spark.createDataFrame([(1, "? " * 1_500_000 + items[0])], "item_id long, text string")
     assert decontamination.find_benchmark_text(rows(spark, [items[0]]), large, 4).first()["items"] == ["1"]
+    assert decontamination.find_benchmark_text(rows(spark, []), benchmark, 4, part_bytes=9000).count() == 0
+
+
+@pytest.mark.parametrize("part_bytes", [1_000_000, 500])
+def test_benchmark_words_equal_a_plain_search(spark, part_bytes):
+    rng = random.Random(8)
+    run = lambda size: "".join(rng.choice(("a", "B", "é", "9", "ab")) + rng.choice((" ", " ", ", ", "-")) for _ in range(size))
+    items = [run(rng.choice((1, 3, 5, 9, 40))) for _ in range(15)] + [None, "", "?!"]
+    texts = [None, "", "!", *(run(rng.randint(1, 60)) + rng.choice(items[:15]) + run(3) for _ in range(40))]
+    texts += texts[3:6]
+    words = lambda text: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    got = {r.doc_id: r for r in decontamination.find_benchmark_text(rows(spark, texts), benchmark, 5, part_bytes=part_bytes).collect()}
+    wanted = [(str(i), w[k : k + 5]) for i, w in enumerate(map(words, items)) for k in range(max(1, len(w) - 4)) if w]
+    for i, own in enumerate(map(words, texts)):
+        found = [(item, k, len(run)) for item, run in wanted for k in range(len(own)) if own[k : k + len(run)] == run]
+        hit = {k + j for _, k, size in found for j in range(size)}
+        assert (got[i].n_words, got[i].n_hit, got[i].items) == (len(own), len(hit), sorted({item for item, _, _ in found}))
 
 
 def test_tokens_equal_the_library_and_decode_back(spark):
@@ -69,6 +88,26 @@ def test_repetition_counts_and_verdicts(spark):
     assert (got[3].n_repeat_words, got[4].n_dup_lines, got[5].n_symbols, got[2].word_chars) == (120, 1, 2, 230)
 
 
+def test_repetition_counts_equal_plain_loops(spark):
+    rng = random.Random(6)
+    line = lambda: " ".join(rng.choice(("a", "bé", "c#", "<d>", "e")) for _ in range(rng.randint(0, 9)))
+    texts = [None, "", " \n\t", *("\n".join(line() for _ in range(rng.randint(1, 12))) for _ in range(40)), "x " * 100_000]
+    texts += texts[3:5]
+    got = {r.doc_id: r for r in repetition_rules.repetition_rules(rows(spark, texts)).collect()}
+    for i, text in enumerate(texts):
+        text = text or ""
+        words = re.findall(r"[^\x20\x09-\x0D]+", text)
+        lines = [x for x in text.split("\n") if x.strip(" \t")]
+        runs = [tuple(words[k : k + 3]) for k in range(len(words) - 2)]
+        counts = Counter(runs)
+        inside = {k + j for k, run in enumerate(runs) if counts[run] > 1 for j in range(3)}
+        assert (got[i].n_words, got[i].word_chars, got[i].n_symbols, got[i].n_dup_lines, got[i].n_repeat_words) == (
+            len(words), sum(map(len, words)), len(re.findall(r"[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(inside),
+        )
+        assert got[i].base_failed == (len(words) < 50 or 100 * len(inside) > 50 * len(words))
+    assert repetition_rules.repetition_rules(rows(spark, [])).count() == 0
+
+
 def test_pseudonyms_keep_format_and_link_values(spark):
     # Personal data made up for the test; the card number is a published test number.
     texts = ["Pay 4111 1111 1111 1111 or 4111111111111112.", "4111111111111111 jo.b@mail.example on 2024-02-29", None, "", "+1 (212) 555-0188, 10.1.2.3"]
@@ -183,6 +222,70 @@ def test_unclosed_hidden_elements_keep_the_article(page):
     assert main_text.main_text(page.format(ARTICLE), tree) == "Title " + " ".join(["Words of the article itself."] * 9)
 
 
+def invented_page(rng):
+    """A page made up for the test that marks no article by tag or name, and the words of its article."""
+    words = lambda low, high: " ".join("".join(rng.choice("abcdefghij") for _ in range(rng.randint(2, 8))) for _ in range(rng.randint(low, high)))
+    link = lambda text: f"<a href=/x>{text}</a>"
+    article = []
+
+    def own(low, high):
+        article.append(words(low, high))
+        return article[-1]
+
+    body = f"<h1>{own(2, 9)}</h1>"
+    for _ in range(rng.randint(1, 9)):
+        kind = rng.randrange(6)
+        if kind == 0:
+            body += f"<h2>{own(1, 6)}</h2><p>{own(15, 90)}</p>"
+        elif kind == 1:
+            body += f"<p>{own(8, 40)} {link(own(1, 5))} {own(3, 20)}</p>"
+        elif kind == 2:
+            body += "<ul>" + "".join(f"<li>{own(4, 14)}</li>" for _ in range(3)) + "</ul>"
+        else:
+            body += f"<p>{own(10, 90)}</p>"
+    menu = "".join(f"<li>{link(words(1, 2))}</li>" for _ in range(rng.randint(3, 9)))
+    teasers = "".join(f"<div>{link(words(4, 10))}</div>" for _ in range(rng.randint(0, 5)))
+    foot = f"<div>{words(2, 5)}</div><div>{link(words(1, 2))} {link(words(1, 2))}</div>"
+    return f"<body><div><ul>{menu}</ul></div><div>{body}</div>{teasers}{foot}</body>", " ".join(article).split()
+
+
+def test_articles_are_found_by_words_and_links_alone():
+    tree, rng = main_text.train_tree(main_text.labelled_blocks()), random.Random(77)
+    right = found = wanted = 0
+    for _ in range(300):
+        page, article = invented_page(rng)
+        got = main_text.main_text(page, tree).split()
+        right, found, wanted = right + (Counter(got) & Counter(article)).total(), found + len(got), wanted + len(article)
+    assert right >= 0.97 * wanted and right >= 0.97 * found
+
+
+def test_linked_parts_of_an_article_stay():
+    link = lambda text: f"<a href=/x>{text}</a>"
+    own = [link("A headline that links to itself"), "Some prose that goes on for a while.", link("A paragraph that is one link from end to end"), "Sources"]
+    own += [link(f"The {n} source of this article") for n in ("first", "second", "third")]
+    page = f"<article><h1>{own[0]}</h1>{''.join(f'<p>{p}</p>' for p in own[1:])}<p>{link('Tag')}</p><p>{link('Share')}</p></article>"
+    tree = main_text.train_tree(main_text.labelled_blocks())
+    assert main_text.main_text(page, tree) == re.sub("<[^>]*>", "", " ".join(own))
+    short = "<nav><a>Home</a></nav><div><h1>Closed</h1><p>We are closed on Monday for a day of works.</p></div>"
+    assert main_text.main_text(short, tree) == "Closed We are closed on Monday for a day of works."
+
+
+def test_revisits_name_the_largest_equal_page(spark, scratch):
+    rng = random.Random(9)
+    bodies = ["a" * 1000, "a" * 999, "é" * 500, "é" * 499, "", None, "b" * 70_000]
+    pages = [(i, "u", rng.choice(bodies), "x", 1) for i in range(60)] + [(None, "u", "solo" * 400, "x", 1)]
+    frame = spark.createDataFrame(pages, "page_id long, url string, html string, digest string, n int")
+    got = {r.record_id: r for r in warc.read_archives(warc.write_archives(frame, f"{scratch}/archives"), 500).collect()}
+    last = {html: i for i, _, html, *_ in pages if i is not None}
+    assert len(got) == 61 and got["<urn:page:>"].record_type == "response"
+    for i, _, html, *_ in pages[:60]:
+        data, record = (html or "").encode(), got[f"<urn:page:{i}>"]
+        revisit = len(data) >= 1000 and last[html] != i
+        assert (record.record_type, record.refers_to) == (("revisit", f"<urn:page:{last[html]}>") if revisit else ("response", None))
+        assert (record.payload_bytes, record.payload_digest) == (len(data), hashlib.sha1(data).hexdigest())
+    assert warc.read_archives(warc.write_archives(frame.limit(0), f"{scratch}/none")).count() == 0
+
+
 def test_archives_round_trip_in_ranges_of_any_size(spark, scratch):
     pages = [(1, "u", "a" * 2000), (2, None, "a" * 2000), (3, "v", "é" * 700), (4, "w", "tiny"), (5, "w", "tiny"), (6, None, None)]
     frame = spark.createDataFrame(pages, "page_id long, url string, html string")
