@@ -171,7 +171,7 @@ def account_for_raw_rows(tables: list[YearTable]) -> DataFrame:
         F.sum(F.when(~kept, F.col("n_rows"))).alias("n_conflicting"),
         F.sum(F.when(kept, F.col("n_rows") - 1)).alias("n_repeated"),
         F.count_if(kept).alias("n_kept"),
-        F.sum(F.when(kept, F.size(F.filter("cells", lambda c: parse_count(c).isNotNull())))).alias("n_observations"),
+        F.sum(F.when(kept, F.size(F.filter("counts", lambda c: c.isNotNull())))).alias("n_observations"),
     )
     junk = junk_row_counts(tables).withColumnRenamed("n_rows", "n_junk")
     names = counts.sparkSession.createDataFrame([(t.source,) for t in tables], "source_table string")

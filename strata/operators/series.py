@@ -1,10 +1,10 @@
 """Per-series operators over STAGE: observations, increments and series facts.
 
 A series is one (country_region, province_state) pair; a NULL province is a
-value of its own. Every window here is partitioned by the series keys. A
-series holds at most one row per calendar day, so no window partition grows
-with the data set, and STAGE arrives already hash-partitioned by those keys
-(``stage.py``), so these windows add a sort but no shuffle.
+value of its own. A series holds at most one row per calendar day, so neither its
+array of days nor a window by series grows with the data set. Changes between
+observations are taken inside that array (``stage.series_histories``), which costs neither
+a sort nor a shuffle; from STAGE as stored they are taken by a window.
 """
 
 from __future__ import annotations
@@ -24,8 +24,33 @@ def _by_date():
     return Window.partitionBy(*SERIES_KEYS).orderBy("report_date")
 
 
+def observation_pairs(histories: DataFrame) -> DataFrame:
+    """Each observation of ``stage.series_histories`` next to the series' previous one (NULL for the first).
+
+    Columns: keys, report_date, cumulative, previous_date, previous_cumulative.
+    """
+    earlier = F.slice("days", F.lit(1), F.size("days") - 1)
+    none = F.expr("array(CAST(NULL AS struct<report_date: date, cumulative: bigint>))")
+    pairs = F.arrays_zip(F.col("days").alias("day"), F.concat(none, earlier).alias("previous"))
+    return histories.select(*SERIES_KEYS, F.inline(pairs)).select(
+        *SERIES_KEYS, "day.*", F.col("previous.report_date").alias("previous_date"), F.col("previous.cumulative").alias("previous_cumulative")
+    )
+
+
+def pair_increments(pairs: DataFrame) -> DataFrame:
+    """``series_increments`` from each series' pairs of successive observations."""
+    return pairs.select(
+        *SERIES_KEYS,
+        "report_date",
+        F.year("report_date").alias("year"),
+        "cumulative",
+        "previous_cumulative",
+        (F.col("cumulative") - F.coalesce("previous_cumulative", F.lit(0))).alias("increment"),
+    )
+
+
 def series_increments(stage: DataFrame) -> DataFrame:
-    """Per-observation changes of each series' running total, across tables.
+    """Per-observation changes of each series' running total, across tables, from STAGE as stored.
 
     The first observation counts in full (a baseline of 0); downward
     revisions stay as negative changes; days without a value get no row and

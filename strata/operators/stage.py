@@ -3,17 +3,20 @@
 Plan shape, chosen for very large inputs:
 
 1. Each year is projected on its own (no shuffle) into a compact row:
-   trimmed keys, the year, the other non-day cells and an array of the day
-   cells as stored text. The compact row is smaller than the long rows it
-   becomes, since long rows repeat the keys once per day.
+   trimmed keys, the year, a fingerprint of all cells and an array of the day
+   cells' counts. The compact row is smaller than the long rows it becomes, since
+   long rows repeat the keys once per day, and than the cells' text.
 2. The compact rows of all years are aggregated once by series key
    (country, province) into a state of fixed size for each table, merged
    map-side so copies never cross the network. The conflict check, the
-   reshape to long rows and the increments window (``series.py``) all keep
+   reshape to long rows and the pairing of observations all keep
    that hash partitioning, so the pipeline shuffles the data only once.
-3. Day cells become rows through ``posexplode`` of the cell array; the day's
+3. Day cells become rows through ``posexplode`` of the array of counts; the day's
    date is looked up in a literal array of that table's header dates. One
    generator replaces one projection per day column.
+4. Reports on changes pair each observation with the one before it inside the
+   series' arrays, before they become rows. So the long rows, many times the
+   size of the compact ones, are never sorted.
 """
 
 from __future__ import annotations
@@ -37,12 +40,14 @@ def series_rows(table: YearTable) -> DataFrame:
     Columns: source_table, year, raw_country, raw_province, country_region and
     province_state (trimmed keys, empty as NULL), attrs (every other non-day
     cell as text, lat and lon first), cells (the day cells as stored text,
-    in header order), lat and lon (as stored text, NULL in a table without them).
+    in header order), counts (the same cells parsed, NULL where a cell is no count), fingerprint
+    (equal for rows of a series that agree in every cell), lat and lon (as stored text, NULL in
+    a table without them).
     """
     df = table.frame
     extra = [c for c in table.layout.other if c not in KEY_COLUMNS]
     attr_cols = [c for c in ("lat", "lon") if c in df.columns] + extra
-    return df.select(
+    rows = df.select(
         F.lit(table.source).alias("source_table"),
         F.lit(table.year).cast("int").alias("year"),
         F.col("country_region").alias("raw_country"),
@@ -53,6 +58,8 @@ def series_rows(table: YearTable) -> DataFrame:
         F.expr(text_array_sql(table.layout.columns)).alias("cells"),
         *[(F.col(c).cast("string") if c in df.columns else F.lit(None).cast("string")).alias(c) for c in ("lat", "lon")],
     )
+    # A step of its own: one expression for both would build the array of cells in code too long to be compiled well.
+    return rows.withColumns({"counts": F.transform("cells", parse_count), "fingerprint": row_fingerprint("attrs", "cells")})
 
 
 def unpivot_dates(df: DataFrame, keys: list[str], value_name: str = "cell") -> DataFrame:
@@ -94,52 +101,75 @@ def check_days(tables: list[YearTable]) -> None:
                 raise ValueError(f"{day} is a day of both {seen[day]} and {table.source}")
 
 
-def row_fingerprint() -> Column:
-    """Equal for rows of a series that agree in every cell.
+def row_fingerprint(*cells: str) -> Column:
+    """Equal for rows whose arrays of text, in the given columns, agree in every place.
 
     Spark's hash skips NULLs in arrays, so the cells are joined with a mark for NULL to tell where they lie.
     """
-    marked = [F.array_join(c, "\x1f", "\x00") for c in ("attrs", "cells")]
-    return F.xxhash64(*marked)
+    return F.xxhash64(*[F.array_join(c, "\x1f", "\x00") for c in cells])
 
 
-def series_by_table(tables: list[YearTable], with_position: bool = False) -> DataFrame:
-    """One row per series and table: its cells, how many rows it has there, and whether they disagree.
-
-    ``with_position`` adds lat and lon as stored text (of any one row, where rows disagree).
+def _series_state(tables: list[YearTable], with_position: bool = False) -> DataFrame:
+    """One row per series: for table number n its columns low_n, high_n, counts_n, rows_n and, if asked for, position_n.
 
     The only shuffle is an aggregation keyed by series, whose output partitioning later steps reuse. Its state
     has a fixed size however many rows a series has: for each table the smallest and largest row fingerprint (they
-    differ if any rows do), one row's cells and a count.
+    differ if any rows do), one row's counts and a number of rows.
     """
     check_days(tables)
-    compact = landed_rows(tables).where(~junk_filter()).withColumn("fingerprint", row_fingerprint())
-    state, found = [], []
+    state = []
     for number, table in enumerate(tables):
         own = F.col("source_table") == table.source
-        low, high, cells, rows = (f"{name}_{number}" for name in ("low", "high", "cells", "rows"))
         if with_position:
             state.append(F.first(F.when(own, F.struct("lat", "lon")), ignorenulls=True).alias(f"position_{number}"))
         state += [
-            F.min(F.when(own, F.col("fingerprint"))).alias(low),
-            F.max(F.when(own, F.col("fingerprint"))).alias(high),
-            F.first(F.when(own, F.col("cells")), ignorenulls=True).alias(cells),
-            F.count_if(own).alias(rows),
+            F.min(F.when(own, F.col("fingerprint"))).alias(f"low_{number}"),
+            F.max(F.when(own, F.col("fingerprint"))).alias(f"high_{number}"),
+            F.first(F.when(own, F.col("counts")), ignorenulls=True).alias(f"counts_{number}"),
+            F.count_if(own).alias(f"rows_{number}"),
         ]
-        found.append(
-            F.struct(
-                F.lit(table.year).alias("year"),
-                F.lit(table.source).alias("source_table"),
-                F.col(cells).alias("cells"),
-                (F.col(low) != F.col(high)).alias("conflicting"),
-                F.col(rows).alias("n_rows"),
-                *[F.col(f"position_{number}.{c}").alias(c) for c in ("lat", "lon") if with_position],
-            )
+    return landed_rows(tables).where(~junk_filter()).groupBy(*SERIES_KEYS).agg(*state)
+
+
+def series_by_table(tables: list[YearTable], with_position: bool = False) -> DataFrame:
+    """One row per series and table: its counts, how many rows it has there, and whether they disagree.
+
+    ``with_position`` adds lat and lon as stored text (of any one row, where rows disagree).
+    """
+    found = [
+        F.struct(
+            F.lit(table.year).alias("year"),
+            F.lit(table.source).alias("source_table"),
+            F.col(f"counts_{number}").alias("counts"),
+            (F.col(f"low_{number}") != F.col(f"high_{number}")).alias("conflicting"),
+            F.col(f"rows_{number}").alias("n_rows"),
+            *[F.col(f"position_{number}.{c}").alias(c) for c in ("lat", "lon") if with_position],
         )
-    per_series = compact.groupBy(*SERIES_KEYS).agg(*state)
+        for number, table in enumerate(tables)
+    ]
+    per_series = _series_state(tables, with_position)
     return per_series.select(*SERIES_KEYS, F.inline(F.filter(F.array(*found), lambda x: x["n_rows"] > 0)))
 
 
+def series_histories(tables: list[YearTable]) -> DataFrame:
+    """One row per series with an observation: ``days``, its (report_date, cumulative) pairs of all tables in date order.
+
+    These are STAGE's rows with a count. A series holds at most one pair for each day column.
+    """
+    order = sorted((n for n, t in enumerate(tables) if t.layout.dates), key=lambda n: tables[n].layout.first_day)
+    none = F.expr("CAST(array() AS array<struct<report_date: date, cumulative: bigint>>)")
+    parts = [none]
+    for n in order:
+        pairs = F.arrays_zip(F.expr(date_array_sql(tables[n].layout.dates)).alias("report_date"), F.col(f"counts_{n}").alias("cumulative"))
+        observed = F.filter(pairs, lambda x: x["cumulative"].isNotNull())
+        parts.append(F.when(F.col(f"low_{n}") == F.col(f"high_{n}"), observed).otherwise(none))
+    days = F.concat(*parts)
+    dates = [day for n in order for day in tables[n].layout.dates]
+    if dates != sorted(dates):
+        days = F.array_sort(days)
+    return _series_state(tables).select(*SERIES_KEYS, days.alias("days")).where(F.size("days") > 0)
+
+
 def _dates_by_year(tables: list[YearTable]) -> Column:
     """For the row's year, the literal array of that table's day-header dates."""
     branches = " ".join(f"WHEN {t.year} THEN {date_array_sql(t.layout.dates)}" for t in tables)
@@ -148,10 +178,10 @@ def _dates_by_year(tables: list[YearTable]) -> Column:
 
 def explode_days(kept: DataFrame, tables: list[YearTable], carry: tuple[str, ...] = ()) -> DataFrame:
     """Turn compact series rows into long STAGE rows: one per row and day column, with the columns in ``carry``."""
-    cells = kept.select(*SERIES_KEYS, *carry, "year", F.posexplode("cells").alias("pos", "cell"))
+    cells = kept.select(*SERIES_KEYS, *carry, "year", F.posexplode("counts").alias("pos", "cumulative"))
     dated = cells.withColumn("report_date", F.element_at(_dates_by_year(tables), F.col("pos") + 1))
     return dated.select(
-        *SERIES_KEYS, "report_date", parse_count("cell").alias("cumulative"), F.year("report_date").alias("year"), *carry
+        *SERIES_KEYS, "report_date", "cumulative", F.year("report_date").alias("year"), *carry
     )
 
 
@@ -171,7 +201,7 @@ def conflicting_series(tables: list[YearTable]) -> DataFrame:
 
     Rows are counted by fingerprint first, so no group holds the rows themselves.
     """
-    rows = landed_rows(tables).where(~junk_filter()).withColumn("fingerprint", row_fingerprint())
+    rows = landed_rows(tables).where(~junk_filter())
     different = rows.groupBy("source_table", *SERIES_KEYS, "fingerprint").agg(F.count(F.lit(1)).alias("n"))
     counts = different.groupBy("source_table", *SERIES_KEYS).agg(
         F.sum("n").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")

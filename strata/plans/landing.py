@@ -38,9 +38,17 @@ class Landing:
     def stage(self) -> DataFrame:
         return stage.stage_long_table(self.tables)
 
+    @cached_property
+    def histories(self) -> DataFrame:
+        return stage.series_histories(self.tables)
+
+    @cached_property
+    def pairs(self) -> DataFrame:
+        return series.observation_pairs(self.histories)
+
     @cached_property
     def increments(self) -> DataFrame:
-        return series.series_increments(self.stage)
+        return series.pair_increments(self.pairs)
 
     @cached_property
     def month_changes(self) -> DataFrame:

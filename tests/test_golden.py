@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from strata.operators import marts, series, stage
 from strata.operators.calendar import landed_span
 from strata.plans.landing import Landing
+from strata.sources.raw import year_table
 from tests.golden import EXPECTED_MONTHLY, golden_tables
 
 JUNK = (None, "   ", None, None, "0", None, None, None)
@@ -67,7 +68,7 @@ def test_table_order_does_not_matter(spark):
 
 
 def test_single_shuffle_up_to_increments(spark):
-    """STAGE and the increments window reuse one hash partitioning by series."""
+    """STAGE and the increments reuse one hash partitioning by series."""
     land = Landing.of_tables(spark, golden_tables(spark))
     plan = land.increments._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1, plan
@@ -84,3 +85,22 @@ def test_rows_that_differ_only_in_where_a_blank_lies_conflict(spark):
         assert (found.province_state, found.n_rows, found.n_distinct) == ("X", 2, 2)
         days = {str(r.report_date): (r.lowest, r.highest, r.cumulative) for r in stage.recover_conflicting_series(tables).collect()}
         assert days == {"2020-11-30": (5, 5, 5), "2020-12-01": (5, 5, 5), "2020-12-30": (5, 5, 5), "2020-12-31": (6, 6, 6)}
+
+
+def test_changes_need_no_sort_of_long_rows(spark):
+    """Observations are paired inside the series' arrays: nothing is sorted or windowed once days are rows."""
+    land = Landing.of_tables(spark, golden_tables(spark))
+    for frame in (land.increments,):
+        plan = frame._jdf.queryExecution().executedPlan().toString()
+        above, _, _ = plan.partition("Exchange")
+        assert "Window" not in plan and "Sort [" not in above.partition("Generate inline")[0], plan
+
+
+def test_changes_inside_arrays_equal_those_of_stored_stage(spark):
+    # Made-up rows whose day columns, within and between the tables, are not in date order.
+    late = ["province_state", "country_region", "lat", "lon", "d_2021_03_01", "d_2021_01_05", "d_2020_12_15"]
+    odd = year_table("raw_2021", spark.createDataFrame([(None, "Aland", "1", "2", "9", "8", "5")], ", ".join(f"{c} string" for c in late)))
+    for tables in (golden_tables(spark), [odd, golden_tables(spark)[0]]):
+        got = Landing.of_tables(spark, tables).increments
+        want = series.series_increments(stage.stage_long_table(tables)).select(*got.columns)
+        assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
