@@ -182,36 +182,22 @@ def longest_growth_streak(increments: DataFrame) -> DataFrame:
     return runs.groupBy(*SERIES_KEYS).agg(best.alias("b")).select(*SERIES_KEYS, "b.*")
 
 
-def interpolate_missing_days(stage: DataFrame) -> DataFrame:
+def interpolate_missing_days(pairs: DataFrame) -> DataFrame:
     """A gap-free daily value per series between its first and last observation.
 
-    Each observation is paired with the next one (a window lead, not a join)
-    and generates itself plus the missing days up to that next observation,
-    filled linearly; one generator, one read of STAGE.
+    Each observation generates itself plus the missing days since the one before it,
+    filled linearly; one generator, one read of the pairs.
     """
-    nxt = Window.partitionBy(*SERIES_KEYS).orderBy("report_date")
-    obs = observations(stage).select(
-        *SERIES_KEYS,
-        "report_date",
-        "cumulative",
-        F.lead("report_date").over(nxt).alias("next_date"),
-        F.lead("cumulative").over(nxt).alias("next_cumulative"),
-    )
-    span = F.coalesce(F.datediff("next_date", "report_date"), F.lit(1))
-    steps = obs.select(
-        *SERIES_KEYS,
-        "report_date",
-        "cumulative",
-        "next_cumulative",
-        span.alias("span"),
-        F.explode(F.sequence(F.lit(0), span - 1)).alias("k"),
-    )
-    filled = F.col("cumulative") + (F.col("next_cumulative") - F.col("cumulative")) * F.col("k") / F.col("span")
+    span = F.coalesce(F.datediff("report_date", "previous_date"), F.lit(1))
+    steps = pairs.select("*", span.alias("span"), F.explode(F.sequence(F.lit(1), span)).alias("k"))
+    before = F.col("previous_cumulative")
+    filled = before + (F.col("cumulative") - before) * F.col("k") / F.col("span")
+    observed = F.col("k") == F.col("span")
     return steps.select(
         *SERIES_KEYS,
-        F.date_add("report_date", F.col("k")).alias("report_date"),
-        F.when(F.col("k") == 0, F.col("cumulative").cast("double")).otherwise(filled).alias("value"),
-        (F.col("k") == 0).alias("observed"),
+        F.date_sub("report_date", F.col("span") - F.col("k")).alias("report_date"),
+        F.when(observed, F.col("cumulative").cast("double")).otherwise(filled).alias("value"),
+        observed.alias("observed"),
     )
 
 

@@ -178,7 +178,7 @@ def longest_growth_streak(spark: SparkSession, folder: str) -> DataFrame:
 
 def interpolate_missing_days(spark: SparkSession, folder: str) -> DataFrame:
     """Gap-free daily values per series, filled linearly."""
-    return series.interpolate_missing_days(Landing(spark, folder).stage)
+    return series.interpolate_missing_days(Landing(spark, folder).pairs)
 
 
 def series_presence_by_year(spark: SparkSession, folder: str) -> DataFrame:

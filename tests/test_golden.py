@@ -90,7 +90,8 @@ def test_rows_that_differ_only_in_where_a_blank_lies_conflict(spark):
 def test_changes_need_no_sort_of_long_rows(spark):
     """Observations are paired inside the series' arrays: nothing is sorted or windowed once days are rows."""
     land = Landing.of_tables(spark, golden_tables(spark))
-    for frame in (land.increments,):
+    interpolated = series.interpolate_missing_days(land.pairs)
+    for frame in (land.increments, interpolated):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         above, _, _ = plan.partition("Exchange")
         assert "Window" not in plan and "Sort [" not in above.partition("Generate inline")[0], plan
