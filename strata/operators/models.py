@@ -47,17 +47,15 @@ def _isotonic_fits(totals: pd.Series) -> pd.Series:
     return totals.map(lambda values: None if values is None else isotonic_fit(values))
 
 
-def monotone_repair(stage: DataFrame) -> DataFrame:
+def monotone_repair(histories: DataFrame) -> DataFrame:
     """Each series' running totals replaced by the closest never-decreasing sequence.
 
-    A series is gathered into one list (at most one entry per day). Only lists
+    A series comes as one list (``stage.series_histories``). Only lists
     that decrease somewhere are sent to Python; the others keep their values.
     """
-    days = F.array_sort(F.collect_list(F.struct("report_date", "cumulative")))
-    per_series = observations(stage).groupBy(*SERIES_KEYS).agg(days.alias("days"))
     totals = F.col("days.cumulative")
     revised = F.when(F.array_sort(totals) != totals, totals)
-    fitted = per_series.withColumn("repaired", F.coalesce(_isotonic_fits(revised), totals.cast("array<double>")))
+    fitted = histories.withColumn("repaired", F.coalesce(_isotonic_fits(revised), totals.cast("array<double>")))
     rows = F.arrays_zip(
         F.col("days.report_date").alias("report_date"), totals.alias("cumulative"), F.col("repaired").alias("repaired")
     )

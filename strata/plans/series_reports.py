@@ -217,7 +217,7 @@ def sample_series_per_country(spark: SparkSession, folder: str) -> DataFrame:
 
 def monotone_repair(spark: SparkSession, folder: str) -> DataFrame:
     """Running totals repaired into never-decreasing sequences."""
-    return models.monotone_repair(Landing(spark, folder).stage)
+    return models.monotone_repair(Landing(spark, folder).histories)
 
 
 def growth_rate_fit(spark: SparkSession, folder: str) -> DataFrame:

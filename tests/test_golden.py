@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from strata.operators import marts, series, stage
+from strata.operators import marts, models, series, stage
 from strata.operators.calendar import landed_span
 from strata.plans.landing import Landing
 from strata.sources.raw import year_table
@@ -91,7 +91,7 @@ def test_changes_need_no_sort_of_long_rows(spark):
     """Observations are paired inside the series' arrays: nothing is sorted or windowed once days are rows."""
     land = Landing.of_tables(spark, golden_tables(spark))
     interpolated = series.interpolate_missing_days(land.pairs)
-    for frame in (land.increments, interpolated):
+    for frame in (land.increments, interpolated, models.monotone_repair(land.histories)):
         plan = frame._jdf.queryExecution().executedPlan().toString()
         above, _, _ = plan.partition("Exchange")
         assert "Window" not in plan and "Sort [" not in above.partition("Generate inline")[0], plan
