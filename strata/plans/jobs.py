@@ -86,6 +86,20 @@ def load_year(spark: SparkSession, table: YearTable, wh: Warehouse) -> YearTable
     return raw
 
 
+def publish_stage(tables: list[YearTable], wh: Warehouse) -> None:
+    """Replace STAGE by the rows of the given tables, partitioned by year.
+
+    Each table is written as its year's partition on its own. One write of all years would have to sort the long
+    rows by year first. Only where a table also has days of another year can't the years be told apart before.
+    """
+    if any(day.year != t.year for t in tables for day in t.layout.dates) or len({t.year for t in tables}) < len(tables):
+        wh.publish(stage.stage_long_table(tables), "stage", STAGE_TABLE, partition_by=("year",))
+        return
+    rows = {t.year: stage.stage_long_table([t]) for t in tables}
+    wh.publish(rows[tables[0].year].limit(0), "stage", STAGE_TABLE, partition_by=("year",))
+    _in_parallel(lambda year: wh.publish_partition(rows[year], "stage", STAGE_TABLE, "year", year), list(rows))
+
+
 def publish_marts(spark: SparkSession, wh: Warehouse, span) -> DataFrame:
     """Recompute the monthly and yearly marts from all of STAGE and publish them."""
     staged = wh.read(spark, "stage", STAGE_TABLE)
@@ -125,7 +139,7 @@ def build_marts(
     stage.check_days(raw)
     quarantine(spark, raw, wh)
     wh.publish(quality.validate_day_headers(spark, raw), "quarantine", "header_issues")
-    wh.publish(stage.stage_long_table(raw), "stage", STAGE_TABLE, partition_by=("year",))
+    publish_stage(raw, wh)
     return publish_marts(spark, wh, landed_span(raw))
 
 
@@ -218,7 +232,7 @@ def stage_long_table_job(spark: SparkSession, landing: str) -> DataFrame:
     wh = Warehouse(run_folder(spark, "warehouse"))
     tables = read_year_tables(spark, landing)
     quarantine(spark, tables, wh)
-    wh.publish(stage.stage_long_table(tables), "stage", STAGE_TABLE, partition_by=("year",))
+    publish_stage(tables, wh)
     return wh.read(spark, "stage", STAGE_TABLE).select(*stage.STAGE_COLUMNS)
 
 
