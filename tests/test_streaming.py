@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -138,3 +139,13 @@ def test_late_deliveries_log_the_months_they_change(spark, scratch):
     ]
     assert _monthly(wh.read(spark, "mart", "monthly_new")) == EXPECTED_MONTHLY
     assert {r.year: r.new_count for r in wh.read(spark, "mart", "yearly_new").collect()} == {2020: 12, 2021: 12}
+
+
+def test_long_rows_of_a_delivery_are_not_broadcast(spark):
+    # Made-up days of one series: the second is delivered again.
+    schema = "country_region string, province_state string, report_date date, cumulative bigint, year int"
+    day = lambda n, count: ("Aland", None, dt.date(2021, 1, n), count, 2021)
+    old, new = spark.createDataFrame([day(1, 1), day(2, 2)], schema), spark.createDataFrame([day(2, 5), day(3, 6)], schema)
+    merged = deliveries._replace_days(old, new)
+    assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.report_date.day, r.cumulative) for r in merged.collect()) == [(1, 1), (2, 5), (3, 6)]
