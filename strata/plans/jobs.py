@@ -20,7 +20,7 @@ from strata.plans.landing import Landing
 from strata.plans.user_reports import read_users
 from strata.session import run_folder
 from strata.sources.delimited import write_delimited
-from strata.sources.layers import NamedWarehouse, Warehouse, as_warehouse, published_tables
+from strata.sources.layers import WIDE_TABLE, NamedWarehouse, Warehouse, as_warehouse, published_tables
 from strata.sources.raw import DEFAULT_YEARS, YearTable, landed_path, read_year_table, read_year_tables, year_table
 
 STAGE_TABLE = "daily_totals"
@@ -48,7 +48,7 @@ def land_raw(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> lis
     """
 
     def land(t: YearTable) -> YearTable:
-        wh.publish(t.frame.withColumn("source_file", F.lit(t.source)), "raw", t.source)
+        wh.publish(t.frame.withColumn("source_file", F.lit(t.source)), "raw", t.source, **WIDE_TABLE)
         return year_table(t.source, wh.read(spark, "raw", t.source).drop("source_file"))
 
     return _in_parallel(land, tables)
@@ -67,7 +67,7 @@ def quarantine(spark: SparkSession, tables: list[YearTable], wh: Warehouse) -> N
     writes += [(f"conflicting_rows/{source}", rows) for source, rows in quality.conflicting_rows_as_landed(tables, conflicts)]
     writes += [(f"conflicting_series/{t.source}", names.where(F.col("source_table") == t.source).drop("source_table")) for t in tables]
     writes += [(f"held_days/{t.source}", held) for t in tables]
-    _in_parallel(lambda item: wh.publish(item[1], "quarantine", item[0]), writes)
+    _in_parallel(lambda item: wh.publish(item[1], "quarantine", item[0], **WIDE_TABLE), writes)
 
 
 def stored_tables(spark: SparkSession, wh: Warehouse, years) -> list[YearTable]:

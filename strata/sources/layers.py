@@ -18,6 +18,10 @@ from pyspark.sql import functions as F
 LAYERS = ("raw", "stage", "mart", "quarantine", "runs")
 SCHEMAS = ("raw", "stage", "mart")  # the layers that can be queried by name
 
+#: How tables with hundreds of text columns are written. Their cells are mostly distinct, so a dictionary for each column
+#: saves no space, and building and loading it takes most of the time of a write or a read.
+WIDE_TABLE = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -36,10 +40,11 @@ class Warehouse:
         layer: str,
         name: str,
         partition_by: tuple[str, ...] = (),
+        **options: str,
     ) -> str:
-        """Write ``df`` as the table ``layer.name``, replacing it."""
+        """Write ``df`` as the table ``layer.name``, replacing it. ``options`` are those of Spark's Parquet writer."""
         path = self.path(layer, name)
-        writer = df.write.mode("overwrite")
+        writer = df.write.mode("overwrite").options(**options)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -84,12 +89,12 @@ class NamedWarehouse(Warehouse):
     alone. The quarantine and the list of runs stay folders.
     """
 
-    def publish(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = ()) -> str:
+    def publish(self, df: DataFrame, layer: str, name: str, partition_by: tuple[str, ...] = (), **options: str) -> str:
         if layer not in SCHEMAS:
-            return super().publish(df, layer, name, partition_by)
+            return super().publish(df, layer, name, partition_by, **options)
         path = self.path(layer, name)
         self._create_schema(df.sparkSession, layer)
-        writer = df.write.mode("overwrite").format("parquet").option("path", path)
+        writer = df.write.mode("overwrite").format("parquet").options(**options).option("path", path)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.saveAsTable(self._name(layer, name))

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import glob
 import os
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -36,6 +38,14 @@ def test_build_is_rerunnable_and_reload_keeps_result(spark, scratch):
     assert wh.read(spark, "raw", "raw_2020").select("source_file").distinct().collect()[0][0] == "raw_2020"
 
 
+def test_raw_layer_has_no_dictionary_for_each_day(spark, scratch):
+    write_golden_landing(spark, f"{scratch}/landing")
+    jobs.load_raw_layer(spark, f"{scratch}/landing", f"{scratch}/warehouse", years=(2020, 2021))
+    (part,) = glob.glob(f"{scratch}/warehouse/raw/raw_2020/*.parquet")
+    group = pq.ParquetFile(part).metadata.row_group(0)
+    assert not any("DICTIONARY" in e for i in range(group.num_columns) for e in group.column(i).encodings)
+
+
 def test_missing_year_fails(spark, scratch):
     write_golden_landing(spark, f"{scratch}/landing")
     try:
