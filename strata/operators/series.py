@@ -153,33 +153,30 @@ def reporting_gaps(stage: DataFrame) -> DataFrame:
     )
 
 
-def longest_growth_streak(increments: DataFrame) -> DataFrame:
+def longest_growth_streak(histories: DataFrame) -> DataFrame:
     """Each series' longest run of consecutive observations with positive increments.
 
-    Runs are numbered with the gaps-and-islands method: a running count of
-    non-positive observations labels each run, so no row pairs are formed.
-    Ties go to the earliest run.
+    Runs lie between the observations that added nothing, whose places are found inside the series' array of days
+    (``stage.series_histories``), so the long rows are neither made nor sorted. Ties go to the earliest run.
     """
-    w = _by_date()
-    breaks = F.sum(F.when(F.col("increment") > 0, 0).otherwise(1)).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    labeled = increments.select(*SERIES_KEYS, "report_date", "increment", breaks.alias("run"))
-    runs = (
-        labeled.where(F.col("increment") > 0)
-        .groupBy(*SERIES_KEYS, "run")
-        .agg(
-            F.min("report_date").alias("streak_start"),
-            F.max("report_date").alias("streak_end"),
-            F.count(F.lit(1)).cast("int").alias("n_observations"),
-            F.sum("increment").alias("added"),
-        )
-    )
-    best = F.max_by(
-        F.struct("streak_start", "streak_end", "n_observations", "added"),
-        F.struct(F.col("n_observations"), F.negate(F.unix_date("streak_start"))),
+    levels = F.col("days.cumulative")
+    before = F.concat(F.expr("array(0L)"), F.slice(levels, F.lit(1), F.size("days") - 1))
+    steps = F.arrays_zip(levels.alias("level"), before.alias("before"))
+    stops = F.array_compact(F.transform(steps, lambda x, i: F.when(x["level"] <= x["before"], i)))
+    runs = F.arrays_zip(F.concat(F.array(F.lit(-1)), "stops").alias("low"), F.concat("stops", F.array(F.size("days"))).alias("high"))
+    sized = F.transform(runs, lambda r: F.struct((r["high"] - r["low"] - 1).alias("n_observations"), F.negate(r["low"]).alias("first")))
+    longest = histories.withColumn("stops", stops).withColumn("run", F.array_max(sized)).where("run.n_observations > 0")
+    # Places count from 1 in element_at; the run's first observation is at low + 2 = 2 - first.
+    first = F.lit(2) - F.col("run.first")
+    start, end = F.element_at("days", first), F.element_at("days", first + F.col("run.n_observations") - 1)
+    level_before = F.when(first > 1, F.get("days", first - 2)["cumulative"]).otherwise(F.lit(0))
+    return longest.select(
+        *SERIES_KEYS,
+        start["report_date"].alias("streak_start"),
+        end["report_date"].alias("streak_end"),
+        F.col("run.n_observations").alias("n_observations"),
+        (end["cumulative"] - level_before).alias("added"),
     )
-    return runs.groupBy(*SERIES_KEYS).agg(best.alias("b")).select(*SERIES_KEYS, "b.*")
 
 
 def interpolate_missing_days(pairs: DataFrame) -> DataFrame:

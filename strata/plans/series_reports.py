@@ -173,7 +173,7 @@ def reporting_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def longest_growth_streak(spark: SparkSession, folder: str) -> DataFrame:
     """Each series' longest run of growing observations."""
-    return series.longest_growth_streak(Landing(spark, folder).increments)
+    return series.longest_growth_streak(Landing(spark, folder).histories)
 
 
 def interpolate_missing_days(spark: SparkSession, folder: str) -> DataFrame:

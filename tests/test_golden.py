@@ -105,3 +105,16 @@ def test_changes_inside_arrays_equal_those_of_stored_stage(spark):
         got = Landing.of_tables(spark, tables).increments
         want = series.series_increments(stage.stage_long_table(tables)).select(*got.columns)
         assert got.count() > 0 and got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_longest_streak_needs_no_sort_of_long_rows(spark):
+    # Made-up counts: Dland grows twice for two observations, so the earlier run counts; Eland never grows.
+    rows = [(None, "Dland", None, None, "1", "2", "2", "3"), (None, "Eland", None, None, "0", "0", None, "-1")]
+    next_year = [(None, "Dland", None, None, "7", "7", "8")]
+    histories = Landing.of_tables(spark, golden_tables(spark, rows, next_year)).histories
+    streaks = series.longest_growth_streak(histories)
+    plan = streaks._jdf.queryExecution().executedPlan().toString()
+    above, _, _ = plan.partition("Exchange")
+    assert "Window" not in plan and "Generate" not in above, plan
+    found = {r.country_region: (str(r.streak_start), str(r.streak_end), r.n_observations, r.added) for r in streaks.where("country_region > 'D'").collect()}
+    assert found == {"Dland": ("2020-11-30", "2020-12-01", 2, 2)}
