@@ -13,7 +13,7 @@ import numpy as np
 import pandas as pd
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -268,40 +268,51 @@ def reproduction_number(country_days: DataFrame, generation_days: int = 5) -> Da
 # ---------------------------------------------------------------- anomalies
 
 
-def anomalous_reports(increments: DataFrame, window: int = 14, z: float = 6.0) -> DataFrame:
+def anomalous_reports(histories: DataFrame, window: int = 14, z: float = 6.0) -> DataFrame:
     """Reported values that look like data errors rather than real changes.
 
     ``revision``: the running total went down. ``spike``: the increment is more
-    than ``z`` standard deviations (taken as 1 at least) above the mean of the
+    than ``z`` (0 or more) standard deviations (taken as 1 at least) above the mean of the
     series' previous ``window`` increments (a backlog dump or a typo), in small
     series as in large ones.
-    Windows run per series, over at most ``window`` earlier rows.
+    Both are found inside the series' array of days (``stage.series_histories``), so the long rows are neither made nor
+    sorted. The mean follows from two running totals; the deviation is only worked out where the mean leaves it open.
     """
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("report_date").rowsBetween(-window, -1)
-    stats = increments.select(
-        *SERIES_KEYS,
-        "report_date",
-        "cumulative",
-        "previous_cumulative",
-        "increment",
-        F.avg("increment").over(w).alias("mean_prev"),
-        F.stddev_pop("increment").over(w).alias("sd_prev"),
-        F.count(F.lit(1)).over(w).alias("n_prev"),
-    )
-    spike = (
-        (F.col("n_prev") >= 7)
-        & (F.col("increment") > F.col("mean_prev") + z * F.greatest(F.col("sd_prev"), F.lit(1.0)))
-    )
-    reason = F.when(F.col("increment") < 0, F.lit("revision")).when(spike, F.lit("spike"))
-    flagged = stats.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return flagged.select(
+
+    def level(i: Column) -> Column:
+        return F.get("days", i)["cumulative"]
+
+    def increment(i: Column) -> Column:
+        return level(i) - F.coalesce(level(i - 1), F.lit(0))
+
+    def report(day: Column, i: Column) -> Column:
+        n = F.least(i, F.lit(window))
+        total = level(i - 1).cast("double") - F.coalesce(level(i - window - 1), F.lit(0)).cast("double")
+        return F.struct(
+            day["report_date"].alias("report_date"),
+            level(i - 1).alias("previous_cumulative"),
+            day["cumulative"].alias("cumulative"),
+            increment(i).alias("increment"),
+            F.when(n > 0, total / n).alias("recent_mean"),
+            n.alias("n"),
+            i.alias("i"),
+        )
+
+    def deviation(x: Column) -> Column:
+        squares = F.aggregate(F.sequence(x["i"] - x["n"], x["i"] - 1), F.lit(0.0), lambda s, k: s + F.pow(increment(k) - x["recent_mean"], F.lit(2.0)))
+        return F.sqrt(squares / x["n"])
+
+    above = lambda x, least: (x["n"] >= 7) & (x["increment"] > x["recent_mean"] + least)
+    possible = F.filter(F.transform("days", report), lambda x: (x["increment"] < 0) | above(x, F.lit(z)))
+    flagged = F.filter(possible, lambda x: (x["increment"] < 0) | above(x, z * F.greatest(deviation(x), F.lit(1.0))))
+    return histories.select(*SERIES_KEYS, F.inline(flagged)).select(
         *SERIES_KEYS,
         "report_date",
         "previous_cumulative",
         "cumulative",
         "increment",
-        F.col("mean_prev").cast("double").alias("recent_mean"),
-        "reason",
+        "recent_mean",
+        F.when(F.col("increment") < 0, F.lit("revision")).otherwise(F.lit("spike")).alias("reason"),
     )
 
 

@@ -249,7 +249,7 @@ def cluster_series_trajectories(spark: SparkSession, folder: str) -> DataFrame:
 
 def anomalous_reports(spark: SparkSession, folder: str) -> DataFrame:
     """Reported values that look like data errors."""
-    return models.anomalous_reports(Landing(spark, folder).increments)
+    return models.anomalous_reports(Landing(spark, folder).histories)
 
 
 def reproduction_number(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from strata.operators import models
 from strata.plans import series_reports as r
 from strata.plans.landing import Landing
+from strata.sources.raw import year_table
 
 
 def _brute_isotonic(v):
@@ -154,6 +155,18 @@ def test_anomalies_include_every_revision(spark, data_dir):
     assert flagged.where("reason = 'revision'").count() == revisions.count()
 
 
+def test_anomalies_are_found_without_sorting_long_rows(spark):
+    # Made-up totals of one series: a first count below 0, a steady rise, then a jump on the tenth day and a steady rise again.
+    totals = [-1, 1, 3, 5, 7, 9, 11, 13, 15, 40, 42, 44]
+    names = ["province_state", "country_region", "lat", "lon", *[f"d_2021_01_{n:02d}" for n in range(1, 13)]]
+    frame = spark.createDataFrame([(None, "Aland", None, None, *map(str, totals))], ", ".join(f"{n} string" for n in names))
+    found = models.anomalous_reports(Landing.of_tables(spark, [year_table("raw_2021", frame)]).histories)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "Window" not in plan, plan
+    got = [(r.report_date.day, r.previous_cumulative, r.cumulative, r.increment, r.recent_mean, r.reason) for r in found.collect()]
+    assert sorted(got) == [(1, None, -1, -1, None, "revision"), (10, 15, 40, 25, 15 / 9, "spike")]
+
+
 def test_reproduction_number_is_ratio_of_weekly_sums(spark, data_dir):
     out = r.reproduction_number(spark, f"{data_dir}/sf0.001").where("r_estimate IS NOT NULL").limit(50).collect()
     assert out
