@@ -209,6 +209,25 @@ def conflicting_series(tables: list[YearTable]) -> DataFrame:
     return counts.where(F.col("n_distinct") > 1)
 
 
+def series_left_out(tables: list[YearTable], staged: DataFrame) -> DataFrame:
+    """Series with rows in a table but none in STAGE, which are those whose rows disagree there: source_table and keys.
+
+    STAGE has a row of every other series for each day column, so the tables' keys and one day of each table in STAGE are
+    enough: no cell is read. ``staged`` is STAGE as written from these tables.
+    """
+    found = []
+    for t in tables:
+        if not t.layout.dates:
+            found.append(conflicting_series([t]).select("source_table", *SERIES_KEYS))
+            continue
+        landed = t.frame.select(F.lit(t.source).alias("source_table"), *[clean_key(k).alias(k) for k in SERIES_KEYS])
+        day = F.lit(t.layout.first_day)
+        kept = staged.where((F.col("year") == F.year(day)) & (F.col("report_date") == day)).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+        same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in SERIES_KEYS]
+        found.append(landed.where(~junk_filter()).distinct().join(kept, same[0] & same[1], "left_anti"))
+    return combine_years(found)
+
+
 def recover_conflicting_series(tables: list[YearTable]) -> DataFrame:
     """Day by day, what the rows of each conflicting series agree on.
 

@@ -217,6 +217,23 @@ def test_many_different_rows_of_one_series(spark):
     assert (found.n_rows, found.n_distinct) == (100_000, 100_000)
 
 
+def test_conflicting_series_are_found_without_reading_cells(spark, scratch):
+    # Made-up rows: North disagrees with itself, South is repeated as it is, one row has no country.
+    extra = [("North ", "Bland", None, None, "0", "1", "4", "5"), ROWS_2020[2], ("North", " ", None, None, "1", "1", "1", "1")]
+    write_golden_landing(spark, f"{scratch}/landing", extra_2020=extra)
+    jobs.build_marts(spark, f"{scratch}/landing", f"{scratch}/wh", years=(2020, 2021))
+    wh = Warehouse(f"{scratch}/wh")
+    names = wh.read(spark, "quarantine", "conflicting_series/raw_2020").collect()
+    assert [(r.country_region, r.province_state) for r in names] == [("Bland", "North")]
+    assert wh.read(spark, "quarantine", "conflicting_rows/raw_2020").count() == 2
+    assert wh.read(spark, "quarantine", "conflicting_series/raw_2021").count() == 0
+    raw = jobs.stored_tables(spark, wh, (2020, 2021))
+    left_out = stage.series_left_out(raw, wh.read(spark, "stage", "daily_totals"))
+    assert "d_2020" not in left_out._jdf.queryExecution().executedPlan().toString()
+    no_days = year_table("raw_2020", raw[0].frame.select("province_state", "country_region", "lat", "lon"))
+    assert stage.series_left_out([no_days], wh.read(spark, "stage", "daily_totals")).count() == 0
+
+
 def test_small_reports_on_awkward_input(spark, scratch):
     junk = year_table("raw_2020", spark.createDataFrame([(None, None, None, None, "0", "1", None, "")], ", ".join(f"{c} string" for c in HEAD_2020)))
     assert quality.blank_day_columns([junk]).count() == 4
