@@ -18,6 +18,8 @@ from strata.functions.headers import KEY_COLUMNS, date_array
 from strata.operators.stage import SERIES_KEYS, conflicting_series, junk_filter, landed_rows, series_by_table, series_rows
 from strata.sources.raw import YearTable
 
+FEW_SERIES = 100_000  # the keys of so many series take some megabytes
+
 _MANIFEST_SCHEMA = T.StructType(
     [
         T.StructField("source_table", T.StringType()),
@@ -200,10 +202,16 @@ def conflicting_series_rows(tables: list[YearTable]) -> DataFrame:
 
 
 def conflicting_rows_as_landed(tables: list[YearTable], conflicts: DataFrame) -> list[tuple[str, DataFrame]]:
-    """Each table's rows of the series in ``conflicts``, unchanged, copies included, and tagged with source_table."""
+    """Each table's rows of the series in ``conflicts``, unchanged, copies included, and tagged with source_table.
+
+    Spark judges the list of series by the size of the tables it comes from. Over large tables it would shuffle and sort every
+    wide row to join the list, so up to FEW_SERIES are sent to the tasks instead. ``conflicts`` is read more than once.
+    """
+    few = conflicts.count() <= FEW_SERIES
     out = []
     for t in tables:
         bad = conflicts.where(F.col("source_table") == t.source).select(*[F.col(k).alias(f"_{k}") for k in SERIES_KEYS])
+        bad = F.broadcast(bad) if few else bad
         same = [clean_key(t.frame[k]).eqNullSafe(bad[f"_{k}"]) for k in SERIES_KEYS]
         out.append((t.source, t.frame.join(bad, same[0] & same[1], "left_semi").withColumn("source_table", F.lit(t.source))))
     return out

@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from strata.operators import marts, models, quality
+from strata.operators import marts, models, quality, stage
 from strata.plans.landing import Landing
 from strata.sources.raw import year_table
 
@@ -61,3 +61,20 @@ def test_country_levels_law(spark, data_dir):
         diffs = g["level"].diff().iloc[1:]
         keys = list(zip(g["country_region"].iloc[1:], g["report_date"].iloc[1:]))
         assert (diffs.to_numpy() == daily.loc[keys].to_numpy()).all()
+
+
+def test_wide_rows_are_not_shuffled_to_find_conflicting_ones(spark):
+    # Made-up rows: two of Aland disagree. Without small tables to broadcast, Spark would sort all rows.
+    head = "province_state string, country_region string, lat string, lon string, d_2021_01_01 string"
+    rows = [(None, "Aland", None, None, "1"), (None, " Aland", None, None, "2"), (None, "Bland", None, None, "1")]
+    tables = [year_table("raw_2021", spark.createDataFrame(rows, head))]
+    conflicts = stage.conflicting_series(tables).checkpoint()
+    usual = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        ((source, found),) = quality.conflicting_rows_as_landed(tables, conflicts)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning" not in plan
+        assert (source, sorted(r.country_region for r in found.collect())) == ("raw_2021", [" Aland", "Aland"])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", usual)
