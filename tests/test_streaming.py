@@ -149,3 +149,15 @@ def test_long_rows_of_a_delivery_are_not_broadcast(spark):
     merged = deliveries._replace_days(old, new)
     assert "Broadcast" not in merged._jdf.queryExecution().executedPlan().toString()
     assert sorted((r.report_date.day, r.cumulative) for r in merged.collect()) == [(1, 1), (2, 5), (3, 6)]
+
+
+def test_stored_rows_of_other_days_are_kept_without_comparing_them(spark):
+    # Made-up days of two series: the second day is delivered again, for one of them.
+    schema = "country_region string, province_state string, report_date date, cumulative bigint, year int"
+    day = lambda n, count, country="Aland": (country, None, dt.date(2021, 1, n), count, 2021)
+    old = spark.createDataFrame([day(1, 1), day(2, 2), day(2, 7, "Bland")], schema)
+    new = spark.createDataFrame([day(2, 5), day(3, 6)], schema)
+    merged = deliveries._replace_days(old, new, (dt.date(2021, 1, 2), dt.date(2021, 1, 3)))
+    assert sorted((r.country_region, r.report_date.day, r.cumulative) for r in merged.collect()) == [
+        ("Aland", 1, 1), ("Aland", 2, 5), ("Aland", 3, 6), ("Bland", 2, 7),
+    ]
