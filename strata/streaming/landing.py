@@ -147,12 +147,17 @@ def start_user_append_stream(
     return writer.start()
 
 
+def days_of_stage(staged: DataFrame) -> DataFrame:
+    """STAGE's different days and their years: at most a row for each calendar day.
+
+    Spark compiles this into the scan; sets collected over the long rows would take several times as long.
+    """
+    return staged.select("year", "report_date").distinct()
+
+
 def span_of_stage(staged: DataFrame) -> Span:
-    """The calendar span of the day columns already in STAGE (one small aggregate)."""
-    row = staged.agg(
-        F.min("report_date").alias("lo"),
-        F.max("report_date").alias("hi"),
-        F.array_sort(F.collect_set(F.struct(F.year("report_date"), F.month("report_date")))).alias("months"),
-        F.array_sort(F.collect_set("year")).alias("years"),
-    ).first()
-    return Span(row.lo, row.hi, tuple((m[0], m[1]) for m in row.months), tuple(row.years))
+    """The calendar span of the day columns already in STAGE."""
+    rows = days_of_stage(staged).collect()
+    days = sorted({r.report_date for r in rows})
+    months = sorted({(day.year, day.month) for day in days})
+    return Span(days[0] if days else None, days[-1] if days else None, tuple(months), tuple(sorted({r.year for r in rows})))

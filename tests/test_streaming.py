@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.headers import KEY_COLUMNS
 from strata.operators import stage
+from strata.operators.calendar import Span
 from strata.plans import jobs
 from strata.sources.delimited import file_manifest
 from strata.sources.layers import Warehouse
@@ -161,3 +162,12 @@ def test_stored_rows_of_other_days_are_kept_without_comparing_them(spark):
     assert sorted((r.country_region, r.report_date.day, r.cumulative) for r in merged.collect()) == [
         ("Aland", 1, 1), ("Aland", 2, 5), ("Aland", 3, 6), ("Bland", 2, 7),
     ]
+
+
+def test_days_of_stage_are_found_without_collecting_sets(spark):
+    # Made-up days, one of them of two series.
+    rows = [("A", dt.date(2020, 12, 31), 2020), ("B", dt.date(2020, 12, 31), 2020), ("A", dt.date(2021, 2, 1), 2021)]
+    staged = spark.createDataFrame(rows, "country_region string, report_date date, year int")
+    days = landing.days_of_stage(staged)
+    assert "ObjectHashAggregate" not in days._jdf.queryExecution().executedPlan().toString() and days.count() == 2
+    assert landing.span_of_stage(staged) == Span(dt.date(2020, 12, 31), dt.date(2021, 2, 1), ((2020, 12), (2021, 2)), (2020, 2021))
