@@ -9,6 +9,8 @@ a sort nor a shuffle; from STAGE as stored they are taken by a window.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -68,6 +70,16 @@ def series_increments(stage: DataFrame) -> DataFrame:
     )
 
 
+def observations_since(stage: DataFrame, first_day: dt.date) -> DataFrame:
+    """The observations from a day on, and each series' last one before it, which the first change after it counts from."""
+    observed = observations(stage).select(*SERIES_KEYS, "report_date", "cumulative")
+    earlier = F.col("report_date") < F.lit(first_day)
+    last = observed.where(earlier).groupBy(*SERIES_KEYS).agg(
+        F.max("report_date").alias("report_date"), F.max_by("cumulative", "report_date").alias("cumulative")
+    )
+    return observed.where(~earlier).unionByName(last).withColumn("year", F.year("report_date"))
+
+
 def latest_snapshot(stage: DataFrame) -> DataFrame:
     """The latest observation of every series: last_date and its cumulative."""
     return (

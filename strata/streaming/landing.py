@@ -11,6 +11,7 @@ a crash rewrites the same rows: nothing is lost or doubled on restart.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strata.operators import marts
-from strata.operators.series import series_increments
+from strata.operators.series import observations_since, series_increments
 from strata.operators.calendar import Span
 from strata.plans.jobs import STAGE_TABLE, load_year, publish_marts
 from strata.sources.layers import Warehouse
@@ -99,8 +100,10 @@ def start_landing_stream(
         if publish_mart:
             publish_marts(spark, wh, span)
         if publish_alerts:
-            staged = wh.read(spark, "stage", STAGE_TABLE)
-            alerts = daily_alerts(staged, span).where(F.col("year") >= min(landed_years)).checkpoint()
+            # Alerts of the first days look back a week.
+            week_before = dt.date(min(landed_years), 1, 1) - dt.timedelta(days=7)
+            recent = observations_since(wh.read(spark, "stage", STAGE_TABLE), week_before)
+            alerts = daily_alerts(recent, span).where(F.col("year") >= min(landed_years)).checkpoint()
             for year in span.years:
                 if year >= min(landed_years):
                     wh.publish_partition(alerts, "mart", ALERTS_TABLE, "year", year)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from strata.functions.headers import KEY_COLUMNS
 from strata.operators import stage
 from strata.operators.calendar import Span
+from strata.operators.series import observations_since
 from strata.plans import jobs
 from strata.sources.delimited import file_manifest
 from strata.sources.layers import Warehouse
@@ -171,3 +172,19 @@ def test_days_of_stage_are_found_without_collecting_sets(spark):
     days = landing.days_of_stage(staged)
     assert "ObjectHashAggregate" not in days._jdf.queryExecution().executedPlan().toString() and days.count() == 2
     assert landing.span_of_stage(staged) == Span(dt.date(2020, 12, 31), dt.date(2021, 2, 1), ((2020, 12), (2021, 2)), (2020, 2021))
+
+
+def test_alerts_of_a_later_year_need_only_the_last_earlier_counts(spark):
+    # Made-up totals: Aland is silent from October on and jumps on 2 January, Bland reports every day of the turn of the year.
+    schema = "country_region string, province_state string, report_date date, cumulative bigint, year int"
+    day = lambda country, when, count: (country, None, when, count, when.year)
+    rows = [day("Aland", dt.date(2020, 9, 1), 40), day("Aland", dt.date(2020, 10, 1), 50), day("Aland", dt.date(2021, 1, 2), 350)]
+    rows += [day("Bland", dt.date(2020, 12, 20) + dt.timedelta(days=n), 100 * n + (900 if n > 13 else 0)) for n in range(20)]
+    staged = spark.createDataFrame(rows, schema)
+    recent = observations_since(staged, dt.date(2020, 12, 25))
+    assert recent.count() < staged.count()
+    span = landing.span_of_stage(staged)
+    later = lambda df: sorted(tuple(r) for r in landing.daily_alerts(df, span).where("year = 2021").collect())
+    assert later(recent) == later(staged) and [r[:3] for r in later(recent)] == [
+        ("Aland", dt.date(2021, 1, 2), 300), ("Bland", dt.date(2021, 1, 3), 1000),
+    ]
